@@ -1,0 +1,22 @@
+"""Every job with reference SQL returns the same rows as that SQL, on each table folder."""
+
+import pytest
+
+from pricebook import jobs
+from pricebook.reference_sql import all_sql
+from tests.comparison import assert_same_rows, duckdb_result, tables_dir
+
+FOLDERS = ["sf0.001", "sf0.01", "odd"]
+
+# The odd tables give one company two symbols, which the bootstrap batch gate rejects by design.
+FAILS_BY_DESIGN = {("odd", "bootstrap_store"), ("odd", "refresh_store")}
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+@pytest.mark.parametrize("name", sorted(all_sql()))
+def test_job_matches_reference_sql(spark, name, folder):
+    if (folder, name) in FAILS_BY_DESIGN:
+        pytest.skip("covered by the gate tests")
+    path = tables_dir(folder)
+    job = getattr(jobs, name)
+    assert_same_rows(job(spark, path), duckdb_result(path, all_sql()[name]))
