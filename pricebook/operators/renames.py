@@ -8,13 +8,11 @@ makes every walk finite even on cyclic data.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricebook.session import ensure_checkpoint_dir
 
-# Cut the lineage of an iterative walk this often (reliable checkpoint).
-CHECKPOINT_EVERY = 4
 
 
 def distinct_events(renames: DataFrame) -> DataFrame:
@@ -39,8 +37,8 @@ def _walk(walkers: DataFrame, step) -> DataFrame:
     ticker to move to, or null when there is none.
     """
     finished = []
-    active = walkers
-    iteration = 0
+    ensure_checkpoint_dir(walkers.sparkSession)
+    active = walkers.checkpoint()
     while True:
         stepped = step(active)
         moves = F.col("_next").isNotNull() & ~F.array_contains("visited", F.col("_next"))
@@ -52,10 +50,9 @@ def _walk(walkers: DataFrame, step) -> DataFrame:
             F.array_append("visited", F.col("_next")).alias("visited"),
         )
         finished.append(done)
-        iteration += 1
-        if iteration % CHECKPOINT_EVERY == 0:
-            ensure_checkpoint_dir(moving.sparkSession)
-            moving = moving.checkpoint()
+        # A reliable checkpoint per step: computed once, lineage cut, survives a lost executor.
+        ensure_checkpoint_dir(moving.sparkSession)
+        moving = moving.checkpoint()
         if moving.isEmpty():
             break
         active = moving
@@ -104,31 +101,78 @@ def canonicalize(df: DataFrame, renames: DataFrame, symbol_col: str = "symbol")
     )
 
 
-def resolve_ticker_asof(pairs: DataFrame, renames: DataFrame, symbol_col: str = "symbol",
-                        date_col: str = "date", out_col: str = "request_symbol") -> DataFrame:
-    """Add ``out_col``: the ticker in use on ``date_col`` for the ticker in ``symbol_col``.
-
-    Walking back from the ticker, a rename whose change date is later than the
-    day undoes itself (the earliest such change first); the change day itself
-    already uses the new ticker.  Only rows whose ticker was ever the target of
-    a rename take part in the walk; every other row keeps its ticker.
+def _backward_reach(events: DataFrame) -> DataFrame:
+    """``(root, t)``: every ticker reachable from a rename target by following renames backwards."""
+    edges = events.select(F.col("symbol").alias("t"), "old_symbol").distinct()
+    ensure_checkpoint_dir(events.sparkSession)
+    reach = events.select(F.col("symbol").alias("root"), F.col("symbol").alias("t")).distinct().checkpoint()
+    frontier = reach
+    while True:
+        step = frontier.join(edges, "t").select("root", F.col("old_symbol").alias("t")).distinct()
+        fresh = step.join(reach, ["root", "t"], "left_anti").checkpoint()
+        if fresh.isEmpty():
+            return reach
+        reach = reach.unionByName(fresh).checkpoint()
+        frontier = fresh
+
+
+def asof_intervals(renames: DataFrame) -> DataFrame:
+    """``(root, from_date, to_date, request_symbol)``: the ticker in use for ``root`` on each date range.
+
+    ``from_date`` is inclusive and null for "since always"; ``to_date`` is
+    exclusive and null for "until now".  The walk back from a ticker only
+    compares dates with the change dates of renames reachable backwards from it,
+    so its answer is constant between consecutive such dates.  Walking once per
+    range therefore resolves every day, and the walk touches rename events only,
+    never the (possibly huge) table of days to resolve.
     """
     events = distinct_events(renames)
+    reach = _backward_reach(events)
+    changes = reach.join(events.select(F.col("symbol").alias("t"), "changed_on"), "t").select(
+        "root", "changed_on"
+    ).distinct()
+    starts = changes.select("root", F.col("changed_on").alias("_d")).unionByName(
+        changes.groupBy("root").agg(F.date_sub(F.min("changed_on"), 1).alias("_d"))
+    ).distinct()
     back = events.groupBy(F.col("symbol").alias("_to")).agg(
         F.array_sort(F.collect_list(F.struct("changed_on", "old_symbol"))).alias("_changes")
     )
-    distinct_pairs = pairs.select(F.col(symbol_col).alias("_s"), F.col(date_col).alias("_d")).distinct()
-    renamed_targets = back.select(F.col("_to").alias("_s"))
-    walking = distinct_pairs.join(renamed_targets, "_s", "left_semi")
-    walkers = walking.select("_s", "_d", F.col("_s").alias("t"), F.lit(0).alias("hops"),
-                             F.array("_s").alias("visited"))
+    walkers = starts.select("root", "_d", F.col("root").alias("t"), F.lit(0).alias("hops"),
+                            F.array("root").alias("visited"))
 
     def step(active: DataFrame) -> DataFrame:
         joined = active.join(back, active["t"] == back["_to"], "left")
         later = F.filter(F.col("_changes"), lambda e: e["changed_on"] > F.col("_d"))
         return joined.select(*active.columns, F.get(later, 0)["old_symbol"].alias("_next"))
 
-    walked = _walk(walkers, step).select("_s", "_d", F.col("t").alias("_resolved"))
-    cond = (pairs[symbol_col].eqNullSafe(walked["_s"])) & (pairs[date_col].eqNullSafe(walked["_d"]))
-    out = pairs.join(walked, cond, "left")
-    return out.select(*pairs.columns, F.coalesce("_resolved", pairs[symbol_col]).alias(out_col))
+    resolved = _walk(walkers, step)
+    # A root has as many ranges as renames reachable from it: a small window per root.
+    by_root = Window.partitionBy("root").orderBy("_d")
+    return resolved.select(
+        "root",
+        F.when(F.row_number().over(by_root) > 1, F.col("_d")).alias("from_date"),
+        F.lead("_d").over(by_root).alias("to_date"),
+        F.col("t").alias("request_symbol"),
+    )
+
+
+def resolve_ticker_asof(pairs: DataFrame, renames: DataFrame, symbol_col: str = "symbol",
+                        date_col: str = "date", out_col: str = "request_symbol") -> DataFrame:
+    """Add ``out_col``: the ticker in use on ``date_col`` for the ticker in ``symbol_col``.
+
+    Walking back from the ticker, a rename whose change date is later than the
+    day undoes itself (the earliest such change first); the change day itself
+    already uses the new ticker.  Rows are matched to the ranges of
+    ``asof_intervals`` with one equi-join on the ticker; a ticker that was never
+    the target of a rename keeps itself.
+    """
+    ranges = asof_intervals(renames)
+    day = pairs[date_col]
+    cond = (
+        (pairs[symbol_col] == ranges["root"])
+        & (ranges["from_date"].isNull() | (day >= ranges["from_date"]))
+        & (ranges["to_date"].isNull() | (day < ranges["to_date"]))
+    )
+    out = pairs.join(ranges, cond, "left")
+    return out.select(*[pairs[c] for c in pairs.columns],
+                      F.coalesce(ranges["request_symbol"], pairs[symbol_col]).alias(out_col))

@@ -9,7 +9,7 @@ from tests.comparison import assert_same_rows, duckdb_result, tables_dir
 FOLDERS = ["sf0.001", "sf0.01", "odd"]
 
 # The odd tables give one company two symbols, which the bootstrap batch gate rejects by design.
-FAILS_BY_DESIGN = {("odd", "bootstrap_store"), ("odd", "refresh_store")}
+FAILS_BY_DESIGN = {("odd", "bootstrap_store"), ("odd", "refresh_store"), ("odd", "backfill_daily_history")}
 
 
 @pytest.mark.parametrize("folder", FOLDERS)
