@@ -15,7 +15,7 @@ from pricebook.operators.renames import canonicalize, resolve_ticker_asof
 DEFAULT_STAKE = 10000.0
 
 # The byte-order mark a spreadsheet export leaves in front of the first name.
-BYTE_ORDER_MARK = "﻿"
+BYTE_ORDER_MARK = "\ufeff"
 
 
 def clean_universe(listings: DataFrame) -> DataFrame:
