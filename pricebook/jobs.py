@@ -265,7 +265,7 @@ def scan_history_csv_typed(spark, tables_dir):
 def write_partition_overwrite(spark, tables_dir):
     path = _staged_store(spark, tables_dir, "upsert")
     batch = scan_history_csv_typed(spark, tables_dir)
-    store.write_partition_overwrite(batch, path)
+    store.write_partition_overwrite(batch, path, rejected_path=path.rsplit("/", 1)[0] + "/rejected")
     return store.scan_price_store(spark, path)
 
 

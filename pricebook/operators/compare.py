@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pricebook.functions.measures import change_percentage, current_value, fractional_shares
 from pricebook.functions.money import nan_to_null, round_money
 from pricebook.operators.ranking import rank_descending
 from pricebook.schemas import COMPARISON_COLUMNS, HOLDING_KEY, STORE_COLUMNS
@@ -72,12 +73,10 @@ def endpoint_prices(store: DataFrame, d0, d1) -> DataFrame:
 
 def measures(prices: DataFrame) -> DataFrame:
     """Shares bought, their end value and the return in percent, unrounded; null on a zero start."""
-    no_shares = F.try_divide(F.col("initial_investment"), F.col("start_price"))
-    change = F.try_divide(F.col("end_price") - F.col("start_price"), F.col("start_price")) * F.lit(100.0)
     return (
-        prices.withColumn("no_shares", no_shares)
-        .withColumn("current_value", F.col("no_shares") * F.col("end_price"))
-        .withColumn("change_percentage", change)
+        prices.withColumn("no_shares", fractional_shares("initial_investment", "start_price"))
+        .withColumn("current_value", current_value("no_shares", "end_price"))
+        .withColumn("change_percentage", change_percentage("start_price", "end_price"))
     )
 
 

@@ -45,11 +45,25 @@ def store_exists(spark: SparkSession, path: str) -> bool:
     return not df.limit(1).isEmpty()
 
 
-def write_partition_overwrite(batch: DataFrame, path: str) -> DataFrame:
+def quotes_from_records(spark: SparkSession, records) -> DataFrame:
+    """Caller-supplied quote records (dicts or tuples in store column order) as store rows.
+
+    Meant for a handful of hand-entered corrections; bulk data should be read
+    from files.  Values are cast to the store schema, a NaN price kept as is.
+    """
+    loose = "company_name string, symbol string, initial_investment double, date string, price double"
+    rows = [tuple(r[c] for c in STORE_COLUMNS) if isinstance(r, dict) else tuple(r) for r in records]
+    df = spark.createDataFrame(rows, loose)
+    return df.select("company_name", "symbol", "initial_investment", F.col("date").try_cast("date").alias("date"),
+                     "price")
+
+
+def write_partition_overwrite(batch: DataFrame, path: str, rejected_path: str | None = None) -> DataFrame:
     """Upsert whole dates: each date present in the batch replaces that date's stored rows.
 
     Dates absent from the batch are not touched (dynamic partition overwrite).
-    Rows with a null date cannot be filed and are returned as a side output.
+    Rows with a null date cannot be filed; they are returned as a side output
+    and, when ``rejected_path`` is given, written there.
     Writing the same batch twice leaves the same store.  ``rebalance`` lets
     adaptive execution split a date holding a large share of rows over several
     tasks instead of one.
@@ -65,6 +79,8 @@ def write_partition_overwrite(batch: DataFrame, path: str) -> DataFrame:
         .partitionBy("date")
         .parquet(path)
     )
+    if rejected_path is not None:
+        rejected.write.mode("overwrite").parquet(rejected_path)
     return rejected
 
 

@@ -24,7 +24,14 @@ from pyspark.sql.utils import AnalysisException
 from pricebook.operators.responses import CLOSE_COLUMNS, closes_from_responses
 from pricebook.schemas import QUOTE_RESPONSES
 
-CLOSE_TABLE_SCHEMA = "symbol string, price double, response_id bigint, received_at timestamp, date date"
+CLOSE_TABLE_SCHEMA = (
+    "symbol string, price double, response_id bigint, received_at timestamp, date date, bucket int"
+)
+
+
+def ticker_bucket(buckets: int):
+    """Bucket of a ticker within a day's partition: a late response rewrites only its own bucket."""
+    return F.pmod(F.xxhash64("symbol"), F.lit(buckets)).cast("int")
 
 
 def exact_glob(path: str) -> str:
@@ -69,9 +76,10 @@ def merge_winners(existing: DataFrame | None, candidates: DataFrame) -> DataFram
 class CloseTableUpsert:
     """``foreachBatch`` handler that upserts a batch's winners into the close table."""
 
-    def __init__(self, table_path: str, staging_path: str):
+    def __init__(self, table_path: str, staging_path: str, buckets: int = 1):
         self.table_path = table_path.rstrip("/")
         self.staging_path = staging_path.rstrip("/")
+        self.buckets = buckets
 
     def _staged(self, batch_id: int) -> str:
         return f"{self.staging_path}/batch={batch_id}"
@@ -81,34 +89,38 @@ class CloseTableUpsert:
         staged = self._staged(batch_id)
         ready = _try_read(spark, staged + "/_ready", "batch_id bigint")
         if ready is None or ready.isEmpty():
-            candidates = closes_from_responses(batch)
-            days = candidates.select("date").distinct()
+            candidates = closes_from_responses(batch).withColumn("bucket", ticker_bucket(self.buckets))
+            touched = candidates.select("date", "bucket").distinct()
             existing = _try_read(spark, self.table_path, CLOSE_TABLE_SCHEMA)
             if existing is not None:
-                # A semi-join on the partition column: only the touched days are read.
-                existing = existing.join(days, "date", "left_semi")
-            merge_winners(existing, candidates).select(*CLOSE_COLUMNS).write.mode("overwrite").parquet(
-                staged + "/rows"
-            )
+                # A semi-join on the partition columns: only the touched (day, bucket) partitions are read.
+                existing = existing.join(touched, ["date", "bucket"], "left_semi")
+            merged = merge_winners(existing, candidates).withColumn("bucket", ticker_bucket(self.buckets))
+            merged.select(*CLOSE_COLUMNS, "bucket").write.mode("overwrite").parquet(staged + "/rows")
             spark.range(1).select(F.lit(batch_id).cast("long").alias("batch_id")).write.mode(
                 "overwrite"
             ).parquet(staged + "/_ready")
         rows = spark.read.schema(CLOSE_TABLE_SCHEMA).parquet(staged + "/rows")
         (
-            rows.hint("rebalance", "date")
+            rows.hint("rebalance", "date", "bucket")
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("date")
+            .partitionBy("date", "bucket")
             .parquet(self.table_path)
         )
 
 
 def start_latest_closes(spark: SparkSession, source: str, table_path: str, checkpoint: str,
-                        max_files_per_trigger: int | None = None, available_now: bool = True):
-    """Start the upsert stream; with ``available_now`` it stops once every landed file is processed."""
+                        max_files_per_trigger: int | None = None, available_now: bool = True,
+                        buckets: int = 1):
+    """Start the upsert stream; with ``available_now`` it stops once every landed file is processed.
+
+    ``buckets`` splits each day of the table by ticker hash; with many tickers a
+    day, more buckets make a late response rewrite less.
+    """
     stream = read_responses_stream(spark, source, max_files_per_trigger)
     writer = (
-        stream.writeStream.foreachBatch(CloseTableUpsert(table_path, checkpoint + "/staging"))
+        stream.writeStream.foreachBatch(CloseTableUpsert(table_path, checkpoint + "/staging", buckets))
         .option("checkpointLocation", checkpoint + "/offsets")
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
@@ -123,9 +135,9 @@ def read_close_table(spark: SparkSession, table_path: str) -> DataFrame:
 
 
 def run_to_completion(spark: SparkSession, source: str, table_path: str, checkpoint: str,
-                      max_files_per_trigger: int | None = None) -> DataFrame:
+                      max_files_per_trigger: int | None = None, buckets: int = 1) -> DataFrame:
     """Process every landed response, then return the close table."""
-    query = start_latest_closes(spark, source, table_path, checkpoint, max_files_per_trigger)
+    query = start_latest_closes(spark, source, table_path, checkpoint, max_files_per_trigger, buckets=buckets)
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()

@@ -88,3 +88,11 @@ def test_snapshot_and_partition_overwrite(spark, scratch_dir):
     store_io.write_snapshot_overwrite(batch, snap)
     store_io.write_snapshot_overwrite(base, snap)
     assert store_io.read_snapshot(spark, snap).count() == 2
+
+
+def test_quotes_from_records(spark):
+    from pricebook.sources.store import quotes_from_records
+
+    df = quotes_from_records(spark, [{"company_name": "A", "symbol": "A", "initial_investment": 10000.0,
+                                      "date": "2022-01-03", "price": 1.5}, ("B", "B", 10000.0, "bad", None)])
+    assert [(r["date"], r["price"]) for r in df.orderBy("company_name").collect()] == [(D(2022, 1, 3), 1.5), (None, None)]

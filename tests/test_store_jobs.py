@@ -1,6 +1,7 @@
 """Planning, bootstrapping and refreshing the price store; the duplicate gate."""
 
 import datetime as dt
+import os
 
 import pytest
 
@@ -103,3 +104,40 @@ def test_scan_store_prunes_dates(spark, scratch_dir):
     assert [r["date"] for r in df.collect()] == [D(2022, 1, 4)]
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(date" in plan
+
+
+def _files(root):
+    out = {}
+    for folder, _, names in os.walk(root):
+        for n in names:
+            p = os.path.join(folder, n)
+            out[p] = os.stat(p).st_mtime_ns
+    return out
+
+
+def test_daily_run_bootstraps_then_reruns_without_store_writes(spark, scratch_dir):
+    from pricebook.plans.daily import daily_run, output_paths
+
+    lst, ren, resp = inputs(spark)
+    path, out = scratch_dir + "/store", scratch_dir + "/out"
+    first = sorted(map(tuple, daily_run(spark, lst, ren, resp, path, out, AS_OF).collect()))
+    assert [r[1] for r in first] == ["A", "B"]
+    report = output_paths(out).report
+    text = "".join(open(os.path.join(report, f), encoding="utf-8").read() for f in os.listdir(report)
+                   if f.startswith("part-"))
+    assert "Greatest relative increase:  B Co (B)" in text
+    before = _files(path)
+    second = sorted(map(tuple, daily_run(spark, lst, ren, resp, path, out, AS_OF).collect()))
+    assert second == first and _files(path) == before
+
+
+def test_daily_run_stops_before_exports_when_store_repeats_a_key(spark, scratch_dir):
+    from pricebook.plans.daily import daily_run
+
+    lst, ren, resp = inputs(spark)
+    path, out = scratch_dir + "/store", scratch_dir + "/out"
+    write_partition_overwrite(store(spark, [("A Co", "A", 10000.0, D(2023, 1, 3), 1.0),
+                                            ("A Co", "A", 10000.0, D(2023, 1, 3), 2.0)]), path)
+    with pytest.raises(DuplicateKeyError):
+        daily_run(spark, lst, ren, resp, path, out, AS_OF)
+    assert not os.path.exists(out)

@@ -32,20 +32,20 @@ def test_stream_matches_batch_rule_across_restarts(spark, scratch_dir):
     # First run sees two batches, stops; the second run picks up the rest.
     for n, rows in enumerate(batches[:2]):
         land(spark, landing, rows, n)
-    latest_closes.run_to_completion(spark, landing + "/*", table, checkpoint, max_files_per_trigger=1)
+    latest_closes.run_to_completion(spark, landing + "/*", table, checkpoint, max_files_per_trigger=1, buckets=3)
     for n, rows in enumerate(batches[2:], start=2):
         land(spark, landing, rows, n)
-    out = latest_closes.run_to_completion(spark, landing + "/*", table, checkpoint, max_files_per_trigger=1)
+    out = latest_closes.run_to_completion(spark, landing + "/*", table, checkpoint, max_files_per_trigger=1, buckets=3)
     every = responses(spark, [r for b in batches for r in b])
     assert spark_rows(out) == spark_rows(closes_from_responses(every))
-    again = latest_closes.run_to_completion(spark, landing + "/*", table, checkpoint, max_files_per_trigger=1)
+    again = latest_closes.run_to_completion(spark, landing + "/*", table, checkpoint, max_files_per_trigger=1, buckets=3)
     assert spark_rows(again) == spark_rows(out)
 
 
 def test_replayed_batch_after_stop_inside_a_batch(spark, scratch_dir):
     # A stop after staging but before the swap: the replay finds the staged rows and finishes the swap.
     table = scratch_dir + "/table"
-    upsert = latest_closes.CloseTableUpsert(table, scratch_dir + "/staging")
+    upsert = latest_closes.CloseTableUpsert(table, scratch_dir + "/staging", buckets=4)
     day = D(2022, 1, 3)
     first = responses(spark, [(1, "X", day, 200, 1, T(2022, 1, 3, 22), body(10.0))])
     upsert(first, 0)
