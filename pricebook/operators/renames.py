@@ -8,11 +8,23 @@ makes every walk finite even on cyclic data.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricebook.session import ensure_checkpoint_dir
 
+# Iterative walks keep each step in memory (recomputed from lineage if an executor
+# is lost) and cut the lineage with a reliable checkpoint this often.
+CHECKPOINT_EVERY = 4
+
+
+def _materialize(df: DataFrame, iteration: int) -> DataFrame:
+    if iteration % CHECKPOINT_EVERY == 0:
+        ensure_checkpoint_dir(df.sparkSession)
+        return df.checkpoint()
+    return df.persist(StorageLevel.MEMORY_AND_DISK)
+
 
 
 def distinct_events(renames: DataFrame) -> DataFrame:
@@ -37,22 +49,20 @@ def _walk(walkers: DataFrame, step) -> DataFrame:
     ticker to move to, or null when there is none.
     """
     finished = []
-    ensure_checkpoint_dir(walkers.sparkSession)
-    active = walkers.checkpoint()
+    iteration = 0
+    active = _materialize(walkers, iteration)
     while True:
-        stepped = step(active)
+        iteration += 1
+        # Each step is computed once: the finished and the moving walkers both read it.
+        stepped = _materialize(step(active), iteration)
         moves = F.col("_next").isNotNull() & ~F.array_contains("visited", F.col("_next"))
-        done = stepped.where(~moves | moves.isNull()).drop("_next")
+        finished.append(stepped.where(~moves | moves.isNull()).drop("_next"))
         moving = stepped.where(moves).select(
             *[c for c in stepped.columns if c not in ("t", "hops", "visited", "_next")],
             F.col("_next").alias("t"),
             (F.col("hops") + 1).alias("hops"),
             F.array_append("visited", F.col("_next")).alias("visited"),
         )
-        finished.append(done)
-        # A reliable checkpoint per step: computed once, lineage cut, survives a lost executor.
-        ensure_checkpoint_dir(moving.sparkSession)
-        moving = moving.checkpoint()
         if moving.isEmpty():
             break
         active = moving
@@ -104,15 +114,16 @@ def canonicalize(df: DataFrame, renames: DataFrame, symbol_col: str = "symbol")
 def _backward_reach(events: DataFrame) -> DataFrame:
     """``(root, t)``: every ticker reachable from a rename target by following renames backwards."""
     edges = events.select(F.col("symbol").alias("t"), "old_symbol").distinct()
-    ensure_checkpoint_dir(events.sparkSession)
-    reach = events.select(F.col("symbol").alias("root"), F.col("symbol").alias("t")).distinct().checkpoint()
+    iteration = 0
+    reach = _materialize(events.select(F.col("symbol").alias("root"), F.col("symbol").alias("t")).distinct(), 0)
     frontier = reach
     while True:
+        iteration += 1
         step = frontier.join(edges, "t").select("root", F.col("old_symbol").alias("t")).distinct()
-        fresh = step.join(reach, ["root", "t"], "left_anti").checkpoint()
+        fresh = _materialize(step.join(reach, ["root", "t"], "left_anti"), iteration)
         if fresh.isEmpty():
             return reach
-        reach = reach.unionByName(fresh).checkpoint()
+        reach = _materialize(reach.unionByName(fresh), iteration)
         frontier = fresh
 
 

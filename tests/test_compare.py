@@ -112,7 +112,9 @@ def test_distributed_rank_equals_brute_force(spark, seed):
         v = rnd.choice([None, rnd.randint(-5, 5) * 1.0, rnd.random() * 100, 7.0, 7.0])
         rows.append((i, g, v))
     df = spark.createDataFrame(rows, "id int, g double, v double")
-    got = {r["id"]: r["rank"] for r in rank_descending(df, ["g"], "v", ranges=8).collect()}
+    got = {r["id"]: r["rank"] for r in rank_descending(df, ["g"], "v", ranges=8, single_task_rows=None).collect()}
+    plain = {r["id"]: r["rank"] for r in rank_descending(df, ["g"], "v").collect()}
+    assert plain == got
     for i, g, v in rows:
         peers = [w for (_, h, w) in rows if h == g]
         if v is None:
