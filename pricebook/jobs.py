@@ -14,7 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricebook.operators import compare, holdings, portfolio, quality, renames, responses
+from pricebook.operators import compare, holdings, portfolio, quality, renames, responses, series
 from pricebook.plans import daily, store_jobs
 from pricebook.session import new_work_dir
 from pricebook.sources import exports, history_csv, store
@@ -107,6 +107,14 @@ def compare_canonical_prices(spark, tables_dir):
     return compare.compare_prices(canonical)
 
 
+def holding_daily_returns(spark, tables_dir):
+    return series.holding_daily_returns(_store(spark, tables_dir))
+
+
+def portfolio_value_history(spark, tables_dir):
+    return series.portfolio_value_history(_store(spark, tables_dir))
+
+
 # --- store quality ---------------------------------------------------------------------------
 
 def conform_price_schema(spark, tables_dir):

@@ -122,3 +122,22 @@ def test_distributed_rank_equals_brute_force(spark, seed):
         else:
             want = 1 + sum(1 for w in peers if w is not None and w > v)
         assert got[i] == want, (i, g, v)
+
+
+def test_daily_returns_and_value_history(spark):
+    from pricebook.operators import series
+
+    d1, d2, d3 = D(2022, 1, 3), D(2022, 1, 4), D(2022, 1, 5)
+    s = store(spark, [
+        ("A", "A", 100.0, d1, 10.0), ("A", "A", 100.0, d2, None), ("A", "A", 100.0, d3, 12.0),
+        ("B", "B", 100.0, d1, 20.0), ("B", "B", 100.0, d2, 25.0), ("B", "B", 100.0, d3, float("nan")),
+        ("C", "C", 100.0, d2, 5.0),
+    ])
+    ret = {(r["symbol"], r["date"]): (r["prev_date"], r["return_percentage"])
+           for r in series.holding_daily_returns(s).collect()}
+    assert ret[("A", d3)] == (d1, 20.0) and ret[("A", d2)] == (d1, None) and ret[("B", d2)] == (d1, 25.0)
+    assert ret[("A", d1)] == (None, None) and ret[("C", d2)] == (None, None)
+    value = {r["date"]: (r["portfolio_value"], r["n_priced"], r["n_holdings"])
+             for r in series.portfolio_value_history(s).collect()}
+    # 10 shares of A and 5 of B; C has no price on the first date.
+    assert value == {d1: (200.0, 2, 2), d2: (125.0, 1, 2), d3: (120.0, 1, 2)}
