@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what each job returns, for tests against the Spark jobs.
+"""Expected-result SQL (DuckDB dialect) stating what each job returns, for tests of the Spark jobs.
 
 Each ``<job name>.sql`` file lives in a ``sql`` folder beside the module that
 implements the job and reads the input tables as views under their own names.
@@ -14,7 +14,7 @@ PACKAGES = ("pricebook.operators", "pricebook.sources", "pricebook.plans", "pric
 
 
 def all_sql() -> dict[str, str]:
-    """``{job name: SQL text}`` for every reference query shipped with the package."""
+    """``{job name: SQL text}`` for every expected-result query shipped with the package."""
     out: dict[str, str] = {}
     for package in PACKAGES:
         folder = resources.files(package).joinpath("sql")

@@ -1,4 +1,4 @@
-"""Order-free comparison of a Spark result with a DuckDB reference result."""
+"""Order-free comparison of a Spark result with the expected rows computed by DuckDB."""
 
 from __future__ import annotations
 
@@ -92,9 +92,9 @@ def duck_rows(result: Result, columns) -> list[tuple]:
 
 def assert_same_rows(spark_df, result: Result) -> None:
     cols = spark_df.columns
-    assert list(result.columns) == cols, f"columns differ: spark {cols} vs reference {list(result.columns)}"
+    assert list(result.columns) == cols, f"columns differ: spark {cols} vs expected {list(result.columns)}"
     got = spark_rows(spark_df)
     want = duck_rows(result, cols)
-    assert len(got) == len(want), f"row count: spark {len(got)} vs reference {len(want)}"
+    assert len(got) == len(want), f"row count: spark {len(got)} vs expected {len(want)}"
     diffs = [(g, w) for g, w in zip(got, want) if g != w]
     assert not diffs, f"{len(diffs)} rows differ, first: {diffs[:3]}"

@@ -1,9 +1,9 @@
-"""Every job with reference SQL returns the same rows as that SQL, on each table folder."""
+"""Every job with expected-result SQL returns the same rows as that SQL, on each table folder."""
 
 import pytest
 
 from pricebook import jobs
-from pricebook.reference_sql import all_sql
+from pricebook.result_sql import all_sql
 from tests.comparison import assert_same_rows, duckdb_result, tables_dir
 
 FOLDERS = ["sf0.001", "sf0.01", "odd"]
@@ -14,7 +14,7 @@ FAILS_BY_DESIGN = {("odd", "bootstrap_store"), ("odd", "refresh_store"), ("odd",
 
 @pytest.mark.parametrize("folder", FOLDERS)
 @pytest.mark.parametrize("name", sorted(all_sql()))
-def test_job_matches_reference_sql(spark, name, folder):
+def test_job_matches_expected_sql(spark, name, folder):
     if (folder, name) in FAILS_BY_DESIGN:
         pytest.skip("covered by the gate tests")
     path = tables_dir(folder)
