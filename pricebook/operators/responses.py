@@ -23,8 +23,12 @@ def with_close(responses: DataFrame) -> DataFrame:
 
 
 def usable(responses: DataFrame) -> DataFrame:
-    """Responses with status 200 and a close: the only ones that may set a day's price."""
-    return with_close(responses).where((F.col("status") == 200) & F.col("price").isNotNull())
+    """Responses with status 200 and a close: the only ones that may set a day's price.
+
+    The status test comes first (and reaches the Parquet scan), so only bodies
+    of successful answers are parsed.
+    """
+    return with_close(responses.where(F.col("status") == 200)).where(F.col("price").isNotNull())
 
 
 def parse_close_json(responses: DataFrame) -> DataFrame:
@@ -51,13 +55,13 @@ def closes_from_responses(responses: DataFrame) -> DataFrame:
 
 def fetch_outcomes(responses: DataFrame) -> DataFrame:
     """Per (ticker, day): distinct responses, how many were throttled, the last status and whether a close exists."""
+    has_close = (F.col("status") == 200) & F.when(F.col("status") == 200, close_from_body("body")).isNotNull()
     per_response = (
-        with_close(responses)
-        .groupBy("symbol", "request_date", "response_id")
+        responses.groupBy("symbol", "request_date", "response_id")
         .agg(
             F.first("status").alias("status"),
             F.first("received_at").alias("received_at"),
-            F.max((F.col("status") == 200) & F.col("price").isNotNull()).alias("usable"),
+            F.max(has_close).alias("usable"),
         )
     )
     return per_response.groupBy("symbol", F.col("request_date").alias("date")).agg(
