@@ -48,7 +48,8 @@ def _distinct_dates(dates: Iterable) -> list[dt.date]:
     return sorted(out)
 
 
-def plan_quote_requests(holdings: DataFrame, renames: DataFrame, dates=None, as_of=None) -> DataFrame:
+def plan_quote_requests(holdings: DataFrame, renames: DataFrame, dates=None, as_of=None,
+                        ranges: DataFrame | None = None) -> DataFrame:
     """One request per holding and wanted date, naming the ticker in use on that date.
 
     ``dates`` is a list of days (repeats count once); by default the start and
@@ -64,7 +65,7 @@ def plan_quote_requests(holdings: DataFrame, renames: DataFrame, dates=None, as_
         "company_name", "symbol", "initial_investment",
         F.explode(F.array(*[F.lit(d) for d in days]) if days else F.array().cast("array<date>")).alias("date"),
     )
-    return resolve_ticker_asof(planned, renames, "symbol", "date", "request_symbol")
+    return resolve_ticker_asof(planned, renames, "symbol", "date", "request_symbol", ranges)
 
 
 def build_request_path(planned: DataFrame) -> DataFrame:

@@ -19,19 +19,50 @@ from pricebook.session import ensure_checkpoint_dir
 CHECKPOINT_EVERY = 4
 
 
-def _materialize(df: DataFrame, iteration: int) -> DataFrame:
-    if iteration % CHECKPOINT_EVERY == 0:
+def _materialize(df: DataFrame, iteration: int, held: list) -> DataFrame:
+    if iteration > 0 and iteration % CHECKPOINT_EVERY == 0:
         ensure_checkpoint_dir(df.sparkSession)
         return df.checkpoint()
-    return df.persist(StorageLevel.MEMORY_AND_DISK)
+    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+    held.append(kept)
+    return kept
 
 
+def _settle(result: DataFrame, held: list) -> DataFrame:
+    """Checkpoint a walk's (small) result, then release the steps kept in memory on the way."""
+    ensure_checkpoint_dir(result.sparkSession)
+    settled = result.checkpoint()
+    for df in held:
+        df.unpersist()
+    return settled
+
+
+
+# Rename lookups up to this many rows are broadcast to the walkers (about 100 bytes a row).
+BROADCAST_EVENTS = 1_000_000
+
 
 def distinct_events(renames: DataFrame) -> DataFrame:
     """Rename events with exact repeats counted once."""
     return renames.select("symbol", "old_symbol", "changed_on").dropDuplicates()
 
 
+def _lookup(table: DataFrame, small: bool) -> DataFrame:
+    """A rename lookup computed once for the whole walk (reliable checkpoint).
+
+    It is broadcast to the walkers only when its size was checked to be small;
+    otherwise the walk joins it by shuffling.
+    """
+    ensure_checkpoint_dir(table.sparkSession)
+    frozen = table.checkpoint()
+    return F.broadcast(frozen) if small else frozen
+
+
+def _is_small(events: DataFrame) -> bool:
+    """One count decides whether rename lookups may be broadcast."""
+    return events.count() <= BROADCAST_EVENTS
+
+
 def forward_links(renames: DataFrame) -> DataFrame:
     """``(from_symbol, to_symbol)``: where each old ticker went; the latest change wins."""
     return (
@@ -48,13 +79,13 @@ def _walk(walkers: DataFrame, step) -> DataFrame:
     ``step(active)`` must return the active rows with a column ``_next``: the
     ticker to move to, or null when there is none.
     """
-    finished = []
+    finished, held = [], []
     iteration = 0
-    active = _materialize(walkers, iteration)
+    active = _materialize(walkers, iteration, held)
     while True:
         iteration += 1
         # Each step is computed once: the finished and the moving walkers both read it.
-        stepped = _materialize(step(active), iteration)
+        stepped = _materialize(step(active), iteration, held)
         moves = F.col("_next").isNotNull() & ~F.array_contains("visited", F.col("_next"))
         finished.append(stepped.where(~moves | moves.isNull()).drop("_next"))
         moving = stepped.where(moves).select(
@@ -69,14 +100,14 @@ def _walk(walkers: DataFrame, step) -> DataFrame:
     result = finished[0]
     for part in finished[1:]:
         result = result.unionByName(part)
-    return result
+    return _settle(result, held)
 
 
 def rename_chains(renames: DataFrame) -> DataFrame:
     """Every ticker named in a rename event, its current ticker and the renames in between."""
     events = distinct_events(renames)
     tickers = events.select(F.col("symbol").alias("ticker")).union(events.select("old_symbol")).distinct()
-    links = forward_links(renames)
+    links = _lookup(forward_links(renames), _is_small(events))
     walkers = tickers.select(
         "ticker", F.col("ticker").alias("t"), F.lit(0).alias("hops"), F.array("ticker").alias("visited")
     )
@@ -111,19 +142,20 @@ def canonicalize(df: DataFrame, renames: DataFrame, symbol_col: str = "symbol")
     )
 
 
-def _backward_reach(events: DataFrame) -> DataFrame:
+def _backward_reach(events: DataFrame, small: bool) -> DataFrame:
     """``(root, t)``: every ticker reachable from a rename target by following renames backwards."""
-    edges = events.select(F.col("symbol").alias("t"), "old_symbol").distinct()
-    iteration = 0
-    reach = _materialize(events.select(F.col("symbol").alias("root"), F.col("symbol").alias("t")).distinct(), 0)
+    edges = _lookup(events.select(F.col("symbol").alias("t"), "old_symbol").distinct(), small)
+    iteration, held = 0, []
+    roots = events.select(F.col("symbol").alias("root"), F.col("symbol").alias("t")).distinct()
+    reach = _materialize(roots, iteration, held)
     frontier = reach
     while True:
         iteration += 1
         step = frontier.join(edges, "t").select("root", F.col("old_symbol").alias("t")).distinct()
-        fresh = _materialize(step.join(reach, ["root", "t"], "left_anti"), iteration)
+        fresh = _materialize(step.join(reach, ["root", "t"], "left_anti"), iteration, held)
         if fresh.isEmpty():
-            return reach
-        reach = _materialize(reach.unionByName(fresh), iteration)
+            return _settle(reach, held)
+        reach = _materialize(reach.unionByName(fresh), iteration, held)
         frontier = fresh
 
 
@@ -138,16 +170,17 @@ def asof_intervals(renames: DataFrame) -> DataFrame:
     never the (possibly huge) table of days to resolve.
     """
     events = distinct_events(renames)
-    reach = _backward_reach(events)
+    small = _is_small(events)
+    reach = _backward_reach(events, small)
     changes = reach.join(events.select(F.col("symbol").alias("t"), "changed_on"), "t").select(
         "root", "changed_on"
     ).distinct()
     starts = changes.select("root", F.col("changed_on").alias("_d")).unionByName(
         changes.groupBy("root").agg(F.date_sub(F.min("changed_on"), 1).alias("_d"))
     ).distinct()
-    back = events.groupBy(F.col("symbol").alias("_to")).agg(
+    back = _lookup(events.groupBy(F.col("symbol").alias("_to")).agg(
         F.array_sort(F.collect_list(F.struct("changed_on", "old_symbol"))).alias("_changes")
-    )
+    ), small)
     walkers = starts.select("root", "_d", F.col("root").alias("t"), F.lit(0).alias("hops"),
                             F.array("root").alias("visited"))
 
@@ -168,16 +201,17 @@ def asof_intervals(renames: DataFrame) -> DataFrame:
 
 
 def resolve_ticker_asof(pairs: DataFrame, renames: DataFrame, symbol_col: str = "symbol",
-                        date_col: str = "date", out_col: str = "request_symbol") -> DataFrame:
+                        date_col: str = "date", out_col: str = "request_symbol",
+                        ranges: DataFrame | None = None) -> DataFrame:
     """Add ``out_col``: the ticker in use on ``date_col`` for the ticker in ``symbol_col``.
 
     Walking back from the ticker, a rename whose change date is later than the
     day undoes itself (the earliest such change first); the change day itself
     already uses the new ticker.  Rows are matched to the ranges of
-    ``asof_intervals`` with one equi-join on the ticker; a ticker that was never
-    the target of a rename keeps itself.
+    ``asof_intervals`` (pass ``ranges`` to reuse them) with one equi-join on the
+    ticker; a ticker that was never the target of a rename keeps itself.
     """
-    ranges = asof_intervals(renames)
+    ranges = ranges if ranges is not None else asof_intervals(renames)
     day = pairs[date_col]
     cond = (
         (pairs[symbol_col] == ranges["root"])

@@ -11,6 +11,7 @@ from pricebook.operators.holdings import DEFAULT_STAKE
 from pricebook.operators.portfolio import portfolio_summary
 from pricebook.operators.quality import enforce_duplicate_gate
 from pricebook.plans.store_jobs import update_store
+from pricebook.session import ensure_checkpoint_dir
 from pricebook.sources.exports import export_comparison_csv, export_summary_report
 from pricebook.sources.store import scan_price_store
 
@@ -34,13 +35,14 @@ def daily_run(spark: SparkSession, listings: DataFrame, renames: DataFrame, resp
     The duplicate gate runs over the whole store after the store step; when it
     fails the run raises and writes no exports.  A rerun with the same inputs
     makes no store write and rewrites identical exports.  Returns the
-    comparison (persisted, since the exports and the summary all read it).
+    comparison (checkpointed once, since the exports and the summary all read it).
     """
     update_store(spark, listings, renames, responses, store_path, as_of, stake, on_missing)
     store = scan_price_store(spark, store_path)
     enforce_duplicate_gate(store, "store")
     d0, d1 = collect_date_bounds(store)
-    raw = compare_unrounded(store, d0, d1).persist()
+    ensure_checkpoint_dir(spark)
+    raw = compare_unrounded(store, d0, d1).checkpoint()
     comparison = round_measures(raw)
     paths = output_paths(out_dir)
     export_comparison_csv(comparison, d0, d1, paths.comparison_csv)

@@ -17,7 +17,7 @@ from pricebook import schemas
 from pricebook.functions.dates import lookback_dates, lookback_end, lookback_start
 from pricebook.operators.holdings import DEFAULT_STAKE, build_holdings, plan_quote_requests
 from pricebook.operators.quality import enforce_duplicate_gate
-from pricebook.operators.renames import resolve_ticker_asof
+from pricebook.operators.renames import asof_intervals, resolve_ticker_asof
 from pricebook.operators.responses import attach_closes, closes_from_responses
 from pricebook.session import ensure_checkpoint_dir
 from pricebook.sources.store import scan_price_store, store_exists, write_partition_overwrite
@@ -57,11 +57,19 @@ def validate_inputs(listings: DataFrame, renames: DataFrame, responses: DataFram
 
 
 def build_batch(listings: DataFrame, renames: DataFrame, responses: DataFrame, dates,
-                stake: float = DEFAULT_STAKE, closes: DataFrame | None = None) -> DataFrame:
-    """Store rows for every holding on ``dates``: the close of the ticker in use that day, or null."""
-    holdings = build_holdings(listings, renames, stake)
-    planned = plan_quote_requests(holdings, renames, dates=dates)
-    closes = closes if closes is not None else closes_from_responses(responses)
+                stake: float = DEFAULT_STAKE, closes: DataFrame | None = None,
+                holdings: DataFrame | None = None, ranges: DataFrame | None = None) -> DataFrame:
+    """Store rows for every holding on ``dates``: the close of the ticker in use that day, or null.
+
+    ``closes``, ``holdings`` and the rename ``ranges`` may be passed in when
+    several batches share them.
+    """
+    holdings = holdings if holdings is not None else build_holdings(listings, renames, stake)
+    planned = plan_quote_requests(holdings, renames, dates=dates, ranges=ranges)
+    if closes is None:
+        # Only the batch's days are read: the filter reaches the responses scan.
+        days = [F.lit(d).cast("date") for d in dates]
+        closes = closes_from_responses(responses.where(F.col("request_date").isin(*days)))
     return attach_closes(planned, closes).select(*schemas.STORE_COLUMNS)
 
 
@@ -102,9 +110,10 @@ def refresh_store(spark: SparkSession, listings: DataFrame, renames: DataFrame,
     validate_inputs(listings, renames, responses)
     due = due_dates(scan_price_store(spark, store_path), as_of)
     if due:
-        closes = closes_from_responses(responses)
+        holdings = build_holdings(listings, renames, stake)
+        ranges = asof_intervals(renames)
         for reason, day in due:
-            batch = build_batch(listings, renames, responses, [day], stake, closes)
+            batch = build_batch(listings, renames, responses, [day], stake, None, holdings, ranges)
             write_partition_overwrite(check_batch(batch, on_missing, f"{reason} batch for {day}"), store_path)
     return scan_price_store(spark, store_path)
 

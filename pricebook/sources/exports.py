@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricebook.schemas import COMPARISON_COLUMNS, PRICE_STORE, STORE_COLUMNS
+from pricebook.session import ensure_checkpoint_dir
 
 # RFC 4180 style: a quote inside a quoted field is doubled.
 _CSV_OPTIONS = {"header": "true", "escape": '"', "encoding": "UTF-8", "nullValue": "", "emptyValue": '""'}
@@ -108,7 +109,8 @@ def export_summary_report(summary: DataFrame, path: str) -> DataFrame:
     The report is 11 lines, so it is written by a single task.  An empty
     summary writes nothing.
     """
-    lines = report_lines(summary).cache()
+    ensure_checkpoint_dir(summary.sparkSession)
+    lines = report_lines(summary).checkpoint()
     if not lines.isEmpty():
         lines.orderBy("line_no").select("line").coalesce(1).write.mode("overwrite").text(path)
     return lines

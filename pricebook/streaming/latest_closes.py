@@ -101,11 +101,13 @@ class CloseTableUpsert:
                 "overwrite"
             ).parquet(staged + "/_ready")
         rows = spark.read.schema(CLOSE_TABLE_SCHEMA).parquet(staged + "/rows")
+        # One bucket needs no directory level of its own.
+        layout = ["date"] if self.buckets == 1 else ["date", "bucket"]
         (
-            rows.hint("rebalance", "date", "bucket")
+            rows.hint("rebalance", *layout)
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("date", "bucket")
+            .partitionBy(*layout)
             .parquet(self.table_path)
         )
 
