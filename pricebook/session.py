@@ -19,8 +19,12 @@ RECOMMENDED_CONF = {
 
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_name: str = "pricebook",
-                  checkpoint_dir: str | None = None) -> SparkSession:
-    """A session with the recommended settings; the UI stays off."""
+                  checkpoint_dir: str | None = None, driver_memory: str = "8g") -> SparkSession:
+    """A session with the recommended settings; the UI stays off.
+
+    ``driver_memory`` matters for ``local`` masters only, where the driver is
+    also the executor; on a cluster the launcher sizes the driver.
+    """
     builder = (
         SparkSession.builder.master(master)
         .appName(app_name)
@@ -30,6 +34,8 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_nam
     )
     if checkpoint_dir:
         builder = builder.config("spark.checkpoint.dir", checkpoint_dir)
+    if master.startswith("local"):
+        builder = builder.config("spark.driver.memory", driver_memory)
     for key, value in RECOMMENDED_CONF.items():
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
