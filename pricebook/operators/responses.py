@@ -32,11 +32,15 @@ def usable(responses: DataFrame) -> DataFrame:
 
 
 def parse_close_json(responses: DataFrame) -> DataFrame:
-    """One row per distinct response: its ticker, day and parsed close (null when the body has none)."""
+    """One row per distinct response: its ticker, day and parsed close (null when the body has none).
+
+    Bodies are parsed before copies are dropped, so the shuffle that drops them
+    carries four small columns instead of whole bodies.
+    """
     return (
-        responses.select("response_id", "symbol", "request_date", "body")
+        responses.select("response_id", "symbol", F.col("request_date").alias("date"),
+                         close_from_body("body").alias("price"))
         .dropDuplicates(["response_id"])
-        .select("response_id", "symbol", F.col("request_date").alias("date"), close_from_body("body").alias("price"))
     )
 
 
