@@ -23,7 +23,7 @@ import urllib.request
 from collections.abc import Callable, Iterator, Sequence
 
 import pandas as pd
-from pyspark import cloudpickle
+from pyspark import TaskContext, cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -59,10 +59,23 @@ class HttpTransport:
             return NO_ANSWER, None
 
 
+def _response_ids(partition: int):
+    """Ids that rise with time and never repeat across tasks: milliseconds, task, then a counter."""
+    counter = 0
+
+    def next_id() -> int:
+        nonlocal counter
+        counter = (counter + 1) % 4096
+        return (time.time_ns() // 1_000_000) << 22 | (partition % 1024) << 12 | counter
+    return next_id
+
+
 def _fetch_partition(transport_factory: Callable[[], object], sleep: Callable[[float], None],
                      retry_wait: float, retries: int):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         transport = transport_factory()
+        context = TaskContext.get()
+        next_id = _response_ids(context.partitionId() if context is not None else 0)
         for batch in batches:
             out = []
             for request in batch.to_dict("records"):
@@ -71,7 +84,7 @@ def _fetch_partition(transport_factory: Callable[[], object], sleep: Callable[[f
                     status, body = transport.get(request)
                     received = pd.Timestamp.now(tz="UTC").tz_localize(None)
                     out.append({
-                        "response_id": time.time_ns() // 1000 * 1000 + attempt,
+                        "response_id": next_id(),
                         "symbol": request["request_symbol"],
                         "request_date": request["date"],
                         "status": int(status),
