@@ -39,18 +39,22 @@ def _store(spark: SparkSession, tables_dir: str) -> DataFrame:
 # --- the price store and its comparison -------------------------------------------------------
 
 def date_bounds(spark, tables_dir):
+    """Earliest and latest date held in the price store."""
     return compare.date_bounds(_store(spark, tables_dir))
 
 
 def filter_endpoint_dates(spark, tables_dir):
+    """Store rows on the store's first or last date, verbatim."""
     return compare.filter_endpoint_dates(_store(spark, tables_dir))
 
 
 def pivot_prices(spark, tables_dir):
+    """One summed price column per stored date for each holding."""
     return compare.pivot_prices(_store(spark, tables_dir))
 
 
 def compare_prices(spark, tables_dir):
+    """Ranked buy-and-hold comparison between the store's first and last date."""
     return compare.compare_prices(_store(spark, tables_dir))
 
 
@@ -74,144 +78,177 @@ def _raw(spark, tables_dir):
 
 
 def portfolio_totals(spark, tables_dir):
+    """Total stake, total current value, unpriced and all holdings of the comparison."""
     return portfolio.portfolio_totals(compare_prices(spark, tables_dir))
 
 
 def portfolio_totals_by_stake(spark, tables_dir):
+    """The portfolio totals per stake size."""
     return portfolio.portfolio_totals_by_stake(compare_prices(spark, tables_dir))
 
 
 def top_performer(spark, tables_dir):
+    """The holding with the greatest relative price increase."""
     return portfolio.top_performer(_raw(spark, tables_dir)[0])
 
 
 def top_performer_per_stake(spark, tables_dir):
+    """The rank-1 holding of each stake size."""
     return portfolio.top_performer_per_stake(_raw(spark, tables_dir)[0])
 
 
 def gross_profit(spark, tables_dir):
+    """Profit or loss in dollars of each holding."""
     return portfolio.gross_profit(compare_prices(spark, tables_dir))
 
 
 def unpriced_holdings(spark, tables_dir):
+    """Holdings without a current value, and why."""
     return portfolio.unpriced_holdings(compare_prices(spark, tables_dir))
 
 
 def portfolio_summary(spark, tables_dir):
+    """Both answers in one row: period, winner with growth and profit, and the totals."""
     raw, d0, d1 = _raw(spark, tables_dir)
     return portfolio.portfolio_summary(raw, d0, d1)
 
 
 def compare_canonical_prices(spark, tables_dir):
+    """The comparison after rewriting stale tickers, so a renamed listing is one series."""
     canonical = renames.canonicalize(_store(spark, tables_dir), _t(spark, tables_dir, "ticker_renames"))
     return compare.compare_prices(canonical)
 
 
 def holding_daily_returns(spark, tables_dir):
+    """Each holding's return on every stored date against its latest earlier priced date."""
     return series.holding_daily_returns(_store(spark, tables_dir))
 
 
 def portfolio_value_history(spark, tables_dir):
+    """Per stake and stored date, the value of the shares bought on the first date."""
     return series.portfolio_value_history(_store(spark, tables_dir))
 
 
 # --- store quality ---------------------------------------------------------------------------
 
 def conform_price_schema(spark, tables_dir):
+    """Store rows in the declared five-column schema, NaN prices as null."""
     return quality.conform_price_schema(spark.read.parquet(table_path(tables_dir, "price_history")))
 
 
 def preview_sorted(spark, tables_dir, n: int = 20):
+    """The first ``n`` store rows in a fixed order, numbered."""
     return quality.preview_sorted(_store(spark, tables_dir), n)
 
 
 def duplicate_keys(spark, tables_dir):
+    """Store keys (date, company, stake) held by more than one row."""
     return quality.duplicate_keys(_store(spark, tables_dir))
 
 
 def duplicate_gate(spark, tables_dir):
+    """How many store keys repeat, and whether the store passes."""
     return quality.duplicate_gate(_store(spark, tables_dir))
 
 
 def coverage_matrix(spark, tables_dir):
+    """Rows per company and stored date, one column per date."""
     return quality.coverage_matrix(_store(spark, tables_dir))
 
 
 def coverage_by_date(spark, tables_dir):
+    """Per stored date: rows, listings, missing, zero and repeated-key prices."""
     return quality.coverage_by_date(_store(spark, tables_dir))
 
 
 def interior_gaps(spark, tables_dir):
+    """Stored dates missing inside each holding's own range."""
     return quality.interior_gaps(_store(spark, tables_dir))
 
 
 def stale_symbols_in_store(spark, tables_dir):
+    """Store rows still filed under a ticker that was later renamed."""
     return quality.stale_symbols_in_store(_store(spark, tables_dir), _t(spark, tables_dir, "ticker_renames"))
 
 
 def canonicalize_store_symbols(spark, tables_dir):
+    """The store with old tickers rewritten to the current ones."""
     return renames.canonicalize(_store(spark, tables_dir), _t(spark, tables_dir, "ticker_renames"))
 
 
 def repair_duplicate_rows(spark, tables_dir):
+    """The store with exact repeated rows collapsed."""
     return quality.repair_duplicate_rows(_store(spark, tables_dir))
 
 
 def restate_date(spark, tables_dir, from_date=None, to_date=None):
+    """The store with one date's rows moved to another (default: the latest date to the day before)."""
     return quality.restate_date(_store(spark, tables_dir), from_date, to_date)
 
 
 # --- company list, renames and quotes ---------------------------------------------------------
 
 def scan_universe_csv(spark, tables_dir):
+    """The company list with the byte-order mark removed from names."""
     return holdings.clean_universe(_t(spark, tables_dir, "listings"))
 
 
 def canonicalize_symbols(spark, tables_dir):
+    """The company list with old tickers rewritten along rename chains."""
     return holdings.canonicalize_symbols(_t(spark, tables_dir, "listings"), _t(spark, tables_dir, "ticker_renames"))
 
 
 def build_holdings(spark, tables_dir, stake: float = STAKE):
+    """The canonical company list, one stake per listing, exact repeats collapsed."""
     return holdings.build_holdings(_t(spark, tables_dir, "listings"), _t(spark, tables_dir, "ticker_renames"), stake)
 
 
 def rename_chains(spark, tables_dir):
+    """Every ticker named in a rename, its current ticker and the renames in between."""
     return renames.rename_chains(_t(spark, tables_dir, "ticker_renames"))
 
 
 def resolve_ticker_asof(spark, tables_dir):
+    """The ticker in use on each stored (ticker, day)."""
     pairs = _store(spark, tables_dir).select("symbol", "date").distinct()
     return renames.resolve_ticker_asof(pairs, _t(spark, tables_dir, "ticker_renames"))
 
 
 def plan_quote_requests(spark, tables_dir, dates=None, as_of=AS_OF, stake: float = STAKE):
+    """Every holding on each wanted date (default: the lookback dates) with the ticker to request."""
     r = _t(spark, tables_dir, "ticker_renames")
     h = holdings.build_holdings(_t(spark, tables_dir, "listings"), r, stake)
     return holdings.plan_quote_requests(h, r, dates=dates, as_of=as_of)
 
 
 def build_request_path(spark, tables_dir):
+    """The vendor request path of each planned request."""
     return holdings.build_request_path(plan_quote_requests(spark, tables_dir))
 
 
 def parse_close_json(spark, tables_dir):
+    """The close in each distinct response body."""
     return responses.parse_close_json(_t(spark, tables_dir, "quote_responses"))
 
 
 def closes_from_responses(spark, tables_dir):
+    """One close per requested ticker and day; the latest usable response wins."""
     return responses.closes_from_responses(_t(spark, tables_dir, "quote_responses"))
 
 
 def fetch_outcomes(spark, tables_dir):
+    """How fetching went per requested ticker and day."""
     return responses.fetch_outcomes(_t(spark, tables_dir, "quote_responses"))
 
 
 def attach_closes(spark, tables_dir):
+    """Each planned request with its close from the landed responses, or null."""
     planned = plan_quote_requests(spark, tables_dir)
     return responses.attach_closes(planned, closes_from_responses(spark, tables_dir))
 
 
 def missing_quotes(spark, tables_dir):
+    """Planned requests without a close, and whether the vendor answered."""
     return responses.missing_quotes(attach_closes(spark, tables_dir), _t(spark, tables_dir, "quote_responses"))
 
 
@@ -230,15 +267,18 @@ def _staged_store(spark, tables_dir, name: str) -> str:
 
 
 def plan_refresh(spark, tables_dir, as_of=AS_OF):
+    """Which lookback dates the store still needs."""
     return store_jobs.plan_refresh(_store(spark, tables_dir), as_of)
 
 
 def bootstrap_store(spark, tables_dir, as_of=AS_OF, stake: float = STAKE, on_missing: str = ON_MISSING):
+    """First load of a store on both lookback dates, from landed responses."""
     path = new_work_dir(spark, "bootstrap") + "/store"
     return store_jobs.bootstrap_store(spark, *_inputs(spark, tables_dir), path, as_of, stake, on_missing)
 
 
 def refresh_store(spark, tables_dir, as_of=AS_OF, stake: float = STAKE, on_missing: str = ON_MISSING):
+    """The stored history brought up to date: due lookback dates replaced, the rest untouched."""
     path = _staged_store(spark, tables_dir, "refresh")
     return store_jobs.refresh_store(spark, *_inputs(spark, tables_dir), path, as_of, stake, on_missing)
 
@@ -254,6 +294,7 @@ def backfill_daily_history(spark, tables_dir, from_date=None, to_date=None, stak
 
 
 def daily_run(spark, tables_dir, as_of=AS_OF, stake: float = STAKE, on_missing: str = ON_MISSING):
+    """The scheduled run over a copy of the stored history; stops when the store repeats a key."""
     root = new_work_dir(spark, "daily")
     path = root + "/store"
     store.write_partition_overwrite(_store(spark, tables_dir), path)
@@ -263,14 +304,17 @@ def daily_run(spark, tables_dir, as_of=AS_OF, stake: float = STAKE, on_missing:
 # --- sources and sinks ------------------------------------------------------------------------
 
 def scan_price_store(spark, tables_dir, from_date=None, to_date=None):
+    """Every stored row with the declared schema and column order."""
     return store.scan_price_store(spark, table_path(tables_dir, "price_history"), from_date, to_date)
 
 
 def scan_history_csv_typed(spark, tables_dir):
+    """The old CSV export cast to the store schema."""
     return history_csv.cast_history_text(_t(spark, tables_dir, "history_dump"))
 
 
 def write_partition_overwrite(spark, tables_dir):
+    """The store after upserting the typed old export by whole dates."""
     path = _staged_store(spark, tables_dir, "upsert")
     batch = scan_history_csv_typed(spark, tables_dir)
     store.write_partition_overwrite(batch, path, rejected_path=path.rsplit("/", 1)[0] + "/rejected")
@@ -278,6 +322,7 @@ def write_partition_overwrite(spark, tables_dir):
 
 
 def write_snapshot_overwrite(spark, tables_dir):
+    """The store written as a whole-table snapshot over earlier content, read back."""
     path = new_work_dir(spark, "snapshot") + "/snapshot"
     s = _store(spark, tables_dir)
     # Something is already at the target; the snapshot must replace all of it.
@@ -287,16 +332,19 @@ def write_snapshot_overwrite(spark, tables_dir):
 
 
 def load_history_dump(spark, tables_dir):
+    """A snapshot rebuilt from the old CSV export, read back."""
     path = new_work_dir(spark, "history-dump") + "/snapshot"
     store.write_snapshot_overwrite(scan_history_csv_typed(spark, tables_dir), path)
     return store.read_snapshot(spark, path)
 
 
 def union_snapshots(spark, tables_dir):
+    """The store plus the typed old export, every row kept."""
     return store.union_snapshots(_store(spark, tables_dir), scan_history_csv_typed(spark, tables_dir))
 
 
 def export_comparison_csv(spark, tables_dir):
+    """The comparison written as CSV with date-named price columns, read back."""
     s = _store(spark, tables_dir)
     d0, d1 = compare.collect_date_bounds(s)
     path = new_work_dir(spark, "comparison-csv") + "/comparison"
@@ -305,17 +353,20 @@ def export_comparison_csv(spark, tables_dir):
 
 
 def export_history_csv(spark, tables_dir):
+    """The whole store dumped to CSV, read back."""
     path = new_work_dir(spark, "history-csv") + "/history"
     exports.export_history_csv(_store(spark, tables_dir), path)
     return exports.read_history_csv(spark, path)
 
 
 def export_summary_report(spark, tables_dir):
+    """The 11-line text report, written and returned as numbered lines."""
     path = new_work_dir(spark, "report") + "/results_txt"
     return exports.export_summary_report(portfolio_summary(spark, tables_dir), path)
 
 
 def stream_latest_closes(spark, tables_dir):
+    """The close table after streaming every landed response through the upsert."""
     root = new_work_dir(spark, "latest-closes")
     return latest_closes.run_to_completion(
         spark, latest_closes.exact_glob(table_path(tables_dir, "quote_responses")), root + "/table",
