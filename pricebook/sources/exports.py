@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 from pricebook.schemas import COMPARISON_COLUMNS, PRICE_STORE, STORE_COLUMNS
 from pricebook.session import ensure_checkpoint_dir
 
-# RFC 4180 style: a quote inside a quoted field is doubled.
-_CSV_OPTIONS = {"header": "true", "escape": '"', "encoding": "UTF-8", "nullValue": "", "emptyValue": '""'}
+# RFC 4180 style: a quote inside a quoted field is doubled.  Spaces around values are kept
+# (Spark's CSV writer would trim them by default).
+_CSV_OPTIONS = {"header": "true", "escape": '"', "encoding": "UTF-8", "nullValue": "", "emptyValue": '""',
+                "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
 # Export order of the comparison: rank, then symbol, name and stake.
 COMPARISON_ORDER = ["rank", "symbol", "company_name", "initial_investment"]

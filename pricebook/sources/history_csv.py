@@ -12,6 +12,9 @@ NUMBER_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 # An ISO calendar date, YYYY-MM-DD.
 ISO_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 
+# Header row, doubled quotes inside quoted fields, spaces around values kept.
+_READ = {"header": "true", "escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+
 
 def parse_number(text) -> Column:
     """Text to double when it is a plain decimal or scientific number (spaces around ignored), else null."""
@@ -39,7 +42,7 @@ def cast_history_text(df: DataFrame) -> DataFrame:
 def read_history_csv_text(spark: SparkSession, path: str) -> DataFrame:
     """Read an export with every column as text (the index column arrives as ``_c0``)."""
     schema = "_c0 string, company_name string, symbol string, initial_investment string, date string, price string"
-    return spark.read.schema(schema).option("header", True).option("escape", '"').csv(path)
+    return spark.read.schema(schema).options(**_READ).csv(path)
 
 
 def read_history_csv_typed(spark: SparkSession, path: str) -> DataFrame:
@@ -49,7 +52,7 @@ def read_history_csv_typed(spark: SparkSession, path: str) -> DataFrame:
 
 def read_history_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
     """Read an export letting the CSV reader guess each column's type (one extra pass over the file)."""
-    return spark.read.option("header", True).option("inferSchema", True).option("escape", '"').csv(path)
+    return spark.read.options(**_READ).option("inferSchema", True).csv(path)
 
 
 def store_columns(df: DataFrame) -> DataFrame:

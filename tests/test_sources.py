@@ -49,7 +49,7 @@ def test_comparison_csv_round_trip(spark, scratch_dir):
 
 
 def test_history_csv_round_trip_keeps_nan_and_nulls(spark, scratch_dir):
-    rows = [("A é", "A", 10000.0, D(2022, 1, 3), float("nan")), ("B", "B", 25000.0, D(2022, 1, 4), None),
+    rows = [("A é", "A", 10000.0, D(2022, 1, 3), float("nan")), (" B Co ", "B", 25000.0, D(2022, 1, 4), None),
             ("C", "C", 10000.0, D(2022, 1, 4), 12345678.9), ("C", "C", 10000.0, D(2022, 1, 4), 12345678.9)]
     exports.export_history_csv(store(spark, rows), scratch_dir + "/h")
     back = sorted(map(str, exports.read_history_csv(spark, scratch_dir + "/h").collect()))
@@ -96,3 +96,20 @@ def test_quotes_from_records(spark):
     df = quotes_from_records(spark, [{"company_name": "A", "symbol": "A", "initial_investment": 10000.0,
                                       "date": "2022-01-03", "price": 1.5}, ("B", "B", 10000.0, "bad", None)])
     assert [(r["date"], r["price"]) for r in df.orderBy("company_name").collect()] == [(D(2022, 1, 3), 1.5), (None, None)]
+
+
+def test_history_csv_file_typed_and_inferred(spark, scratch_dir):
+    path = os.path.join(scratch_dir, "dump.csv")
+    # An old export: unnamed index column first, text in every column.
+    text = (',company_name,symbol,initial_investment,date,price\n'
+            '0,"Acme, Inc.",AC,10000.0,2021-03-01,6.06\n'
+            '1,Acme Inc.,AC,1e4,2021/03/02, 7.5 \n'
+            '0,Acme Inc.,AC,10000,,"1,234.50"\n')
+    with open(path, "w", encoding="utf-8") as f:
+        f.write(text)
+    typed = sorted(map(tuple, history_csv.read_history_csv_typed(spark, path).collect()), key=str)
+    assert typed == sorted([("Acme, Inc.", "AC", 10000.0, D(2021, 3, 1), 6.06), ("Acme Inc.", "AC", 10000.0, None, 7.5),
+                            ("Acme Inc.", "AC", 10000.0, None, None)], key=str)
+    inferred = history_csv.read_history_csv_inferred(spark, path)
+    assert inferred.columns == ["_c0", "company_name", "symbol", "initial_investment", "date", "price"]
+    assert dict(inferred.dtypes)["initial_investment"] == "double" and inferred.count() == 3
