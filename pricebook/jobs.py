@@ -259,8 +259,15 @@ def _inputs(spark, tables_dir):
             _t(spark, tables_dir, "quote_responses"))
 
 
-def _staged_store(spark, tables_dir, name: str) -> str:
-    """A writable, date-partitioned copy of the stored history, in this run's own folder."""
+def _staged_store(spark, tables_dir, name: str, store_path: str | None = None) -> str:
+    """The store a writing job works on.
+
+    ``store_path`` names a live, date-partitioned store, used in place.  Without
+    it, the stored history in ``tables_dir`` (read-only, possibly a single file)
+    is copied once into a date-partitioned store in this run's own folder.
+    """
+    if store_path is not None:
+        return store_path
     path = new_work_dir(spark, name) + "/store"
     store.write_partition_overwrite(_store(spark, tables_dir), path)
     return path
@@ -277,9 +284,10 @@ def bootstrap_store(spark, tables_dir, as_of=AS_OF, stake: float = STAKE, on_mis
     return store_jobs.bootstrap_store(spark, *_inputs(spark, tables_dir), path, as_of, stake, on_missing)
 
 
-def refresh_store(spark, tables_dir, as_of=AS_OF, stake: float = STAKE, on_missing: str = ON_MISSING):
+def refresh_store(spark, tables_dir, as_of=AS_OF, stake: float = STAKE, on_missing: str = ON_MISSING,
+                  store_path: str | None = None):
     """The stored history brought up to date: due lookback dates replaced, the rest untouched."""
-    path = _staged_store(spark, tables_dir, "refresh")
+    path = _staged_store(spark, tables_dir, "refresh", store_path)
     return store_jobs.refresh_store(spark, *_inputs(spark, tables_dir), path, as_of, stake, on_missing)
 
 
@@ -293,12 +301,12 @@ def backfill_daily_history(spark, tables_dir, from_date=None, to_date=None, stak
     return store_jobs.backfill_daily_history(spark, l, r, q, path, from_date, to_date, stake)
 
 
-def daily_run(spark, tables_dir, as_of=AS_OF, stake: float = STAKE, on_missing: str = ON_MISSING):
+def daily_run(spark, tables_dir, as_of=AS_OF, stake: float = STAKE, on_missing: str = ON_MISSING,
+              store_path: str | None = None, out_dir: str | None = None):
     """The scheduled run over a copy of the stored history; stops when the store repeats a key."""
-    root = new_work_dir(spark, "daily")
-    path = root + "/store"
-    store.write_partition_overwrite(_store(spark, tables_dir), path)
-    return daily.daily_run(spark, *_inputs(spark, tables_dir), path, root + "/outputs", as_of, stake, on_missing)
+    path = _staged_store(spark, tables_dir, "daily", store_path)
+    out = out_dir or new_work_dir(spark, "daily") + "/outputs"
+    return daily.daily_run(spark, *_inputs(spark, tables_dir), path, out, as_of, stake, on_missing)
 
 
 # --- sources and sinks ------------------------------------------------------------------------
@@ -313,9 +321,9 @@ def scan_history_csv_typed(spark, tables_dir):
     return history_csv.cast_history_text(_t(spark, tables_dir, "history_dump"))
 
 
-def write_partition_overwrite(spark, tables_dir):
+def write_partition_overwrite(spark, tables_dir, store_path: str | None = None):
     """The store after upserting the typed old export by whole dates."""
-    path = _staged_store(spark, tables_dir, "upsert")
+    path = _staged_store(spark, tables_dir, "upsert", store_path)
     batch = scan_history_csv_typed(spark, tables_dir)
     store.write_partition_overwrite(batch, path, rejected_path=path.rsplit("/", 1)[0] + "/rejected")
     return store.scan_price_store(spark, path)
