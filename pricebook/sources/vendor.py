@@ -71,16 +71,20 @@ def _response_ids(partition: int):
 
 
 def _fetch_partition(transport_factory: Callable[[], object], sleep: Callable[[float], None],
-                     retry_wait: float, retries: int):
+                     retry_wait: float, retries: int, spacing: float):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         transport = transport_factory()
         context = TaskContext.get()
         next_id = _response_ids(context.partitionId() if context is not None else 0)
+        sent = 0
         for batch in batches:
             out = []
             for request in batch.to_dict("records"):
                 attempt = 1
                 while True:
+                    if spacing and sent:
+                        sleep(spacing)
+                    sent += 1
                     status, body = transport.get(request)
                     received = pd.Timestamp.now(tz="UTC").tz_localize(None)
                     out.append({
@@ -111,21 +115,24 @@ def _ship_by_value(transport_factory) -> None:
 def fetch_daily_closes(planned: DataFrame, transport_factory: Callable[[], object], landing_path: str,
                        partitions: int = 1, retry_wait: float = 60.0, retries: int = 1,
                        sleep: Callable[[float], None] = time.sleep,
-                       request_columns: Sequence[str] = ()) -> DataFrame:
+                       request_columns: Sequence[str] = (),
+                       requests_per_minute: float | None = None) -> DataFrame:
     """Request every planned (request_symbol, date) once, retrying after ``retry_wait`` on a 429.
 
     Repeated requests are sent once.  ``partitions`` bounds the parallel
     callers: with a per-key quota of ``r`` requests a minute, each caller gets
-    ``r / partitions``.  ``request_columns`` names further planned columns the
+    ``r / partitions``: pass ``requests_per_minute`` and each task spaces its
+    calls accordingly.  ``request_columns`` names further planned columns the
     transport receives with each request.  Returns the landed responses, read
     back.
     """
+    spacing = 60.0 * partitions / requests_per_minute if requests_per_minute else 0.0
     _ship_by_value(transport_factory)
     keys = ["request_symbol", "date"]
     requests = planned.select(*keys, *request_columns).dropDuplicates(keys)
     requests = requests.withColumn("request_path", request_path("request_symbol", "date"))
     landed = requests.repartition(partitions).mapInPandas(
-        _fetch_partition(transport_factory, sleep, retry_wait, retries), LANDED_SCHEMA
+        _fetch_partition(transport_factory, sleep, retry_wait, retries, spacing), LANDED_SCHEMA
     )
     landed.write.mode("overwrite").parquet(landing_path)
     return read_landed(planned.sparkSession, landing_path)

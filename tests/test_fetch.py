@@ -26,14 +26,22 @@ class ScriptedTransport:
         return self.SCRIPT[ticker][n]
 
 
-waits = []
+# The fetch runs in Python worker processes: waits are appended to a file the test reads.
+WAIT_LOG = {"path": None}
 
 
 def record_wait(seconds):
-    waits.append(seconds)
+    with open(WAIT_LOG["path"], "a", encoding="utf-8") as f:
+        f.write(f"{seconds}\n")
+
+
+def logged_waits():
+    with open(WAIT_LOG["path"], encoding="utf-8") as f:
+        return [float(x) for x in f.read().split()]
 
 
 def test_fetch_loop(spark, scratch_dir):
+    WAIT_LOG["path"] = scratch_dir + "/waits.txt"
     planned = spark.createDataFrame(
         [(t, D(2022, 1, 3)) for t in ScriptedTransport.SCRIPT] + [("OK", D(2022, 1, 3))],
         "request_symbol string, date date")
@@ -46,3 +54,15 @@ def test_fetch_loop(spark, scratch_dir):
     assert landed.count() == 8
     # The same rows land again on a second read: the calls are not repeated.
     assert landed.count() == 8
+    # Two throttled first attempts, each followed by one 60 s wait.
+    assert logged_waits() == [60.0, 60.0]
+
+
+def test_requests_are_spaced_for_the_quota(spark, scratch_dir):
+    WAIT_LOG["path"] = scratch_dir + "/waits.txt"
+    planned = spark.createDataFrame([("OK", D(2022, 1, 3)), ("TEXT", D(2022, 1, 3)), ("EMPTY", D(2022, 1, 3))],
+                                    "request_symbol string, date date")
+    fetch_daily_closes(planned, ScriptedTransport, scratch_dir + "/landed", sleep=record_wait,
+                       requests_per_minute=5)
+    # One task, five requests a minute: 12 s between consecutive calls, none before the first.
+    assert logged_waits() == [12.0, 12.0]
