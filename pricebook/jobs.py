@@ -14,6 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pricebook.functions.dates import lookback_dates
 from pricebook.operators import compare, holdings, portfolio, quality, renames, responses, series
 from pricebook.plans import daily, store_jobs
 from pricebook.session import new_work_dir
@@ -241,15 +242,24 @@ def fetch_outcomes(spark, tables_dir):
     return responses.fetch_outcomes(_t(spark, tables_dir, "quote_responses"))
 
 
-def attach_closes(spark, tables_dir):
+def _responses_on(spark, tables_dir, dates) -> DataFrame:
+    """Landed responses for the given days only; the filter reaches the scan."""
+    days = [F.lit(d).cast("date") for d in dates]
+    return _t(spark, tables_dir, "quote_responses").where(F.col("request_date").isin(*days))
+
+
+def attach_closes(spark, tables_dir, dates=None, as_of=AS_OF):
     """Each planned request with its close from the landed responses, or null."""
-    planned = plan_quote_requests(spark, tables_dir)
-    return responses.attach_closes(planned, closes_from_responses(spark, tables_dir))
+    dates = dates if dates is not None else lookback_dates(as_of)
+    planned = plan_quote_requests(spark, tables_dir, dates=dates)
+    return responses.attach_closes(planned, responses.closes_from_responses(_responses_on(spark, tables_dir, dates)))
 
 
-def missing_quotes(spark, tables_dir):
+def missing_quotes(spark, tables_dir, dates=None, as_of=AS_OF):
     """Planned requests without a close, and whether the vendor answered."""
-    return responses.missing_quotes(attach_closes(spark, tables_dir), _t(spark, tables_dir, "quote_responses"))
+    dates = dates if dates is not None else lookback_dates(as_of)
+    attached = attach_closes(spark, tables_dir, dates)
+    return responses.missing_quotes(attached, _responses_on(spark, tables_dir, dates))
 
 
 # --- store jobs -----------------------------------------------------------------------------
