@@ -47,20 +47,16 @@ def distinct_events(renames: DataFrame) -> DataFrame:
     return renames.select("symbol", "old_symbol", "changed_on").dropDuplicates()
 
 
-def _lookup(table: DataFrame, small: bool) -> DataFrame:
-    """A rename lookup computed once for the whole walk (reliable checkpoint).
+def _lookup(table: DataFrame, held: list) -> DataFrame:
+    """A rename lookup computed once for the whole walk and released after it.
 
-    It is broadcast to the walkers only when its size was checked to be small;
-    otherwise the walk joins it by shuffling.
+    Counting it both materialises it and checks its size: it is broadcast to
+    the walkers only when it has at most ``BROADCAST_EVENTS`` rows; otherwise
+    the walk joins it by shuffling.
     """
-    ensure_checkpoint_dir(table.sparkSession)
-    frozen = table.checkpoint()
-    return F.broadcast(frozen) if small else frozen
-
-
-def _is_small(events: DataFrame) -> bool:
-    """One count decides whether rename lookups may be broadcast."""
-    return events.count() <= BROADCAST_EVENTS
+    kept = table.persist(StorageLevel.MEMORY_AND_DISK)
+    held.append(kept)
+    return F.broadcast(kept) if kept.count() <= BROADCAST_EVENTS else kept
 
 
 def forward_links(renames: DataFrame) -> DataFrame:
@@ -72,14 +68,15 @@ def forward_links(renames: DataFrame) -> DataFrame:
     )
 
 
-def _walk(walkers: DataFrame, step) -> DataFrame:
+def _walk(walkers: DataFrame, step, held: list | None = None) -> DataFrame:
     """Advance walkers with ``step`` until none moves; return every finished walker.
 
     ``walkers`` has columns ``t`` (current ticker), ``hops`` and ``visited``.
     ``step(active)`` must return the active rows with a column ``_next``: the
     ticker to move to, or null when there is none.
     """
-    finished, held = [], []
+    finished = []
+    held = held if held is not None else []
     iteration = 0
     active = _materialize(walkers, iteration, held)
     while True:
@@ -107,7 +104,8 @@ def rename_chains(renames: DataFrame) -> DataFrame:
     """Every ticker named in a rename event, its current ticker and the renames in between."""
     events = distinct_events(renames)
     tickers = events.select(F.col("symbol").alias("ticker")).union(events.select("old_symbol")).distinct()
-    links = _lookup(forward_links(renames), _is_small(events))
+    held: list = []
+    links = _lookup(forward_links(renames), held)
     walkers = tickers.select(
         "ticker", F.col("ticker").alias("t"), F.lit(0).alias("hops"), F.array("ticker").alias("visited")
     )
@@ -117,7 +115,7 @@ def rename_chains(renames: DataFrame) -> DataFrame:
             *active.columns, F.col("to_symbol").alias("_next")
         )
 
-    walked = _walk(walkers, step)
+    walked = _walk(walkers, step, held)
     return walked.select("ticker", F.col("t").alias("current_symbol"), F.col("hops").cast("int").alias("hops"))
 
 
@@ -142,10 +140,10 @@ def canonicalize(df: DataFrame, renames: DataFrame, symbol_col: str = "symbol")
     )
 
 
-def _backward_reach(events: DataFrame, small: bool) -> DataFrame:
+def _backward_reach(events: DataFrame) -> DataFrame:
     """``(root, t)``: every ticker reachable from a rename target by following renames backwards."""
-    edges = _lookup(events.select(F.col("symbol").alias("t"), "old_symbol").distinct(), small)
     iteration, held = 0, []
+    edges = _lookup(events.select(F.col("symbol").alias("t"), "old_symbol").distinct(), held)
     roots = events.select(F.col("symbol").alias("root"), F.col("symbol").alias("t")).distinct()
     reach = _materialize(roots, iteration, held)
     frontier = reach
@@ -170,17 +168,17 @@ def asof_intervals(renames: DataFrame) -> DataFrame:
     never the (possibly huge) table of days to resolve.
     """
     events = distinct_events(renames)
-    small = _is_small(events)
-    reach = _backward_reach(events, small)
+    reach = _backward_reach(events)
     changes = reach.join(events.select(F.col("symbol").alias("t"), "changed_on"), "t").select(
         "root", "changed_on"
     ).distinct()
     starts = changes.select("root", F.col("changed_on").alias("_d")).unionByName(
         changes.groupBy("root").agg(F.date_sub(F.min("changed_on"), 1).alias("_d"))
     ).distinct()
+    held: list = []
     back = _lookup(events.groupBy(F.col("symbol").alias("_to")).agg(
         F.array_sort(F.collect_list(F.struct("changed_on", "old_symbol"))).alias("_changes")
-    ), small)
+    ), held)
     walkers = starts.select("root", "_d", F.col("root").alias("t"), F.lit(0).alias("hops"),
                             F.array("root").alias("visited"))
 
@@ -189,7 +187,7 @@ def asof_intervals(renames: DataFrame) -> DataFrame:
         later = F.filter(F.col("_changes"), lambda e: e["changed_on"] > F.col("_d"))
         return joined.select(*active.columns, F.get(later, 0)["old_symbol"].alias("_next"))
 
-    resolved = _walk(walkers, step)
+    resolved = _walk(walkers, step, held)
     # A root has as many ranges as renames reachable from it: a small window per root.
     by_root = Window.partitionBy("root").orderBy("_d")
     return resolved.select(
