@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pricebook.functions.measures import change_percentage, current_value, fractional_shares
 from pricebook.functions.money import nan_to_null, round_money
 from pricebook.operators.ranking import rank_descending
-from pricebook.schemas import COMPARISON_COLUMNS, HOLDING_KEY, STORE_COLUMNS
+from pricebook.schemas import COMPARISON_COLUMNS, HOLDING_KEY
 
 MEASURES = ["start_price", "end_price", "no_shares", "current_value", "change_percentage"]
 
@@ -83,8 +83,9 @@ def measures(prices: DataFrame) -> DataFrame:
 def compare_unrounded(store: DataFrame, d0, d1) -> DataFrame:
     """The comparison before rounding: measures and rank per stake on the exact return."""
     if d0 is None or d1 is None:
-        empty = store.sparkSession.createDataFrame([], "company_name string, symbol string, initial_investment double")
-        prices = empty.select(*HOLDING_KEY, *(F.lit(None).cast("double").alias(c) for c in ["start_price", "end_price"]))
+        # An empty store: no holding has a row on either date.
+        none = F.lit(None).cast("double")
+        prices = store.where(F.lit(False)).select(*HOLDING_KEY, none.alias("start_price"), none.alias("end_price"))
     else:
         prices = endpoint_prices(store, d0, d1)
     ranked = rank_descending(measures(prices), ["initial_investment"], "change_percentage")
@@ -107,14 +108,3 @@ def compare_prices(store: DataFrame) -> DataFrame:
     """Ranked buy-and-hold comparison between the store's earliest and latest date."""
     d0, d1 = collect_date_bounds(store)
     return compare_between_dates(store, d0, d1)
-
-
-def compare_prices_with_bounds(store: DataFrame):
-    """(comparison rounded, comparison unrounded, d0, d1) from one bounds lookup."""
-    d0, d1 = collect_date_bounds(store)
-    raw = compare_unrounded(store, d0, d1)
-    return round_measures(raw), raw, d0, d1
-
-
-def select_store_columns(df: DataFrame) -> DataFrame:
-    return df.select(*STORE_COLUMNS)

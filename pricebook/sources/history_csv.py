@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricebook.schemas import STORE_COLUMNS
 
 # A plain decimal or scientific number; no grouping separators, no NaN or infinity words.
 NUMBER_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
@@ -53,7 +52,3 @@ def read_history_csv_typed(spark: SparkSession, path: str) -> DataFrame:
 def read_history_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
     """Read an export letting the CSV reader guess each column's type (one extra pass over the file)."""
     return spark.read.options(**_READ).option("inferSchema", True).csv(path)
-
-
-def store_columns(df: DataFrame) -> DataFrame:
-    return df.select(*STORE_COLUMNS)
