@@ -125,6 +125,11 @@ def holding_daily_returns(spark, tables_dir):
     return series.holding_daily_returns(_store(spark, tables_dir))
 
 
+def max_drawdown(spark, tables_dir):
+    """Each holding's largest fall from an earlier peak close, with the peak and trough dates."""
+    return series.max_drawdown(_store(spark, tables_dir))
+
+
 def portfolio_value_history(spark, tables_dir):
     """Per stake and stored date, the value of the shares bought on the first date."""
     return series.portfolio_value_history(_store(spark, tables_dir))

@@ -59,3 +59,29 @@ def portfolio_value_history(store: DataFrame) -> DataFrame:
     return per_day.join(n_holdings, "initial_investment").select(
         "initial_investment", "date", "portfolio_value", "n_priced", "n_holdings"
     )
+
+
+
+def max_drawdown(store: DataFrame) -> DataFrame:
+    """Each holding's largest fall from an earlier peak close, in percent, with the peak and trough dates.
+
+    A running maximum per holding (its own dates only, bounded by the
+    calendar) gives each day's fall from the best close so far, the earliest
+    date on equal closes.  The worst day wins, the earliest on ties; a holding
+    that never falls has 0 at its first priced date.  Days whose peak is 0 have
+    no fall and are skipped.
+    """
+    prices = daily_prices(store).where(F.col("price").isNotNull())
+    so_far = Window.partitionBy(*HOLDING_KEY).orderBy("date").rowsBetween(Window.unboundedPreceding, 0)
+    earliest_first = -F.datediff(F.col("date"), F.lit("1970-01-01").cast("date"))
+    peak = F.max(F.struct(F.col("price").alias("p"), earliest_first.alias("k"), F.col("date").alias("d")))
+    falls = prices.withColumn("_peak", peak.over(so_far)).withColumn(
+        "_fall", F.try_divide(F.col("price") - F.col("_peak.p"), F.col("_peak.p")) * F.lit(100.0)
+    ).where(F.col("_fall").isNotNull())
+    worst = falls.groupBy(*HOLDING_KEY).agg(
+        F.min_by(F.struct(F.col("_peak.d").alias("peak_date"), F.col("date").alias("trough_date"),
+                          F.col("_fall").alias("fall")),
+                 F.struct("_fall", "date")).alias("w")
+    )
+    return worst.select(*HOLDING_KEY, "w.peak_date", "w.trough_date",
+                        round_money("w.fall").alias("max_drawdown_percentage"))

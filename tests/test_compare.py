@@ -141,3 +141,19 @@ def test_daily_returns_and_value_history(spark):
              for r in series.portfolio_value_history(s).collect()}
     # 10 shares of A and 5 of B; C has no price on the first date.
     assert value == {d1: (200.0, 2, 2), d2: (125.0, 1, 2), d3: (120.0, 1, 2)}
+
+
+def test_max_drawdown(spark):
+    from pricebook.operators import series
+
+    d = [D(2022, 1, day) for day in (3, 4, 5, 6, 7)]
+    s = store(spark, [
+        ("A", "A", 1.0, d[0], 10.0), ("A", "A", 1.0, d[1], 12.0), ("A", "A", 1.0, d[2], 9.0),
+        ("A", "A", 1.0, d[3], 12.0), ("A", "A", 1.0, d[4], 6.0),
+        ("B", "B", 1.0, d[0], 5.0), ("B", "B", 1.0, d[1], 6.0), ("B", "B", 1.0, d[2], None),
+        ("Z", "Z", 1.0, d[0], 0.0), ("Z", "Z", 1.0, d[1], 0.0),
+    ])
+    got = {r["symbol"]: (r["peak_date"], r["trough_date"], r["max_drawdown_percentage"])
+           for r in series.max_drawdown(s).collect()}
+    # A peaks at 12 first on the 4th (the equal close on the 6th does not move the peak), then falls to 6.
+    assert got == {"A": (d[1], d[4], -50.0), "B": (d[0], d[0], 0.0)}
