@@ -46,12 +46,14 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_nam
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    On a cluster this setting names storage that every executor can reach.  Only
-    when it is unset (a local session) is a fresh local folder created and used.
+    On a cluster this setting names storage that every executor can reach, and
+    it must be set.  Only a local session without it gets a fresh local folder.
     """
     configured = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if configured:
         return configured.rstrip("/")
+    if not spark.sparkContext.master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to shared storage: jobs checkpoint and stage data there")
     local = tempfile.mkdtemp(prefix="pricebook-checkpoint-")
     spark.sparkContext.setCheckpointDir(local)
     return spark.sparkContext.getCheckpointDir().rstrip("/")

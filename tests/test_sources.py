@@ -113,3 +113,12 @@ def test_history_csv_file_typed_and_inferred(spark, scratch_dir):
     inferred = history_csv.read_history_csv_inferred(spark, path)
     assert inferred.columns == ["_c0", "company_name", "symbol", "initial_investment", "date", "price"]
     assert dict(inferred.dtypes)["initial_investment"] == "double" and inferred.count() == 3
+
+
+def test_checkpoint_root_comes_from_the_session(spark):
+    from pricebook.session import checkpoint_root, new_work_dir
+
+    root = checkpoint_root(spark)
+    assert root == spark.sparkContext.getCheckpointDir().rstrip("/")
+    a, b = new_work_dir(spark, "job"), new_work_dir(spark, "job")
+    assert a.startswith(root + "/pricebook/job-") and a != b
