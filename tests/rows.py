@@ -1,4 +1,4 @@
-"""Small hand-built tables for the unit tests."""
+"""Small hand-built tables for the unit tests; every name, ticker and price in them is made up."""
 
 from __future__ import annotations
 

@@ -9,6 +9,7 @@ T = dt.datetime
 
 
 def test_parse_bodies(spark):
+    # Vendor bodies made up for the test, including broken and HTML ones.
     bodies = {
         1: '{"results":[{"c":12.346},{"c":99}]}', 2: '{"results":[{"c":"7.5"}]}', 3: '{"results":[{"c":" 2.675 "}]}',
         4: '{"results":[]}', 5: "{}", 6: '{"results":[{"c":73.36', 7: "<html><body>502</body></html>",

@@ -10,6 +10,7 @@ from tests.rows import D, store
 
 
 def test_universe_csv_with_bom_and_crlf(spark, scratch_dir):
+    # A company list made up for the test, shaped like a spreadsheet export.
     path = os.path.join(scratch_dir, "stocks.csv")
     text = ('\ufeffcompany_name,symbol\r\n"Procter & Gamble, Co.",PG\r\nBerkshire Hathaway Class B,BRK.B\r\n'
             'Fenode Founders’ S.A. ,MGN\r\nMeta Platforms,FB')
@@ -100,7 +101,7 @@ def test_quotes_from_records(spark):
 
 def test_history_csv_file_typed_and_inferred(spark, scratch_dir):
     path = os.path.join(scratch_dir, "dump.csv")
-    # An old export: unnamed index column first, text in every column.
+    # An old export, made up for the test: unnamed index column first, text in every column.
     text = (',company_name,symbol,initial_investment,date,price\n'
             '0,"Acme, Inc.",AC,10000.0,2021-03-01,6.06\n'
             '1,Acme Inc.,AC,1e4,2021/03/02, 7.5 \n'
