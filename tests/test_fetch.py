@@ -66,3 +66,41 @@ def test_requests_are_spaced_for_the_quota(spark, scratch_dir):
                        requests_per_minute=5)
     # One task, five requests a minute: 12 s between consecutive calls, none before the first.
     assert logged_waits() == [12.0, 12.0]
+
+
+def test_http_transport_builds_the_url_and_keeps_the_key_inside(monkeypatch):
+    import io
+    import urllib.error
+
+    from pricebook.sources import vendor
+
+    seen = []
+
+    class Answer(io.BytesIO):
+        status = 200
+
+        def __enter__(self):
+            return self
+
+        def __exit__(self, *exc):
+            return False
+
+    def fake_urlopen(url, timeout):
+        seen.append((url, timeout))
+        if "BAD" in url:
+            raise urllib.error.HTTPError(url, 429, "quota", {}, io.BytesIO(b'{"status":"ERROR"}'))
+        if "DOWN" in url:
+            raise urllib.error.URLError("connection refused")
+        return Answer(b'{"results":[{"c":1.5}]}')
+
+    monkeypatch.setattr(vendor.urllib.request, "urlopen", fake_urlopen)
+    # The key below is made up for the test.
+    transport = vendor.HttpTransport("https://quotes.example", "not-a-real-key", timeout=5)
+    ok = transport.get({"request_path": "/v2/aggs/ticker/AB/range/1/day/2022-01-03/2022-01-03"})
+    assert ok == (200, '{"results":[{"c":1.5}]}')
+    assert seen[0] == ("https://quotes.example/v2/aggs/ticker/AB/range/1/day/2022-01-03/2022-01-03"
+                       "?apiKey=not-a-real-key", 5)
+    assert transport.get({"request_path": "/v2/aggs/ticker/BAD/range/1/day/2022-01-03/2022-01-03"}) == (
+        429, '{"status":"ERROR"}')
+    down = transport.get({"request_path": "/v2/aggs/ticker/DOWN/range/1/day/2022-01-03/2022-01-03"})
+    assert down == (vendor.NO_ANSWER, None)
