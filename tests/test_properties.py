@@ -67,3 +67,18 @@ def test_comparison_matches_plain_python(spark, raw_rows):
     got = {(r["symbol"], r["initial_investment"], r["start_price"], r["end_price"], r["no_shares"],
             r["current_value"], r["change_percentage"], r["rank"]) for r in compare.compare_prices(df).collect()}
     assert got == expected(raw_rows)
+
+
+@settings(max_examples=6, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(rows, st.integers(min_value=1, max_value=9))
+def test_order_partitions_and_interior_dates_do_not_matter(spark, raw_rows, parts):
+    base = [(f"{sym} Co", sym, stake, day, price) for sym, stake, day, price in raw_rows]
+    df = store(spark, base)
+    want = {tuple(r) for r in compare.compare_prices(df).collect()}
+    shuffled = df.repartition(parts).orderBy("price", ascending=False)
+    assert {tuple(r) for r in compare.compare_prices(shuffled).collect()} == want
+    if raw_rows:
+        lo, hi = min(r[3] for r in base), max(r[3] for r in base)
+        inside = [d for d in (dt.date(2022, 3, 1), dt.date(2022, 9, 1)) if lo < d < hi]
+        extra = [(n, s, k, d, 1.0) for (n, s, k, _, _) in base for d in inside]
+        assert {tuple(r) for r in compare.compare_prices(store(spark, base + extra)).collect()} == want
