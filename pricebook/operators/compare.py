@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pricebook.functions.measures import change_percentage, current_value, fractional_shares
 from pricebook.functions.money import nan_to_null, round_money
 from pricebook.operators.ranking import rank_descending
+from pricebook.session import reliable_checkpoint
 from pricebook.schemas import COMPARISON_COLUMNS, HOLDING_KEY
 
 MEASURES = ["start_price", "end_price", "no_shares", "current_value", "change_percentage"]
@@ -88,7 +89,10 @@ def compare_unrounded(store: DataFrame, d0, d1) -> DataFrame:
         prices = store.where(F.lit(False)).select(*HOLDING_KEY, none.alias("start_price"), none.alias("end_price"))
     else:
         prices = endpoint_prices(store, d0, d1)
-    ranked = rank_descending(measures(prices), ["initial_investment"], "change_percentage")
+    # One row per holding, written once: the rank's size check and the rank itself both read it,
+    # so the store's endpoint dates are scanned a single time.
+    measured = reliable_checkpoint(measures(prices))
+    ranked = rank_descending(measured, ["initial_investment"], "change_percentage")
     return ranked.select(*COMPARISON_COLUMNS)
 
 

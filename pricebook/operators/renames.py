@@ -12,7 +12,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pricebook.session import ensure_checkpoint_dir
+from pricebook.session import reliable_checkpoint
 
 # Iterative walks keep each step in memory (recomputed from lineage if an executor
 # is lost) and cut the lineage with a reliable checkpoint this often.
@@ -24,8 +24,7 @@ BROADCAST_EVENTS = 1_000_000
 
 def _materialize(df: DataFrame, iteration: int, held: list) -> DataFrame:
     if iteration > 0 and iteration % CHECKPOINT_EVERY == 0:
-        ensure_checkpoint_dir(df.sparkSession)
-        return df.checkpoint()
+        return reliable_checkpoint(df)
     kept = df.persist(StorageLevel.MEMORY_AND_DISK)
     held.append(kept)
     return kept
@@ -33,8 +32,7 @@ def _materialize(df: DataFrame, iteration: int, held: list) -> DataFrame:
 
 def _settle(result: DataFrame, held: list) -> DataFrame:
     """Checkpoint a walk's (small) result, then release the steps kept in memory on the way."""
-    ensure_checkpoint_dir(result.sparkSession)
-    settled = result.checkpoint()
+    settled = reliable_checkpoint(result)
     for df in held:
         df.unpersist()
     return settled

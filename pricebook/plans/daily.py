@@ -11,7 +11,7 @@ from pricebook.operators.holdings import DEFAULT_STAKE
 from pricebook.operators.portfolio import portfolio_summary
 from pricebook.operators.quality import enforce_duplicate_gate
 from pricebook.plans.store_jobs import update_store
-from pricebook.session import ensure_checkpoint_dir
+from pricebook.session import reliable_checkpoint
 from pricebook.sources.exports import export_comparison_csv, export_summary_report
 from pricebook.sources.store import scan_price_store
 
@@ -41,8 +41,7 @@ def daily_run(spark: SparkSession, listings: DataFrame, renames: DataFrame, resp
     store = scan_price_store(spark, store_path)
     enforce_duplicate_gate(store, "store")
     d0, d1 = collect_date_bounds(store)
-    ensure_checkpoint_dir(spark)
-    raw = compare_unrounded(store, d0, d1).checkpoint()
+    raw = reliable_checkpoint(compare_unrounded(store, d0, d1))
     comparison = round_measures(raw)
     paths = output_paths(out_dir)
     export_comparison_csv(comparison, d0, d1, paths.comparison_csv)

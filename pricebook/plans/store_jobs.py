@@ -19,7 +19,7 @@ from pricebook.operators.holdings import DEFAULT_STAKE, build_holdings, plan_quo
 from pricebook.operators.quality import enforce_duplicate_gate
 from pricebook.operators.renames import asof_intervals, resolve_ticker_asof
 from pricebook.operators.responses import attach_closes, closes_from_responses
-from pricebook.session import ensure_checkpoint_dir
+from pricebook.session import reliable_checkpoint
 from pricebook.sources.store import scan_price_store, store_exists, write_partition_overwrite
 
 ON_MISSING = ("raise", "null")
@@ -77,8 +77,7 @@ def check_batch(batch: DataFrame, on_missing: str = "raise", what: str = "batch"
     """Materialise the batch once and run its gates: missing closes (unless allowed), then repeated keys."""
     if on_missing not in ON_MISSING:
         raise ValueError(f"on_missing must be one of {ON_MISSING}")
-    ensure_checkpoint_dir(batch.sparkSession)
-    batch = batch.checkpoint()
+    batch = reliable_checkpoint(batch)
     if on_missing == "raise":
         missing = batch.where(F.col("price").isNull())
         n = missing.count()

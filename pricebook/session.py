@@ -5,7 +5,8 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the jobs are tuned for; callers that own their session may ignore them.
 RECOMMENDED_CONF = {
@@ -70,3 +71,18 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 def new_work_dir(spark: SparkSession, name: str) -> str:
     """A fresh, uniquely named folder under the checkpoint root for one run of one job."""
     return f"{checkpoint_root(spark)}/pricebook/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def reliable_checkpoint(df: DataFrame) -> DataFrame:
+    """Write ``df`` to the checkpoint folder and return it with its lineage cut.
+
+    An eager checkpoint runs one job to count the rows and another to write
+    them; persisting first lets the write read what the count computed instead
+    of computing the input a second time.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return kept.checkpoint()
+    finally:
+        kept.unpersist()

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricebook.schemas import COMPARISON_COLUMNS, PRICE_STORE, STORE_COLUMNS
-from pricebook.session import ensure_checkpoint_dir
+from pricebook.session import reliable_checkpoint
 
 # RFC 4180 style: a quote inside a quoted field is doubled.  Spaces around values are kept
 # (Spark's CSV writer would trim them by default).
@@ -111,8 +111,7 @@ def export_summary_report(summary: DataFrame, path: str) -> DataFrame:
     The report is 11 lines, so it is written by a single task.  An empty
     summary writes nothing.
     """
-    ensure_checkpoint_dir(summary.sparkSession)
-    lines = report_lines(summary).checkpoint()
+    lines = reliable_checkpoint(report_lines(summary))
     if not lines.isEmpty():
         lines.orderBy("line_no").select("line").coalesce(1).write.mode("overwrite").text(path)
     return lines

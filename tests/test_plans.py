@@ -13,8 +13,14 @@ def executed(df) -> str:
 
 
 def test_comparison_prunes_dates_and_runs_in_the_jvm(spark):
-    plan = executed(jobs.compare_prices(spark, tables_dir("sf0.01")))
-    assert "PushedFilters: [In(date, [" in plan
+    from pricebook.operators import compare
+    from pricebook.sources.tables import read_table
+
+    store = read_table(spark, tables_dir("sf0.01"), "price_history")
+    d0, d1 = compare.collect_date_bounds(store)
+    # The per-holding prices read only the two endpoint dates from the scan.
+    assert "PushedFilters: [In(date, [" in executed(compare.endpoint_prices(store, d0, d1))
+    plan = executed(compare.compare_prices(store))
     assert not any(node in plan for node in PYTHON_NODES)
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
 
