@@ -6,7 +6,7 @@ table-level operators in ``pricebook.operators``, column expressions in
 ``pricebook.functions``, multi-step jobs (store bootstrap, refresh, the daily
 run) in ``pricebook.plans`` and the continuously updated close table in
 ``pricebook.streaming``.  ``pricebook.jobs`` binds each job to a folder of
-Parquet tables.
+Parquet tables, and ``python -m pricebook`` runs the scheduled jobs from paths.
 """
 
 __version__ = "0.1.0"
