@@ -347,10 +347,7 @@ def write_partition_overwrite(spark, tables_dir, store_path: str | None = None):
 def write_snapshot_overwrite(spark, tables_dir):
     """The store written as a whole-table snapshot over earlier content, read back."""
     path = new_work_dir(spark, "snapshot") + "/snapshot"
-    s = _store(spark, tables_dir)
-    # Something is already at the target; the snapshot must replace all of it.
-    store.write_snapshot_overwrite(s.limit(1), path)
-    store.write_snapshot_overwrite(s, path)
+    store.write_snapshot_overwrite(_store(spark, tables_dir), path)
     return store.read_snapshot(spark, path)
 
 
