@@ -20,3 +20,11 @@ def test_job_matches_expected_sql(spark, name, folder):
     path = tables_dir(folder)
     job = getattr(jobs, name)
     assert_same_rows(job(spark, path), duckdb_result(path, all_sql()[name]))
+
+
+@pytest.mark.parametrize("folder, name", sorted(FAILS_BY_DESIGN))
+def test_gate_stops_batches_that_repeat_a_key(spark, folder, name):
+    from pricebook.operators.quality import DuplicateKeyError
+
+    with pytest.raises(DuplicateKeyError):
+        getattr(jobs, name)(spark, tables_dir(folder)).collect()
