@@ -27,3 +27,16 @@ def test_daily_and_compare_commands(spark, scratch_dir):
     text = "".join(open(os.path.join(paths["cmp"], f), encoding="utf-8").read()
                    for f in sorted(os.listdir(paths["cmp"])) if f.endswith(".csv"))
     assert text.splitlines()[1].startswith("A Co,A,10000,10,15,1000,15000,50,1")
+
+
+def test_stream_command_processes_what_has_landed(spark, scratch_dir):
+    from pricebook.streaming.latest_closes import read_close_table
+
+    landing = os.path.join(scratch_dir, "landing")
+    responses(spark, [(1, "A", D(2022, 1, 3), 200, 1, dt.datetime(2022, 1, 3, 22), body(10.0)),
+                      (2, "A", D(2022, 1, 3), 200, 1, dt.datetime(2022, 1, 3, 23), body(10.5))]
+              ).coalesce(1).write.parquet(os.path.join(landing, "batch-000"))
+    table = os.path.join(scratch_dir, "table")
+    assert main(["stream", "--responses", landing + "/*", "--table", table,
+                 "--checkpoint", os.path.join(scratch_dir, "checkpoint"), "--once"], spark) == 0
+    assert [(r["symbol"], r["price"]) for r in read_close_table(spark, table).collect()] == [("A", 10.5)]
