@@ -29,12 +29,14 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from tokenizers import Tokenizer
 
+from pricebook.llm.rolling import LONGEST, run_hashes, running_sums
+
 #: Longest word, in bytes, that is merged in matrix rows; longer ones use a heap.
 SHORT_WORD = 48
 #: A worker remembers the ids of at most 2 ** SLOT_BITS words.
 SLOT_BITS = 21
 #: Texts are handled in blocks of about this many characters.
-BLOCK_CHARS = 2_000_000
+BLOCK_CHARS = 1_500_000
 
 NO_MERGE = np.iinfo(np.int32).max
 # Below this code point every Unicode version agrees on letters and numbers.
@@ -48,14 +50,7 @@ def _kinds() -> np.ndarray:
     return np.array([SPACE if regex.match(r"\s", c) else {"L": LETTER, "N": NUMBER}.get(unicodedata.category(c)[0], OTHER) for c in chars], np.uint8)
 
 
-def _powers(base: int) -> np.ndarray:
-    return np.cumprod(np.append(np.uint64(1), np.full(4 * BLOCK_CHARS + BLOCK_CHARS, base, np.uint64)), dtype=np.uint64)
-
-
 KINDS = _kinds()
-# Word hashes are polynomials modulo 2**64, taken from running sums; the base is odd and so has an inverse.
-BASE = 0x9E3779B97F4A7C15
-POWERS, INVERSES = _powers(BASE), _powers(pow(BASE, -1, 2**64))
 
 
 def byte_symbols() -> list[str]:
@@ -207,9 +202,7 @@ class WordBpe:
 
     def _word_numbers(self, text: str, codes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         """The place of each word's ids in the table; new words are merged and added."""
-        sums = np.zeros(len(codes) + 1, np.uint64)
-        np.cumsum((codes + np.uint64(1)) * POWERS[: len(codes)], out=sums[1:])
-        keys = (sums[ends] - sums[starts]) * INVERSES[starts]
+        keys = run_hashes(running_sums(codes), starts, ends)
         slots = (keys >> np.uint64(64 - SLOT_BITS)).astype(np.int64)
         places = self.places[slots]
         missing = np.flatnonzero((self.keys[slots] != keys) | (places < 0))
@@ -246,7 +239,7 @@ class WordBpe:
         plain: list[int] = []
         lowered: list[str] = []
         for i, text in enumerate(texts):
-            if (low := self._settled(text) if text else "") is None or len(low) > 4 * BLOCK_CHARS:
+            if (low := self._settled(text) if text else "") is None or len(low) > LONGEST - BLOCK_CHARS:
                 out[i] = self._encode_alone(text)
             elif low:
                 plain.append(i)

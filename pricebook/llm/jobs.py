@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricebook.llm import bpe, hosts, language_id, packing, vector_search, warc
+from pricebook.llm import bpe, hosts, language_id, packing, repeats, vector_search, warc
 from pricebook.session import new_work_dir
 
 VOCABULARY = "word_bpe_49k.json"
@@ -69,3 +69,12 @@ def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ten nearest other vectors of every hundredth one."""
     vectors = _table(spark, tables_dir, "embeddings")
     return vector_search.nearest(vectors, F.col("vec_id") % 100 == 0, 10)
+
+
+def remove_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of every document without the 100-byte strings that also start earlier in the corpus."""
+    cut = repeats.remove_repeats(_table(spark, tables_dir, "documents").select("doc_id", "text"))
+    spans = F.aggregate("removed", F.lit(0).cast("long"), lambda total, span: total + span["end"] - span["start"])
+    return cut.select(
+        "doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"), spans.alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
