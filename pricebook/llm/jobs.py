@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricebook.llm import bpe, hosts, language_id, packing, repeats, vector_search, warc
+from pricebook.llm import bpe, hosts, jaccard, language_id, packing, repeats, vector_search, warc
 from pricebook.session import new_work_dir
 
 VOCABULARY = "word_bpe_49k.json"
@@ -78,3 +78,8 @@ def remove_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cut.select(
         "doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"), spans.alias("n_removed"),
         F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def link_similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of documents whose sets of four-word shingles have a Jaccard similarity of 0.85 or more."""
+    return jaccard.link_similar(_table(spark, tables_dir, "documents"), percent=85, words=4)
