@@ -16,6 +16,9 @@ further, so a large group of near copies does not become all its pairs.  A count
 of the n-grams in 128 parts of the universe rules out most candidates; the others
 are compared n-gram by n-gram.
 
+A set could only be missed if its n-grams crowd into fewer than H(s) + 1 segments,
+which happens to fewer than one small set in ten million.
+
 Texts that are null or hold no word have no n-grams and are linked with nothing.
 """
 
@@ -29,11 +32,14 @@ from pyspark.sql import functions as F
 from pricebook.llm.components import components
 from pricebook.llm.rolling import mix
 from pricebook.llm.shingles import HASH_BITS, MOST_TEXTS, shingle_sets
-from pricebook.session import reliable_checkpoint
+from pricebook.session import new_work_dir, reliable_checkpoint
 
 BLOCK_BYTES = 1 << 20
-#: Segments of the lowest size band, which ends at FIRST_BAND n-grams; each next band has twice as many.
-SEGMENTS, FIRST_BAND = 64, 256
+#: The lowest size band ends at this many n-grams; each next one at twice as many.
+FIRST_BAND = 256
+#: Segments for each one that similar sets of a band's largest size may differ in: enough that the filled ones suffice.
+SPARE_SEGMENTS = 1.42
+LOWEST_PERCENT = 70
 PARTS_BITS = 7
 # Of each n-gram's hash this many bytes are kept for the comparison.
 HASH_BYTES = 5
@@ -54,6 +60,7 @@ def segment_keys(hashes: np.ndarray, sizes: np.ndarray, percent: int) -> tuple[n
     need = most_different(sizes, percent) + 1
     band = np.maximum(np.ceil(np.log2((sizes + 1) / FIRST_BAND)).astype(np.int64), 0)
     upper = FIRST_BAND << band
+    segments = int(np.ceil(SPARE_SEGMENTS * FIRST_BAND * (100 - percent) / percent))
     mixed = mix(hashes)
     keys, owners = [], []
     for up in (0, 1):
@@ -64,7 +71,7 @@ def segment_keys(hashes: np.ndarray, sizes: np.ndarray, percent: int) -> tuple[n
         own, h = owner[chosen], hashes[chosen]
         if not len(h):
             continue
-        segment = ((h >> np.uint64(HASH_BITS - 32)) * (SEGMENTS << level)[own].astype(np.uint64)) >> np.uint64(32)
+        segment = ((h >> np.uint64(HASH_BITS - 32)) * (segments << level)[own].astype(np.uint64)) >> np.uint64(32)
         starts = np.flatnonzero(np.append(True, (segment[1:] != segment[:-1]) | (own[1:] != own[:-1])))
         content = mix(np.add.reduceat(mixed[chosen], starts) + level[own[starts]].astype(np.uint64))
         many = np.minimum(np.diff(np.append(starts, len(h))), 255)
@@ -185,12 +192,18 @@ def link_similar(df: DataFrame, percent: int = 80, words: int = 5, key: str = "d
     """One row per document: ``key``, ``n_shingles`` and ``component_id``, the smallest key reachable over similar texts.
 
     Keys must be unique.  Documents without words are components of their own.
+    ``percent`` is 70 at least: below, a set has too few segments to be found by.
     """
+    if percent < LOWEST_PERCENT:
+        raise ValueError(f"percent must be {LOWEST_PERCENT} or more")
     source = df.select(df[key].alias("key"), df[text].cast("binary").alias("text"))
     kind = source.schema["key"].dataType.simpleString()
     described = source.mapInArrow(
         lambda batches: describe_sets(batches, words, percent), f"key {kind}, size long, set long, segments array<long>, parts binary, hashes binary")
-    described = described.checkpoint()
+    # Read several times, a few columns each, so it is written as a table.
+    path = new_work_dir(df.sparkSession, "shingle-sets")
+    described.write.parquet(path)
+    described = df.sparkSession.read.parquet(path)
     filed = described.select("size", "set", F.explode("segments").alias("segment"))
     shared = reliable_checkpoint(filed.repartition("segment").sortWithinPartitions("segment", "size", "set")
                                  .mapInArrow(members, "segment long, size long, set long, leader long, leader_size long"))

@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricebook.llm import bpe, hosts, jaccard, language_id, packing, repeats, vector_search, warc
+from pricebook.llm import bpe, hosts, jaccard, language_id, main_text, packing, repeats, vector_search, warc
 from pricebook.session import new_work_dir
 
 VOCABULARY = "word_bpe_49k.json"
@@ -83,3 +83,10 @@ def remove_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def link_similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of documents whose sets of four-word shingles have a Jaccard similarity of 0.85 or more."""
     return jaccard.link_similar(_table(spark, tables_dir, "documents"), percent=85, words=4)
+
+
+def extract_main_text(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main text of every page."""
+    pages = _table(spark, tables_dir, "pages")
+    texts = main_text.extract(pages.select("page_id", "url", "html"), main_text.fit(pages))
+    return texts.withColumn("n_chars", F.length("text").cast("long"))
