@@ -66,6 +66,13 @@ def anchor_rows(batches, length: int):
         offsets = np.cumsum(sizes) - sizes
         anchor, near, first, windows = anchors(np.frombuffer(b"".join(texts), np.uint8), np.repeat(offsets + sizes - length, sizes), length)
         text = np.searchsorted(offsets, first, side="right") - 1
+        # Copies within the block are settled here: all but the first go, each under a number of its own below zero,
+        # so that a passage of many documents sends one row per block to its anchor's task.
+        place = np.empty(len(texts), np.int64)
+        place[sorted(range(len(texts)), key=lambda k: (keys[k], starts[k]))] = np.arange(len(texts))
+        order = np.lexsort((first, place[text], near, anchor))
+        again = order[1:][(anchor[order[1:]] == anchor[order[:-1]]) & (near[order[1:]] == near[order[:-1]])]
+        anchor[again] = mix(near[again] + again.astype(np.uint64)) | np.uint64(1 << 63)
         yield pa.RecordBatch.from_arrays(
             [pa.array(anchor.view(np.int64)), pa.array(near.view(np.int64)), pa.array(keys).take(pa.array(text)), pa.array(first - offsets[text] + np.array(starts)[text]), pa.array(windows.astype(np.int32))],
             ["anchor", "near", "key", "start", "windows"])
@@ -73,7 +80,7 @@ def anchor_rows(batches, length: int):
     keys, starts, texts, held = [], [], [], 0
     for batch in batches:
         for key, text in zip(batch.column("key"), batch.column("text")):
-            data = text.as_py() or b""
+            data = as_bytes(text)
             # Long texts are taken in parts that overlap, so that every window is whole in one of them.
             for start in range(0, len(data) - length + 1, BLOCK_BYTES):
                 part = data[start : start + BLOCK_BYTES + length - 1]
@@ -91,6 +98,8 @@ def anchor_rows(batches, length: int):
 def compare_neighbourhoods(batches):
     """From rows in order of anchor, neighbourhood and place: those to remove (no anchor), and those to look into.
 
+    Rows with an anchor below zero are to be removed already.
+
     The first row of a neighbourhood is looked into if its anchor has others.
     One row waits for that at most, so an anchor may have any number of rows.
     """
@@ -104,16 +113,17 @@ def compare_neighbourhoods(batches):
         further = new & ~new_anchor
         run = np.cumsum(new_anchor)
         several = np.bincount(run, further, run[-1] + 1) > 0
-        look = further | (new_anchor & several[run])
+        gone = a < 0
+        look = (further | (new_anchor & several[run])) & ~gone
         columns = ["anchor", "key", "start", "windows"]
         if waiting is not None and several[0]:
             yield waiting
             waiting = None
         if new_anchor.any():
             leader = int(np.flatnonzero(new_anchor)[-1])
-            waiting = None if several[run[-1]] else batch.select(columns).slice(leader, 1)
+            waiting = None if several[run[-1]] or gone[leader] else batch.select(columns).slice(leader, 1)
         anchor, near = a[-1], n[-1]
-        chosen = np.flatnonzero(look | ~new)
+        chosen = np.flatnonzero(look | ~new | gone)
         out = batch.select(columns).take(pa.array(chosen))
         marked = pa.array(a[chosen], mask=~look[chosen])
         yield pa.RecordBatch.from_arrays([marked, *(out.column(c) for c in columns[1:])], columns)
@@ -191,15 +201,16 @@ def compare_texts(batches, length: int):
     yield from rows(held)
 
 
-def repeated_spans(documents: DataFrame, length: int) -> DataFrame:
-    """Windows to remove from ``documents`` (key, text as bytes): ``key``, first ``start`` and number of ``windows``."""
-    key = documents.schema["key"].dataType.simpleString()
-    rows = documents.mapInArrow(lambda batches: anchor_rows(batches, length), f"anchor long, near long, key {key}, start long, windows int")
+def repeated_spans(documents: DataFrame, length: int, key_column: str, text_column: str) -> DataFrame:
+    """Windows to remove from the documents: ``key``, first ``start`` and number of ``windows``."""
+    key = documents.schema[key_column].dataType.simpleString()
+    rows = documents.select(F.col(key_column).alias("key"), F.col(text_column).alias("text")).mapInArrow(lambda batches: anchor_rows(batches, length), f"anchor long, near long, key {key}, start long, windows int")
     ordered = rows.repartition("anchor").sortWithinPartitions("anchor", "near", "key", "start")
     compared = reliable_checkpoint(ordered.mapInArrow(compare_neighbourhoods, f"anchor long, key {key}, start long, windows int"))
     unclear = compared.filter("anchor is not null").groupBy("key").agg(F.collect_list(F.struct("anchor", "start", "windows")).alias("places"))
-    places = documents.join(unclear, "key").select("key", "text", F.explode("places").alias("place"))
-    texts = places.select("place.anchor", "key", "place.start", F.expr(f"substring(text, cast(place.start + 1 as int), place.windows + {length - 1})").alias("text"))
+    found = documents.select(key_column, text_column).join(unclear, F.col(key_column) == F.col("key"))
+    places = found.select("key", F.col(text_column).alias("text"), F.explode("places").alias("place"))
+    texts = places.select("place.anchor", "key", "place.start", F.expr(f"substring(cast(text as binary), cast(place.start + 1 as int), place.windows + {length - 1})").alias("text"))
     shared = texts.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(lambda batches: compare_texts(batches, length), f"key {key}, start long, windows int")
     return compared.filter("anchor is null").select("key", "start", "windows").unionByName(shared)
 
@@ -217,22 +228,35 @@ def cut(text: bytes, spans: list[tuple[int, int]]) -> tuple[bytes, list[tuple[in
 
 
 def remove_repeats(df: DataFrame, length: int = 100, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """Add ``kept`` (the remaining bytes) and ``removed`` (spans of start and end, in bytes) to every row."""
-    documents = df.select(df[key].alias("key"), F.coalesce(df[text], F.lit("")).cast("binary").alias("text"))
-    spans = repeated_spans(documents, length).groupBy("key").agg(F.collect_list(F.struct("start", (F.col("start") + F.col("windows") + length - 1).alias("end"))).alias("spans"))
+    """Add ``kept`` (the remaining bytes) and ``removed`` (spans of start and end, in bytes) to every row.
+
+    Rows without a key are returned whole and are compared with nothing.
+    """
     kept = [c for c in df.columns if c not in ("kept", "removed")]
-    whole = df.select(F.struct(*[df[c] for c in kept]).alias("row"), df[key].alias("key"), F.coalesce(df[text], F.lit("")).cast("binary").alias("text"))
+    numbered = df.select(*[df[c].alias(f"column_{k}") for k, c in enumerate(kept)])
+    columns = numbered.columns
+    at, read = f"column_{kept.index(key)}", f"column_{kept.index(text)}"
+    # Both joins with the texts start from these rows, so that Spark shuffles the texts once.
+    documents = numbered.filter(F.col(at).isNotNull())
+    spans = repeated_spans(documents, length, at, read)
+    spans = spans.groupBy(F.col("key").alias("span_key")).agg(F.collect_list(F.struct("start", (F.col("start") + F.col("windows") + length - 1).alias("end"))).alias("spans"))
     span = T.StructType([T.StructField("start", T.LongType()), T.StructField("end", T.LongType())])
-    schema = T.StructType([*[f for f in df.schema if f.name in kept], T.StructField("kept", T.BinaryType()), T.StructField("removed", T.ArrayType(span))])
+    schema = T.StructType([*[df.schema[c] for c in kept], T.StructField("kept", T.BinaryType()), T.StructField("removed", T.ArrayType(span))])
 
     def run(batches):
         for batch in batches:
             texts, removed = [], []
-            for data, found in zip(batch.column("text"), batch.column("spans").to_pylist()):
-                left, joined = cut(data.as_py(), [(s["start"], s["end"]) for s in found or ()])
+            for data, found in zip(batch.column(read), batch.column("spans").to_pylist()):
+                left, joined = cut(as_bytes(data), [(s["start"], s["end"]) for s in found or ()])
                 texts.append(left)
                 removed.append([{"start": a, "end": b} for a, b in joined])
             kinds = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
-            yield pa.RecordBatch.from_arrays([*batch.column("row").flatten(), pa.array(texts, pa.binary()), pa.array(removed, kinds)], [*kept, "kept", "removed"])
+            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in columns), pa.array(texts, pa.binary()), pa.array(removed, kinds)], [*kept, "kept", "removed"])
+
+    joined = documents.join(spans, F.col(at) == F.col("span_key"), "left").drop("span_key")
+    return joined.unionByName(numbered.filter(F.col(at).isNull()), allowMissingColumns=True).mapInArrow(run, schema)
+
 
-    return whole.join(spans, "key", "left").select("row", "text", "spans").mapInArrow(run, schema)
+def as_bytes(text) -> bytes:
+    """The UTF-8 bytes of an Arrow string (null: empty)."""
+    return text.as_buffer().to_pybytes() if text.is_valid else b""
