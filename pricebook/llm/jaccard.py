@@ -41,8 +41,8 @@ FIRST_BAND = 256
 SPARE_SEGMENTS = 1.42
 LOWEST_PERCENT = 70
 PARTS_BITS = 7
-# Of each n-gram's hash this many bytes are kept for the comparison.
-HASH_BYTES = 5
+#: Sets whose texts are found by sending their keys to all tasks; more are found by a shuffle.
+MOST_SENT_KEYS = 1_000_000
 
 
 def most_different(size: np.ndarray, percent: int) -> np.ndarray:
@@ -85,46 +85,51 @@ def segment_keys(hashes: np.ndarray, sizes: np.ndarray, percent: int) -> tuple[n
     return (np.concatenate(keys), np.concatenate(owners)) if keys else (np.zeros(0, np.uint64), np.zeros(0, np.int64))
 
 
+def text_blocks(batches):
+    """Keys and texts (as bytes), a bounded number of texts and bytes at a time."""
+    keys, texts, held = [], [], 0
+    for batch in batches:
+        for key, text in zip(batch.column("key"), batch.column("text")):
+            keys.append(key.as_py())
+            texts.append(text.as_py() or b"")
+            held += len(texts[-1])
+            if held >= BLOCK_BYTES or len(texts) == MOST_TEXTS:
+                yield keys, texts
+                keys, texts, held = [], [], 0
+    if texts:
+        yield keys, texts
+
+
 def describe_sets(batches, words: int, percent: int):
-    """A row for each text: its set's size, id, segment keys, counts by part and n-gram hashes."""
-    def rows(keys: list, texts: list[bytes]):
+    """A row for each text: its set's size, id, segment keys and counts by part."""
+    for keys, texts in text_blocks(batches):
         hashes, sizes = shingle_sets(texts, words)
         filled = np.flatnonzero(sizes)
         n = sizes[filled]
-        offsets = np.cumsum(n) - n
         ids = np.zeros(len(texts), np.uint64)
-        filed: list[np.ndarray] = [np.zeros(0, np.int64)] * len(texts)
+        filed = np.zeros(len(texts), np.int64)
         parts = np.zeros((len(texts), 1 << PARTS_BITS), np.int64)
-        packed: list[bytes] = [b""] * len(texts)
+        segments = np.zeros(0, np.int64)
         if len(filled):
-            ids[filled] = np.add.reduceat(mix(hashes + np.uint64(1)), offsets)
+            ids[filled] = np.add.reduceat(mix(hashes + np.uint64(1)), np.cumsum(n) - n)
             segment, owner = segment_keys(hashes, n, percent)
-            order = np.argsort(owner, kind="stable")
-            split = np.split(segment[order].view(np.int64), np.cumsum(np.bincount(owner, minlength=len(n)))[:-1])
-            own = np.repeat(filled, n)
+            segments = segment[np.argsort(owner, kind="stable")].view(np.int64)
+            filed[filled] = np.bincount(owner, minlength=len(n))
             part = (hashes >> np.uint64(8)).astype(np.int64) & ((1 << PARTS_BITS) - 1)
-            parts = np.bincount((own << PARTS_BITS) | part, minlength=parts.size).reshape(parts.shape)
-            kept = (hashes >> np.uint64(HASH_BITS - 8 * HASH_BYTES)).astype("<u8").view(np.uint8).reshape(-1, 8)[:, :HASH_BYTES].tobytes()
-            for i, s, start, size in zip(filled.tolist(), split, (offsets * HASH_BYTES).tolist(), (n * HASH_BYTES).tolist()):
-                filed[i], packed[i] = s, kept[start : start + size]
-        small = np.minimum(parts, 255).astype(np.uint8)
-        ends = np.cumsum([0, *map(len, filed)])
+            parts = np.bincount((np.repeat(filled, n) << PARTS_BITS) | part, minlength=parts.size).reshape(parts.shape)
+        ends = pa.array(np.append(0, np.cumsum(filed)), pa.int32())
+        counts = pa.array([row.tobytes() for row in np.minimum(parts, 255).astype(np.uint8)], pa.binary())
         yield pa.RecordBatch.from_arrays(
-            [pa.array(keys), pa.array(sizes), pa.array(ids.view(np.int64)), pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(filed))),
-             pa.array([row.tobytes() for row in small], pa.binary()), pa.array(packed, pa.binary())],
-            ["key", "size", "set", "segments", "parts", "hashes"])
+            [pa.array(keys), pa.array(sizes), pa.array(ids.view(np.int64)), pa.ListArray.from_arrays(ends, pa.array(segments)), counts],
+            ["key", "size", "set", "segments", "parts"])
 
-    keys, texts, held = [], [], 0
-    for batch in batches:
-        for key, text in zip(batch.column("key"), batch.column("text")):
-            keys.append(key.as_py())
-            texts.append(text.as_py() or b"")
-            held += len(texts[-1])
-            if held >= BLOCK_BYTES or len(texts) == MOST_TEXTS:
-                yield from rows(keys, texts)
-                keys, texts, held = [], [], 0
-    if texts:
-        yield from rows(keys, texts)
+
+def whole_sets(batches, words: int):
+    """The n-gram hashes of each text, for its key."""
+    for keys, texts in text_blocks(batches):
+        hashes, sizes = shingle_sets(texts, words)
+        packed = np.split(hashes, np.cumsum(sizes)[:-1])
+        yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array([h.tobytes() for h in packed], pa.binary())], ["key", "hashes"])
 
 
 def members(batches):
@@ -165,11 +170,10 @@ def could_be_similar(percent: int):
 
 def are_similar(percent: int):
     def run(batches):
-        unpack = lambda data: np.pad(np.frombuffer(data, np.uint8).reshape(-1, HASH_BYTES), ((0, 0), (0, 8 - HASH_BYTES))).view("<u8").ravel()
         for batch in batches:
             fits = []
             for a, b in zip(batch.column("a_hashes"), batch.column("b_hashes")):
-                x, y = unpack(a.as_py()), unpack(b.as_py())
+                x, y = (np.frombuffer(side.as_py(), np.uint64) for side in (a, b))
                 both = np.sort(np.concatenate([x, y]))
                 common = int((both[1:] == both[:-1]).sum())
                 fits.append(100 * common >= percent * (len(x) + len(y) - common))
@@ -177,15 +181,20 @@ def are_similar(percent: int):
     return run
 
 
-def similar_pairs(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def similar_pairs(pairs: DataFrame, sets: DataFrame, source: DataFrame, percent: int, words: int) -> DataFrame:
     """The pairs of sets (``a``, ``b``) that are similar indeed."""
-    def side(name: str, *columns: str) -> DataFrame:
-        return sets.select(F.col("set").alias(name), *[F.col(c).alias(f"{name}_{c}") for c in columns])
+    def side(table: DataFrame, name: str, *columns: str) -> DataFrame:
+        return table.select(F.col("set").alias(name), *[F.col(c).alias(f"{name}_{c}") for c in columns])
 
-    counted = pairs.join(side("a", "size", "parts"), "a").join(side("b", "size", "parts"), "b")
-    likely = counted.mapInArrow(could_be_similar(percent), "a long, b long")
-    whole = reliable_checkpoint(likely).join(side("a", "hashes"), "a").join(side("b", "hashes"), "b")
-    return reliable_checkpoint(whole.mapInArrow(are_similar(percent), "a long, b long"))
+    counted = pairs.join(side(sets, "a", "size", "parts"), "a").join(side(sets, "b", "size", "parts"), "b")
+    likely = reliable_checkpoint(counted.mapInArrow(could_be_similar(percent), "a long, b long"))
+    wanted = reliable_checkpoint(likely.select("a").union(likely.select("b")).distinct().join(sets, F.col("a") == F.col("set")).select("key", "set"))
+    sent = F.broadcast(wanted) if wanted.count() <= MOST_SENT_KEYS else wanted
+    kind = source.schema["key"].dataType.simpleString()
+    texts = source.join(sent.select("key"), "key").mapInArrow(lambda batches: whole_sets(batches, words), f"key {kind}, hashes binary")
+    whole = reliable_checkpoint(texts.join(sent, "key").select("set", "hashes"))
+    compared = likely.join(side(whole, "a", "hashes"), "a").join(side(whole, "b", "hashes"), "b")
+    return reliable_checkpoint(compared.mapInArrow(are_similar(percent), "a long, b long"))
 
 
 def link_similar(df: DataFrame, percent: int = 80, words: int = 5, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -199,7 +208,7 @@ def link_similar(df: DataFrame, percent: int = 80, words: int = 5, key: str = "d
     source = df.select(df[key].alias("key"), df[text].cast("binary").alias("text"))
     kind = source.schema["key"].dataType.simpleString()
     described = source.mapInArrow(
-        lambda batches: describe_sets(batches, words, percent), f"key {kind}, size long, set long, segments array<long>, parts binary, hashes binary")
+        lambda batches: describe_sets(batches, words, percent), f"key {kind}, size long, set long, segments array<long>, parts binary")
     # Read several times, a few columns each, so it is written as a table.
     path = new_work_dir(df.sparkSession, "shingle-sets")
     described.write.parquet(path)
@@ -208,11 +217,12 @@ def link_similar(df: DataFrame, percent: int = 80, words: int = 5, key: str = "d
     shared = reliable_checkpoint(filed.repartition("segment").sortWithinPartitions("segment", "size", "set")
                                  .mapInArrow(members, "segment long, size long, set long, leader long, leader_size long"))
     candidates = shared.select("set").distinct()
-    # Copies have one set; one of them stands for all.
-    sets = reliable_checkpoint(described.join(candidates, "set", "left_semi").dropDuplicates(["set"]).select("set", "size", "parts", "hashes"))
+    # Copies have one set; the first of them stands for all.
+    sets = described.join(candidates, "set", "left_semi").groupBy("set").agg(F.min("key").alias("key"), F.first("size").alias("size"), F.first("parts").alias("parts"))
+    sets = reliable_checkpoint(sets)
     near = lambda small, large: F.col(small) * 100 >= F.col(large) * percent
     first = shared.filter((F.col("set") != F.col("leader")) & near("leader_size", "size")).select(F.col("leader").alias("a"), F.col("set").alias("b")).distinct()
-    links = similar_pairs(first, sets, percent)
+    links = similar_pairs(first, sets, source, percent, words)
     labels = components(links)
     # What remains: sets that share a segment, but no component yet.
     labelled = shared.join(labels.withColumnRenamed("node", "set"), "set", "left").select("segment", "size", "set", F.coalesce("component", "set").alias("component"))
@@ -222,7 +232,7 @@ def link_similar(df: DataFrame, percent: int = 80, words: int = 5, key: str = "d
     apart = (F.col("component") != F.col("other_component")) & near("size", "other_size") & (F.struct("size", "set") < F.struct(F.col("other_size").alias("size"), F.col("other_set").alias("set")))
     rest = open_rows.join(other, "segment").filter(apart).select(F.col("set").alias("a"), F.col("other_set").alias("b")).distinct()
     rest = rest.join(first, ["a", "b"], "left_anti")
-    labels = components(links.union(similar_pairs(rest, sets, percent)))
+    labels = components(links.union(similar_pairs(rest, sets, source, percent, words)))
     named = described.select("key", "size", "set").join(labels.withColumnRenamed("node", "set"), "set", "left").withColumn("class", F.coalesce("component", "set"))
     smallest = named.filter("size > 0").groupBy("class").agg(F.min("key").alias("component_id"))
     return named.join(smallest, (named["class"] == smallest["class"]) & (named["size"] > 0), "left").select(
