@@ -5,8 +5,11 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Wide enough for any price while keeping 18 digits after the point.
-_DECIMAL_TEXT = "decimal(38,18)"
+# A plain decimal or scientific number; no grouping separators, no NaN or infinity words.
+NUMBER_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+_NUMBER_PARTS = r"^([+-]?)([0-9]*)\.?([0-9]*)(?:[eE]([+-]?[0-9]+))?$"
+# A double has at most 309 digits before the point and 1074 after it.
+_MOST_SHIFTED = 1100
 
 
 def _col(c) -> Column:
@@ -28,11 +31,35 @@ def nan_to_null(c) -> Column:
     return F.when(F.isnan(col), F.lit(None).cast("double")).otherwise(col)
 
 
+def strip_space(text) -> Column:
+    """Text without white space of any kind at either end."""
+    return F.regexp_replace(_col(text), r"^\s+|\s+$", "")
+
+
+def written_digits(number) -> tuple[Column, Column, Column]:
+    """Sign, digits before and digits after the point of a number's text, its exponent written out.
+
+    No digit is lost.  The text must match ``NUMBER_PATTERN``.
+    """
+    sign, whole, fraction, exponent = (F.regexp_extract(_col(number), _NUMBER_PARTS, k) for k in range(1, 5))
+    shift = F.coalesce(exponent.try_cast("int"), F.when(exponent.startswith("-"), F.lit(-_MOST_SHIFTED)), F.lit(0))
+    point = F.length(whole) + F.greatest(F.lit(-_MOST_SHIFTED), F.least(F.lit(_MOST_SHIFTED), shift))
+    digits = F.concat(F.repeat(F.lit("0"), F.greatest(-point, F.lit(0))), whole, fraction)
+    point = F.greatest(point, F.lit(0))
+    digits = F.rpad(digits, F.greatest(F.length(digits), point), "0")
+    return sign, F.substring(digits, F.lit(1), point), F.substring(digits, point + 1, F.length(digits))
+
+
 def decimal_text_to_money(text) -> Column:
-    """Text holding a decimal (or scientific) number, spaces around it ignored, rounded to cents.
+    """Text holding a decimal (or scientific) number, white space around it ignored, rounded to cents.
 
-    The rounding is decimal, on the digits as written.  Anything that is not a
-    number (empty text, ``NaN``, ``n/a``, thousands separators) gives null.
+    The rounding is decimal, halves away from zero, on the digits as written:
+    only the third one after the point decides.  Anything that is not a number
+    (empty text, ``NaN``, ``n/a``, thousands separators) gives null.
     """
-    number = F.trim(_col(text)).try_cast(_DECIMAL_TEXT)
-    return F.round(number, 2).cast("double")
+    number = strip_space(text)
+    sign, whole, fraction = written_digits(number)
+    cut = F.concat(sign, F.lit("0"), whole, F.lit("."), F.rpad(F.substring(fraction, 1, 3), 3, "0"))
+    # A number with more digits than a decimal holds has no cents as a double either.
+    exact = F.coalesce(F.round(cut.try_cast("decimal(38,3)"), 2).cast("double"), number.try_cast("double"))
+    return F.when(number.rlike(NUMBER_PATTERN), exact)

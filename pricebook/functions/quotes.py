@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pricebook.functions.money import decimal_text_to_money
 
 # Only the first result's close is read; as text, so its written digits survive.
-RESPONSE_BODY_SCHEMA = "results array<struct<c:string>>"
+RESPONSE_BODY_SCHEMA = "array<struct<results:array<struct<c:string>>>>"
 
 # Strict JSON: no single quotes and no NaN/Infinity tokens.
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "mode": "PERMISSIVE"}
@@ -23,8 +23,9 @@ def _col(c) -> Column:
 
 def close_text_from_body(body) -> Column:
     """The first result's ``c`` as written, or null when the body is not valid JSON or has none."""
-    parsed = F.from_json(_col(body), RESPONSE_BODY_SCHEMA, _STRICT_JSON)
-    return F.get(parsed["results"], 0)["c"]
+    # Read as the only element of an array: text after the body's end then makes the whole invalid.
+    parsed = F.from_json(F.concat(F.lit("["), _col(body), F.lit("]")), RESPONSE_BODY_SCHEMA, _STRICT_JSON)
+    return F.when(F.size(parsed) == 1, F.get(F.get(parsed, 0)["results"], 0)["c"])
 
 
 def close_from_body(body) -> Column:

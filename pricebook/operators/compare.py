@@ -50,13 +50,9 @@ def pivot_prices(store: DataFrame, dates=None) -> DataFrame:
     """
     if dates is None:
         dates = [r["date"] for r in store.select("date").distinct().orderBy("date").collect()]
-    cols = [
-        F.sum(F.when(F.col("date") == F.lit(d), nan_to_null("price"))).alias(str(d))
-        for d in sorted(set(dates))
-    ]
-    if not cols:
+    if not dates:
         return store.select(*HOLDING_KEY).distinct()
-    return store.groupBy(*HOLDING_KEY).agg(*cols)
+    return store.withColumn("price", nan_to_null("price")).groupBy(*HOLDING_KEY).pivot("date", sorted(set(dates))).sum("price")
 
 
 def endpoint_prices(store: DataFrame, d0, d1) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pricebook.functions.money import nan_to_null
 from pricebook.operators.renames import rename_chains
 from pricebook.schemas import HOLDING_KEY, PRICE_STORE, STORE_COLUMNS, STORE_KEY, conform
+from pricebook.session import new_work_dir
 
 
 class DuplicateKeyError(RuntimeError):
@@ -26,13 +27,19 @@ def duplicate_gate(store: DataFrame) -> DataFrame:
 
 
 def enforce_duplicate_gate(store: DataFrame, what: str = "store", show: int = 20) -> None:
-    """Raise ``DuplicateKeyError`` naming the repeated keys when the gate fails."""
+    """Raise ``DuplicateKeyError`` when the gate fails.
+
+    All repeated keys are written as JSON to a folder that the error names; its
+    text lists the first ``show``.
+    """
     row = duplicate_gate(store).first()
     if row["passed"]:
         return
+    path = new_work_dir(store.sparkSession, "repeated-keys")
+    duplicate_keys(store).write.json(path)
     sample = duplicate_keys(store).orderBy(*STORE_KEY).limit(show).collect()
     keys = ", ".join(f"({r['date']}, {r['company_name']!r}, {r['initial_investment']}) x{r['count']}" for r in sample)
-    raise DuplicateKeyError(f"{what} repeats {row['n_duplicate_keys']} keys: {keys}")
+    raise DuplicateKeyError(f"{what} repeats {row['n_duplicate_keys']} keys, listed in {path}: {keys}")
 
 
 def conform_price_schema(df: DataFrame) -> DataFrame:
@@ -74,11 +81,9 @@ def coverage_matrix(store: DataFrame, dates=None) -> DataFrame:
     """Rows per company and date, one column per stored date (null where a company has none)."""
     if dates is None:
         dates = [r["date"] for r in store.select("date").distinct().orderBy("date").collect()]
-    cols = [F.count(F.when(F.col("date") == F.lit(d), True)).alias(str(d)) for d in sorted(set(dates))]
-    counted = store.groupBy("company_name").agg(*cols) if cols else store.select("company_name").distinct()
-    return counted.select("company_name", *[
-        F.when(F.col(f"`{c}`") > 0, F.col(f"`{c}`")).alias(c) for c in counted.columns if c != "company_name"
-    ])
+    if not dates:
+        return store.select("company_name").distinct()
+    return store.groupBy("company_name").pivot("date", sorted(set(dates))).count()
 
 
 def coverage_by_date(store: DataFrame) -> DataFrame:

@@ -23,45 +23,16 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 DEFAULT_RANGES = 64
-# Largest group a single task may sort; above it the rank is split into value ranges.
-SINGLE_TASK_ROWS = 1_000_000
-
-
-def rank_descending(
-    df: DataFrame,
-    group_cols: Sequence[str],
-    value_col: str,
-    rank_col: str = "rank",
-    ranges: int = DEFAULT_RANGES,
-    single_task_rows: int | None = SINGLE_TASK_ROWS,
-) -> DataFrame:
+
+
+def rank_descending(df: DataFrame, group_cols: Sequence[str], value_col: str, rank_col: str = "rank",
+                    ranges: int = DEFAULT_RANGES) -> DataFrame:
     """Add ``rank_col`` = 1 + number of rows of the same group with a strictly greater value.
 
     A null value gets 1 + the number of non-null values of its group, as
-    ``rank()`` with ``desc_nulls_last`` would give.  When the largest group has
-    at most ``single_task_rows`` rows (one small aggregate tells), a plain
-    window ranks it in one task; otherwise the ranges below are used.  ``None``
-    always uses the ranges.
+    ``rank()`` with ``desc_nulls_last`` would give.
     """
     group_cols = list(group_cols)
-    if single_task_rows is not None:
-        largest = df.groupBy(*group_cols).count().agg(F.max("count")).first()[0]
-        if largest is None or largest <= single_task_rows:
-            return window_rank_descending(df, group_cols, value_col, rank_col)
-    return ranged_rank_descending(df, group_cols, value_col, rank_col, ranges)
-
-
-def window_rank_descending(df: DataFrame, group_cols: Sequence[str], value_col: str,
-                           rank_col: str = "rank") -> DataFrame:
-    """``rank()`` over a window per group: each group is sorted by one task."""
-    w = Window.partitionBy(*group_cols).orderBy(F.col(value_col).desc_nulls_last())
-    return df.withColumn(rank_col, F.rank().over(w).cast("int"))
-
-
-def ranged_rank_descending(df: DataFrame, group_cols: Sequence[str], value_col: str,
-                           rank_col: str = "rank", ranges: int = DEFAULT_RANGES) -> DataFrame:
-    """The same rank, computed over value ranges in parallel (no group is sorted by one task)."""
-    group_cols = list(group_cols)
     value = F.col(value_col)
 
     counts = df.groupBy(*group_cols, value_col).agg(F.count(F.lit(1)).alias("_n"))

@@ -18,9 +18,6 @@ from pricebook.session import reliable_checkpoint
 # is lost) and cut the lineage with a reliable checkpoint this often.
 CHECKPOINT_EVERY = 4
 
-# Rename lookups up to this many rows are broadcast to the walkers (about 100 bytes a row).
-BROADCAST_EVENTS = 1_000_000
-
 
 def _materialize(df: DataFrame, iteration: int, held: list) -> DataFrame:
     if iteration > 0 and iteration % CHECKPOINT_EVERY == 0:
@@ -44,15 +41,10 @@ def distinct_events(renames: DataFrame) -> DataFrame:
 
 
 def _lookup(table: DataFrame, held: list) -> DataFrame:
-    """A rename lookup computed once for the whole walk and released after it.
-
-    Counting it both materialises it and checks its size: it is broadcast to
-    the walkers only when it has at most ``BROADCAST_EVENTS`` rows; otherwise
-    the walk joins it by shuffling.
-    """
+    """A rename lookup computed once for the whole walk and released after it."""
     kept = table.persist(StorageLevel.MEMORY_AND_DISK)
     held.append(kept)
-    return F.broadcast(kept) if kept.count() <= BROADCAST_EVENTS else kept
+    return kept
 
 
 def forward_links(renames: DataFrame) -> DataFrame:

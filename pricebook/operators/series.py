@@ -1,8 +1,8 @@
 """Price series over every stored date: each holding's returns and the portfolio's value curve.
 
-Both extend the two-date comparison to all dates of the store.  A holding's
-price on a date is, as in the comparison, the sum of its non-null (non-NaN)
-prices on that date.
+All take one price per holding and day: rows that repeat a price count once,
+and where rows disagree the lowest price counts.  ``disputed_days`` tells how
+many days of each holding that settles.
 """
 
 from __future__ import annotations
@@ -17,8 +17,14 @@ from pricebook.schemas import HOLDING_KEY
 
 
 def daily_prices(store: DataFrame) -> DataFrame:
-    """One row per holding and stored date: the summed non-null price (null if none)."""
-    return store.groupBy(*HOLDING_KEY, "date").agg(F.sum(nan_to_null("price")).alias("price"))
+    """One row per holding and stored date: the lowest non-null price (null if none)."""
+    return store.groupBy(*HOLDING_KEY, "date").agg(F.min(nan_to_null("price")).alias("price"))
+
+
+def disputed_days(store: DataFrame) -> DataFrame:
+    """Per holding, on how many dates its rows hold different prices; holdings without such dates are left out."""
+    per_day = store.groupBy(*HOLDING_KEY, "date").agg(F.min(nan_to_null("price")).alias("low"), F.max(nan_to_null("price")).alias("high"))
+    return per_day.where("low < high").groupBy(*HOLDING_KEY).agg(F.count(F.lit(1)).alias("n_disputed_days"))
 
 
 def holding_daily_returns(store: DataFrame) -> DataFrame:
@@ -41,25 +47,26 @@ def holding_daily_returns(store: DataFrame) -> DataFrame:
 def portfolio_value_history(store: DataFrame) -> DataFrame:
     """Per stake and stored date: what the shares bought on the first date are worth.
 
-    Shares are those of the comparison (stake / start price on the store's
-    first date); holdings without shares are left out.  ``n_priced`` counts the
-    holdings with a price that day, ``n_holdings`` those with shares.
+    Shares are stake / price on the store's first date; holdings without a price
+    then are left out.  On a date without a price a holding keeps its last known
+    one.  ``n_priced`` counts the holdings with a price that day, ``n_holdings``
+    those with shares.
     """
     d0, _ = collect_date_bounds(store)
     prices = daily_prices(store)
     shares = prices.where(F.col("date") == F.lit(d0)).select(
         *HOLDING_KEY, fractional_shares("initial_investment", "price").alias("shares")
     ).where(F.col("shares").isNotNull())
-    held = prices.join(shares, HOLDING_KEY)
-    n_holdings = shares.groupBy("initial_investment").agg(F.count(F.lit(1)).alias("n_holdings"))
-    per_day = held.groupBy("initial_investment", "date").agg(
-        round_money(F.sum(F.col("shares") * F.col("price"))).alias("portfolio_value"),
-        F.count("price").alias("n_priced"),
+    days = store.select("date").distinct()
+    # Every holding on every stored date; the dates are bounded by the calendar.
+    dates = days.agg(F.sort_array(F.collect_list("date")).alias("dates"))
+    planned = shares.join(F.broadcast(dates)).select(*HOLDING_KEY, "shares", F.explode("dates").alias("date"))
+    so_far = Window.partitionBy(*HOLDING_KEY).orderBy("date")
+    held = planned.join(prices, [*HOLDING_KEY, "date"], "left").withColumn("known", F.last("price", ignorenulls=True).over(so_far))
+    return held.groupBy("initial_investment", "date").agg(
+        round_money(F.sum(F.col("shares") * F.col("known"))).alias("portfolio_value"),
+        F.count("price").alias("n_priced"), F.count(F.lit(1)).alias("n_holdings"),
     )
-    return per_day.join(n_holdings, "initial_investment").select(
-        "initial_investment", "date", "portfolio_value", "n_priced", "n_holdings"
-    )
-
 
 
 def max_drawdown(store: DataFrame) -> DataFrame:

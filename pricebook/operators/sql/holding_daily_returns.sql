@@ -1,7 +1,7 @@
 -- Each holding's return on each stored date against its latest earlier priced date.
 WITH daily AS (
   SELECT company_name, symbol, initial_investment, date,
-         sum(CASE WHEN NOT isnan(price) THEN price END) AS price
+         min(CASE WHEN NOT isnan(price) THEN price END) AS price
   FROM price_history GROUP BY company_name, symbol, initial_investment, date
 ),
 prev AS (

@@ -1,7 +1,7 @@
 -- Each holding's largest fall from an earlier peak close, with the peak and trough dates.
 WITH daily AS (
   SELECT company_name, symbol, initial_investment, date,
-         sum(CASE WHEN NOT isnan(price) THEN price END) AS price
+         min(CASE WHEN NOT isnan(price) THEN price END) AS price
   FROM price_history GROUP BY company_name, symbol, initial_investment, date
 ),
 priced AS (SELECT * FROM daily WHERE price IS NOT NULL),

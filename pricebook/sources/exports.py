@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pricebook.functions.money import NUMBER_PATTERN, written_digits
 from pricebook.schemas import COMPARISON_COLUMNS, PRICE_STORE, STORE_COLUMNS
 from pricebook.session import reliable_checkpoint
 
@@ -12,6 +13,9 @@ from pricebook.session import reliable_checkpoint
 # (Spark's CSV writer would trim them by default).
 _CSV_OPTIONS = {"header": "true", "escape": '"', "encoding": "UTF-8", "nullValue": "", "emptyValue": '""',
                 "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+# Fields may hold line breaks.  An unquoted empty field is null and a quoted one is empty text, so the
+# reader marks nulls by a character that no field holds.
+_CSV_READ_OPTIONS = _CSV_OPTIONS | {"multiLine": "true", "nullValue": "\x01", "emptyValue": ""}
 
 # Export order of the comparison: rank, then symbol, name and stake.
 COMPARISON_ORDER = ["rank", "symbol", "company_name", "initial_investment"]
@@ -19,12 +23,13 @@ COMPARISON_ORDER = ["rank", "symbol", "company_name", "initial_investment"]
 REPORT_TITLE = "Stock price comparison"
 
 
-def plain_decimal(c, scale: int = 10) -> Column:
-    """A double as plain decimal text (never an exponent), trailing zeros dropped; NaN stays ``NaN``."""
-    col = F.col(c) if isinstance(c, str) else c
-    text = col.try_cast(f"decimal(38,{scale})").cast("string")
-    trimmed = F.regexp_replace(F.regexp_replace(text, r"(\.[0-9]*?)0+$", "$1"), r"\.$", "")
-    return F.when(F.isnan(col), F.lit("NaN")).otherwise(trimmed)
+def plain_decimal(c) -> Column:
+    """A double as plain decimal text (never an exponent) with all its digits; NaN and infinities by name."""
+    text = (F.col(c) if isinstance(c, str) else c).cast("string")
+    sign, whole, fraction = written_digits(text)
+    whole = F.regexp_replace(whole, r"^0+(?=[0-9])", "")
+    plain = F.concat(sign, F.when(whole == "", F.lit("0")).otherwise(whole), F.lit("."), F.regexp_replace(fraction, "0+$", ""))
+    return F.when(text.rlike(NUMBER_PATTERN), F.regexp_replace(plain, r"\.$", "")).otherwise(text)
 
 
 def comparison_price_headers(d0, d1) -> tuple[str, str]:
@@ -56,7 +61,7 @@ def read_comparison_csv(spark: SparkSession, path: str, d0, d1) -> DataFrame:
         f"company_name string, symbol string, initial_investment double, `{start_name}` double, "
         f"`{end_name}` double, no_shares double, current_value double, change_percentage double, rank int"
     )
-    df = spark.read.schema(schema).options(**_CSV_OPTIONS).csv(path)
+    df = spark.read.schema(schema).options(**_CSV_READ_OPTIONS).csv(path)
     renamed = df.withColumnsRenamed({start_name: "start_price", end_name: "end_price"})
     return renamed.select(*COMPARISON_COLUMNS).orderBy(*COMPARISON_ORDER)
 
@@ -73,7 +78,7 @@ def export_history_csv(store: DataFrame, path: str) -> None:
 
 def read_history_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read a history export back with the store's declared types."""
-    return spark.read.schema(PRICE_STORE).options(**_CSV_OPTIONS).csv(path).select(*STORE_COLUMNS)
+    return spark.read.schema(PRICE_STORE).options(**_CSV_READ_OPTIONS).csv(path).select(*STORE_COLUMNS)
 
 
 def _money_text(c) -> Column:

@@ -5,9 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pricebook.functions.money import NUMBER_PATTERN, strip_space
 
-# A plain decimal or scientific number; no grouping separators, no NaN or infinity words.
-NUMBER_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 # An ISO calendar date, YYYY-MM-DD.
 ISO_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 
@@ -16,14 +15,14 @@ _READ = {"header": "true", "escape": '"', "ignoreLeadingWhiteSpace": "false", "i
 
 
 def parse_number(text) -> Column:
-    """Text to double when it is a plain decimal or scientific number (spaces around ignored), else null."""
-    t = F.trim(F.col(text) if isinstance(text, str) else text)
+    """Text to double when it is a plain decimal or scientific number (white space around ignored), else null."""
+    t = strip_space(text)
     return F.when(t.rlike(NUMBER_PATTERN), t.try_cast("double"))
 
 
 def parse_iso_date(text) -> Column:
-    """Text to date when it is a valid YYYY-MM-DD calendar date (spaces around ignored), else null."""
-    t = F.trim(F.col(text) if isinstance(text, str) else text)
+    """Text to date when it is a valid YYYY-MM-DD calendar date (white space around ignored), else null."""
+    t = strip_space(text)
     return F.when(t.rlike(ISO_DATE_PATTERN), t.try_cast("date"))
 
 

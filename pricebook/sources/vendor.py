@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import sys
 import time
+import uuid
 import urllib.error
 import urllib.parse
 import urllib.request
@@ -59,14 +60,22 @@ class HttpTransport:
             return NO_ANSWER, None
 
 
+# Bits of a response id for the task and for its answers within a millisecond; 41 are left for the time.
+TASK_BITS, COUNTER_BITS = 14, 8
+
+
 def _response_ids(partition: int):
-    """Ids that rise with time and never repeat across tasks: milliseconds, task, then a counter."""
-    counter = 0
+    """Ids that rise with time and never repeat across tasks: milliseconds, task, then a counter.
+
+    A task that uses up a millisecond's numbers goes on with the next millisecond's.
+    """
+    last = 0
 
     def next_id() -> int:
-        nonlocal counter
-        counter = (counter + 1) % 4096
-        return (time.time_ns() // 1_000_000) << 22 | (partition % 1024) << 12 | counter
+        nonlocal last
+        last = max(last + 1, (time.time_ns() // 1_000_000) << COUNTER_BITS)
+        moment, counter = last >> COUNTER_BITS, last & (1 << COUNTER_BITS) - 1
+        return (moment << TASK_BITS | partition) << COUNTER_BITS | counter
     return next_id
 
 
@@ -122,10 +131,13 @@ def fetch_daily_closes(planned: DataFrame, transport_factory: Callable[[], objec
     Repeated requests are sent once.  ``partitions`` bounds the parallel
     callers: with a per-key quota of ``r`` requests a minute, each caller gets
     ``r / partitions``: pass ``requests_per_minute`` and each task spaces its
-    calls accordingly.  ``request_columns`` names further planned columns the
+    calls accordingly.  Each run lands in a folder of its own below
+    ``landing_path``, so earlier responses stay.  ``request_columns`` names further planned columns the
     transport receives with each request.  Returns the landed responses, read
     back.
     """
+    if partitions > 1 << TASK_BITS:
+        raise ValueError(f"at most {1 << TASK_BITS} parallel callers have response ids of their own")
     spacing = 60.0 * partitions / requests_per_minute if requests_per_minute else 0.0
     _ship_by_value(transport_factory)
     keys = ["request_symbol", "date"]
@@ -134,8 +146,9 @@ def fetch_daily_closes(planned: DataFrame, transport_factory: Callable[[], objec
     landed = requests.repartition(partitions).mapInPandas(
         _fetch_partition(transport_factory, sleep, retry_wait, retries, spacing), LANDED_SCHEMA
     )
-    landed.write.mode("overwrite").parquet(landing_path)
-    return read_landed(planned.sparkSession, landing_path)
+    run_path = f"{landing_path}/fetch={uuid.uuid4().hex}"
+    landed.write.parquet(run_path)
+    return read_landed(planned.sparkSession, run_path)
 
 
 def read_landed(spark: SparkSession, landing_path: str) -> DataFrame:

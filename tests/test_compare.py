@@ -112,7 +112,7 @@ def test_distributed_rank_equals_brute_force(spark, seed):
         v = rnd.choice([None, rnd.randint(-5, 5) * 1.0, rnd.random() * 100, 7.0, 7.0])
         rows.append((i, g, v))
     df = spark.createDataFrame(rows, "id int, g double, v double")
-    got = {r["id"]: r["rank"] for r in rank_descending(df, ["g"], "v", ranges=8, single_task_rows=None).collect()}
+    got = {r["id"]: r["rank"] for r in rank_descending(df, ["g"], "v", ranges=8).collect()}
     plain = {r["id"]: r["rank"] for r in rank_descending(df, ["g"], "v").collect()}
     assert plain == got
     for i, g, v in rows:
@@ -139,8 +139,18 @@ def test_daily_returns_and_value_history(spark):
     assert ret[("A", d1)] == (None, None) and ret[("C", d2)] == (None, None)
     value = {r["date"]: (r["portfolio_value"], r["n_priced"], r["n_holdings"])
              for r in series.portfolio_value_history(s).collect()}
-    # 10 shares of A and 5 of B; C has no price on the first date.
-    assert value == {d1: (200.0, 2, 2), d2: (125.0, 1, 2), d3: (120.0, 1, 2)}
+    # 10 shares of A and 5 of B; C has no price on the first date.  A keeps its price on the second date, B on the third.
+    assert value == {d1: (200.0, 2, 2), d2: (225.0, 1, 2), d3: (245.0, 1, 2)}
+
+
+def test_repeated_and_disagreeing_rows_give_one_price_a_day(spark):
+    from pricebook.operators import series
+
+    d1, d2 = D(2022, 1, 3), D(2022, 1, 4)
+    s = store(spark, [("A", "A", 100.0, d1, 10.0), ("A", "A", 100.0, d1, 10.0), ("A", "A", 100.0, d2, 9.0), ("A", "A", 100.0, d2, 12.0)])
+    assert {r["date"]: r["price"] for r in series.daily_prices(s).collect()} == {d1: 10.0, d2: 9.0}
+    assert [r["n_disputed_days"] for r in series.disputed_days(s).collect()] == [1]
+    assert series.max_drawdown(s).first()["max_drawdown_percentage"] == -10.0
 
 
 def test_max_drawdown(spark):

@@ -33,7 +33,7 @@ def test_closes_push_status_and_prune_columns(spark):
 
 def test_ranged_rank_sorts_no_group_in_one_task(spark):
     df = spark.range(5000).selectExpr("cast(id % 2 as double) as g", "cast(id % 997 as double) as v")
-    plan = executed(rank_descending(df, ["g"], "v", single_task_rows=None))
+    plan = executed(rank_descending(df, ["g"], "v"))
     assert "SinglePartition" not in plan
     windows = [line for line in plan.split("\n") if "Window [" in line]
     assert windows and all("_range" in line for line in windows)
