@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricebook.functions.dates import lookback_dates
-from pricebook.operators import compare, holdings, portfolio, quality, renames, responses, series
+from pricebook.operators import audit, compare, holdings, portfolio, quality, renames, responses, series
 from pricebook.plans import daily, store_jobs
 from pricebook.session import new_work_dir
 from pricebook.sources import exports, history_csv, store
@@ -324,6 +324,23 @@ def daily_run(spark, tables_dir, as_of=AS_OF, stake: float = STAKE, on_missing:
     return daily.daily_run(spark, *_inputs(spark, tables_dir), path, out, as_of, stake, on_missing)
 
 
+def first_run(spark, tables_dir, as_of=None, stake: float = STAKE, out_dir: str | None = None):
+    """The whole run without a store: company list to checked store, ranked comparison and both exports.
+
+    By default it is dated on the day after the latest close that the vendor's responses hold.
+    """
+    listings, rename_events, landed = _inputs(spark, tables_dir)
+    if as_of is None:
+        as_of = responses.closes_from_responses(landed).agg(F.date_add(F.max("date"), 1)).first()[0] or AS_OF
+    out = out_dir or new_work_dir(spark, "first-run") + "/outputs"
+    return daily.daily_run(spark, listings, rename_events, landed, f"{out}/store", out, as_of, stake, ON_MISSING)
+
+
+def refresh_audit(spark, tables_dir):
+    """What each committed run wrote and replaced, and how many holdings it left without a price."""
+    return audit.refresh_audit(_t(spark, tables_dir, "store_runs"), _t(spark, tables_dir, "store_writes"))
+
+
 # --- sources and sinks ------------------------------------------------------------------------
 
 def scan_price_store(spark, tables_dir, from_date=None, to_date=None):

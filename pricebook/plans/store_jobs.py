@@ -135,7 +135,8 @@ def backfill_daily_history(spark: SparkSession, listings: DataFrame, renames: Da
     """
     validate_inputs(listings, renames, responses)
     lo, hi = F.lit(from_date).cast("date"), F.lit(to_date).cast("date")
-    closes = closes_from_responses(responses.where(F.col("request_date").between(lo, hi)))
+    # Computed once: the trading days and the prices both come from it.
+    closes = reliable_checkpoint(closes_from_responses(responses.where(F.col("request_date").between(lo, hi))))
     trading_days = closes.select("date").distinct()
     holdings = build_holdings(listings, renames, stake)
     planned = holdings.select("*", F.explode(F.sequence(lo, hi)).alias("date")).join(trading_days, "date", "left_semi")
@@ -143,4 +144,5 @@ def backfill_daily_history(spark: SparkSession, listings: DataFrame, renames: Da
                                   renames, "symbol", "date", "request_symbol")
     batch = check_batch(attach_closes(planned, closes).select(*schemas.STORE_COLUMNS), "null", "backfill batch")
     write_partition_overwrite(batch, store_path)
-    return scan_price_store(spark, store_path, from_date, to_date)
+    # The store may hold other days of the range; only the written ones are returned.
+    return scan_price_store(spark, store_path, from_date, to_date).join(batch.select("date").distinct(), "date", "left_semi").select(*schemas.STORE_COLUMNS)

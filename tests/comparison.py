@@ -10,7 +10,7 @@ import os
 import duckdb
 import pandas as pd
 
-INPUT_TABLES = ["listings", "ticker_renames", "quote_responses", "price_history", "history_dump"]
+INPUT_TABLES = ["listings", "ticker_renames", "quote_responses", "price_history", "history_dump", "store_runs", "store_writes"]
 
 
 def data_root() -> str:
