@@ -87,8 +87,9 @@ def judge(pages: DataFrame, rules: list[Rule], url: str = "url", content: str =
     seeds = ruled.filter("host != ''").groupBy("host").agg(allowed.alias("allow"))
     seeds = reliable_checkpoint(seeds.withColumn("block", F.when(whole["verdict"] == "block", 1.0).otherwise(0.0)))
     links = reliable_checkpoint(host_links(named, content))
-    trust = spread(links, seeds.select("host", F.col("allow").alias("start")).filter("start > 0"), "source", "target").withColumnRenamed("score", "trust")
-    distrust = spread(links, seeds.select("host", F.col("block").alias("start")).filter("start > 0"), "target", "source").withColumnRenamed("score", "distrust")
+    rounds = 0 if links.isEmpty() else ROUNDS  # without links, nothing spreads
+    trust = spread(links, seeds.select("host", F.col("allow").alias("start")).filter("start > 0"), "source", "target", rounds).withColumnRenamed("score", "trust")
+    distrust = spread(links, seeds.select("host", F.col("block").alias("start")).filter("start > 0"), "target", "source", rounds).withColumnRenamed("score", "distrust")
     blocked = distrust.join(trust, "host", "left").filter(F.col("distrust") > factor * F.coalesce("trust", F.lit(0.0))).select("host", F.lit("block").alias("spread"))
     return ruled.join(blocked, "host", "left").select(
         *[c for c in ruled.columns if c not in ("ruling", "host", "path")], "host", "path", F.col("ruling.rule").alias("rule"), F.coalesce("ruling.verdict", "spread", F.lit("allow")).alias("verdict"))
