@@ -36,7 +36,7 @@ SHORT_WORD = 48
 #: A worker remembers the ids of at most 2 ** SLOT_BITS words.
 SLOT_BITS = 21
 #: Texts are handled in blocks of about this many characters.
-BLOCK_CHARS = 1_500_000
+BLOCK_CHARS = 1_000_000
 
 NO_MERGE = np.iinfo(np.int32).max
 # Below this code point every Unicode version agrees on letters and numbers.

@@ -34,7 +34,7 @@ from pricebook.llm.rolling import mix
 from pricebook.llm.shingles import HASH_BITS, MOST_TEXTS, shingle_sets
 from pricebook.session import new_work_dir, reliable_checkpoint
 
-BLOCK_BYTES = 1 << 20
+BLOCK_BYTES = 1 << 19
 #: The lowest size band ends at this many n-grams; each next one at twice as many.
 FIRST_BAND = 256
 #: Segments for each one that similar sets of a band's largest size may differ in: enough that the filled ones suffice.

@@ -31,7 +31,7 @@ SMOOTHING = 0.5
 #: Labelled rows per language that a model is fitted on, about.
 SAMPLE_PER_LANGUAGE = 4000
 # Characters handled at once, so that a long text needs no more memory than a short one.
-SPAN = 1 << 20
+SPAN = 1 << 19
 MULTIPLIERS = np.array([2654435761, 2246822519, 3266489917], np.uint32)
 
 

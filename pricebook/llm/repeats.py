@@ -29,7 +29,7 @@ from pricebook.session import reliable_checkpoint
 
 ANCHOR_BYTES = 32
 #: Strings whose anchors are found at once.
-BLOCK_BYTES = 1 << 20
+BLOCK_BYTES = 1 << 19
 #: Text, in bytes, that one suffix array is built over at most, unless one anchor has more.
 SUFFIX_BYTES = 1 << 20
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 import numpy as np
 
 #: Longest sequence whose runs can be hashed.
-LONGEST = 1 << 22
+LONGEST = 1 << 21
 BASE = 0x9E3779B97F4A7C15
 
 
