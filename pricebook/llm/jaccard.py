@@ -5,14 +5,17 @@ set is; sets of one size band share the cut, and sets near the upper end of a
 band are filed in the next one too.  Two similar sets of size s differ in at
 most H(s) n-grams, so they differ in at most H(s) segments: of any order of
 segments that both share, the first H(s) + 1 of each have one in common.  The
-order is by cost: segments with many n-grams come first, as few unrelated texts
-agree in them.  (Filing the neighbourhoods of a segment with one n-gram deleted
+order is by cost: a first pass counts the contents of all segments in a fixed number
+of buckets, and the rarest come first, so a passage that many texts quote files none
+of them as long as they have enough text of their own.  (Filing the neighbourhoods of a segment with one n-gram deleted
 would halve the segments, but costs a row per n-gram; by this cost whole
 segments are always cheaper at similarities above one half.)
 
 Sets that meet in a segment are compared with one of them first, and linked ones
 are joined into components.  Only sets of different components are compared
-further, so a large group of near copies does not become all its pairs.  A count
+further, so a large group of near copies does not become all its pairs.  Of these,
+only pairs whose sketches (for each of 256 parts of the universe, whether a set has
+an odd number of n-grams there) differ in few enough bits are made at all.  A count
 of the n-grams in 128 parts of the universe rules out most candidates; the others
 are compared n-gram by n-gram.
 
@@ -41,6 +44,9 @@ FIRST_BAND = 256
 SPARE_SEGMENTS = 1.42
 LOWEST_PERCENT = 70
 PARTS_BITS = 7
+#: Segment contents are counted in this many buckets (as a power of two), at every size of the corpus.
+COUNT_BITS = 18
+SKETCH_LONGS = 4
 #: Sets whose texts are found by sending their keys to all tasks; more are found by a shuffle.
 MOST_SENT_KEYS = 1_000_000
 
@@ -50,22 +56,19 @@ def most_different(size: np.ndarray, percent: int) -> np.ndarray:
     return size * (100 - percent) // percent
 
 
-def segment_keys(hashes: np.ndarray, sizes: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
-    """The keys under which non-empty sets are filed, and the number of each key's set.
+def filled_segments(hashes: np.ndarray, sizes: np.ndarray, percent: int):
+    """Hashed contents of the filled segments of non-empty sets, and the number of each one's set, for both bands of a set.
 
     ``hashes`` ascend within each set.
     """
     owner = np.repeat(np.arange(len(sizes)), sizes)
-    offsets = np.cumsum(sizes) - sizes
-    need = most_different(sizes, percent) + 1
     band = np.maximum(np.ceil(np.log2((sizes + 1) / FIRST_BAND)).astype(np.int64), 0)
     upper = FIRST_BAND << band
     segments = int(np.ceil(SPARE_SEGMENTS * FIRST_BAND * (100 - percent) / percent))
     mixed = mix(hashes)
-    keys, owners = [], []
     for up in (0, 1):
         # A set can only be similar to one of the next band if that band's smallest size is near enough.
-        filed = (need > 1) & ((up == 0) | (100 * sizes >= percent * upper))
+        filed = (most_different(sizes, percent) > 0) & ((up == 0) | (100 * sizes >= percent * upper))
         level = band + up
         chosen = filed[owner]
         own, h = owner[chosen], hashes[chosen]
@@ -73,16 +76,49 @@ def segment_keys(hashes: np.ndarray, sizes: np.ndarray, percent: int) -> tuple[n
             continue
         segment = ((h >> np.uint64(HASH_BITS - 32)) * (segments << level)[own].astype(np.uint64)) >> np.uint64(32)
         starts = np.flatnonzero(np.append(True, (segment[1:] != segment[:-1]) | (own[1:] != own[:-1])))
-        content = mix(np.add.reduceat(mixed[chosen], starts) + level[own[starts]].astype(np.uint64))
-        many = np.minimum(np.diff(np.append(starts, len(h))), 255)
-        of = own[starts]
-        order = np.argsort((of.astype(np.uint64) << np.uint64(40)) | ((255 - many).astype(np.uint64) << np.uint64(32)) | (content >> np.uint64(32)), kind="stable")
+        yield mix(np.add.reduceat(mixed[chosen], starts) + level[own[starts]].astype(np.uint64)), own[starts]
+
+
+def buckets(contents: np.ndarray) -> np.ndarray:
+    return (contents >> np.uint64(64 - COUNT_BITS)).astype(np.int64)
+
+
+def segment_keys(hashes: np.ndarray, sizes: np.ndarray, percent: int, ranks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The keys under which non-empty sets are filed, and the number of each key's set.
+
+    ``ranks`` orders the buckets of contents, the rarest first.
+    """
+    need = most_different(sizes, percent) + 1
+    keys, owners = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
+    for content, of in filled_segments(hashes, sizes, percent):
+        low = np.uint64(64 - COUNT_BITS - MOST_TEXTS.bit_length() + 1)
+        rank = ranks[buckets(content)].astype(np.uint64)
+        order = np.argsort((((of.astype(np.uint64) << np.uint64(COUNT_BITS)) | rank) << low) | (content & ((np.uint64(1) << low) - np.uint64(1))))
         counts = np.bincount(of, minlength=len(sizes))
         place = np.arange(len(of)) - (np.cumsum(counts) - counts)[of[order]]
         first = order[place < need[of[order]]]
         keys.append(content[first])
         owners.append(of[first])
-    return (np.concatenate(keys), np.concatenate(owners)) if keys else (np.zeros(0, np.uint64), np.zeros(0, np.int64))
+    return np.concatenate(keys), np.concatenate(owners)
+
+
+def bucket_ranks(source: DataFrame, percent: int, words: int) -> np.ndarray:
+    """The place of each bucket when those with the fewest segments of all texts come first."""
+    def count(batches):
+        total = np.zeros(1 << COUNT_BITS, np.int64)
+        for _, texts in text_blocks(batches):
+            hashes, sizes = shingle_sets(texts, words)
+            for content, _ in filled_segments(hashes, sizes[sizes > 0], percent):
+                total += np.bincount(buckets(content), minlength=len(total))
+        at = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(at, pa.int32()), pa.array(total[at])], ["bucket", "n"])
+
+    found = source.select("key", "text").mapInArrow(count, "bucket int, n long").groupBy("bucket").agg(F.sum("n").alias("n")).toPandas()
+    total = np.zeros(1 << COUNT_BITS, np.int64)
+    total[found["bucket"]] = found["n"]
+    ranks = np.empty(len(total), np.int64)
+    ranks[np.argsort(total, kind="stable")] = np.arange(len(total))
+    return ranks
 
 
 def text_blocks(batches):
@@ -100,8 +136,8 @@ def text_blocks(batches):
         yield keys, texts
 
 
-def describe_sets(batches, words: int, percent: int):
-    """A row for each text: its set's size, id, segment keys and counts by part."""
+def describe_sets(batches, words: int, percent: int, ranks: np.ndarray):
+    """A row for each text: its set's size, id, segment keys, counts by part and sketch."""
     for keys, texts in text_blocks(batches):
         hashes, sizes = shingle_sets(texts, words)
         filled = np.flatnonzero(sizes)
@@ -109,19 +145,25 @@ def describe_sets(batches, words: int, percent: int):
         ids = np.zeros(len(texts), np.uint64)
         filed = np.zeros(len(texts), np.int64)
         parts = np.zeros((len(texts), 1 << PARTS_BITS), np.int64)
+        odd = np.zeros((len(texts), 64 * SKETCH_LONGS), np.int64)
         segments = np.zeros(0, np.int64)
         if len(filled):
             ids[filled] = np.add.reduceat(mix(hashes + np.uint64(1)), np.cumsum(n) - n)
-            segment, owner = segment_keys(hashes, n, percent)
+            segment, owner = segment_keys(hashes, n, percent, ranks)
             segments = segment[np.argsort(owner, kind="stable")].view(np.int64)
             filed[filled] = np.bincount(owner, minlength=len(n))
             part = (hashes >> np.uint64(8)).astype(np.int64) & ((1 << PARTS_BITS) - 1)
             parts = np.bincount((np.repeat(filled, n) << PARTS_BITS) | part, minlength=parts.size).reshape(parts.shape)
+            bit = (hashes >> np.uint64(16)).astype(np.int64) % odd.shape[1]
+            odd = np.bincount(np.repeat(filled, n) * odd.shape[1] + bit, minlength=odd.size).reshape(odd.shape) & 1
+        sketches = pa.array(np.packbits(odd.astype(np.uint8), axis=1).view(np.int64).ravel())
+        sketch_ends = pa.array(np.arange(len(texts) + 1) * SKETCH_LONGS, pa.int32())
         ends = pa.array(np.append(0, np.cumsum(filed)), pa.int32())
         counts = pa.array([row.tobytes() for row in np.minimum(parts, 255).astype(np.uint8)], pa.binary())
         yield pa.RecordBatch.from_arrays(
-            [pa.array(keys), pa.array(sizes), pa.array(ids.view(np.int64)), pa.ListArray.from_arrays(ends, pa.array(segments)), counts],
-            ["key", "size", "set", "segments", "parts"])
+            [pa.array(keys), pa.array(sizes), pa.array(ids.view(np.int64)), pa.ListArray.from_arrays(ends, pa.array(segments)), counts,
+             pa.ListArray.from_arrays(sketch_ends, sketches)],
+            ["key", "size", "set", "segments", "parts", "sketch"])
 
 
 def whole_sets(batches, words: int):
@@ -207,8 +249,9 @@ def link_similar(df: DataFrame, percent: int = 80, words: int = 5, key: str = "d
         raise ValueError(f"percent must be {LOWEST_PERCENT} or more")
     source = df.select(df[key].alias("key"), df[text].cast("binary").alias("text"))
     kind = source.schema["key"].dataType.simpleString()
+    ranks = df.sparkSession.sparkContext.broadcast(bucket_ranks(source, percent, words))
     described = source.mapInArrow(
-        lambda batches: describe_sets(batches, words, percent), f"key {kind}, size long, set long, segments array<long>, parts binary")
+        lambda batches: describe_sets(batches, words, percent, ranks.value), f"key {kind}, size long, set long, segments array<long>, parts binary, sketch array<long>")
     # Read several times, a few columns each, so it is written as a table.
     path = new_work_dir(df.sparkSession, "shingle-sets")
     described.write.parquet(path)
@@ -218,7 +261,7 @@ def link_similar(df: DataFrame, percent: int = 80, words: int = 5, key: str = "d
                                  .mapInArrow(members, "segment long, size long, set long, leader long, leader_size long"))
     candidates = shared.select("set").distinct()
     # Copies have one set; the first of them stands for all.
-    sets = described.join(candidates, "set", "left_semi").groupBy("set").agg(F.min("key").alias("key"), F.first("size").alias("size"), F.first("parts").alias("parts"))
+    sets = described.join(candidates, "set", "left_semi").groupBy("set").agg(F.min("key").alias("key"), F.first("size").alias("size"), F.first("parts").alias("parts"), F.first("sketch").alias("sketch"))
     sets = reliable_checkpoint(sets)
     near = lambda small, large: F.col(small) * 100 >= F.col(large) * percent
     first = shared.filter((F.col("set") != F.col("leader")) & near("leader_size", "size")).select(F.col("leader").alias("a"), F.col("set").alias("b")).distinct()
@@ -227,10 +270,13 @@ def link_similar(df: DataFrame, percent: int = 80, words: int = 5, key: str = "d
     # What remains: sets that share a segment, but no component yet.
     labelled = shared.join(labels.withColumnRenamed("node", "set"), "set", "left").select("segment", "size", "set", F.coalesce("component", "set").alias("component"))
     mixed = labelled.groupBy("segment").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low != high")
-    open_rows = labelled.join(mixed.select("segment"), "segment", "left_semi")
-    other = open_rows.select("segment", *[F.col(c).alias(f"other_{c}") for c in ("size", "set", "component")])
+    open_rows = labelled.join(mixed.select("segment"), "segment", "left_semi").join(sets.select("set", "sketch"), "set")
+    other = open_rows.select("segment", *[F.col(c).alias(f"other_{c}") for c in ("size", "set", "component", "sketch")])
+    # Each bit in which sketches differ stands for at least one n-gram that only one of the sets has.
+    different = sum(F.bit_count(F.col("sketch")[k].bitwiseXOR(F.col("other_sketch")[k])) for k in range(SKETCH_LONGS))
+    alike = different * (100 + percent) <= (F.col("size") + F.col("other_size")) * (100 - percent)
     apart = (F.col("component") != F.col("other_component")) & near("size", "other_size") & (F.struct("size", "set") < F.struct(F.col("other_size").alias("size"), F.col("other_set").alias("set")))
-    rest = open_rows.join(other, "segment").filter(apart).select(F.col("set").alias("a"), F.col("other_set").alias("b")).distinct()
+    rest = open_rows.join(other, "segment").filter(apart & alike).select(F.col("set").alias("a"), F.col("other_set").alias("b")).distinct()
     rest = rest.join(first, ["a", "b"], "left_anti")
     labels = components(links.union(similar_pairs(rest, sets, source, percent, words)))
     named = described.select("key", "size", "set").join(labels.withColumnRenamed("node", "set"), "set", "left").withColumn("class", F.coalesce("component", "set"))
