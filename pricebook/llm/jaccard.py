@@ -278,8 +278,13 @@ def link_similar(df: DataFrame, percent: int = 80, words: int = 5, key: str = "d
     apart = (F.col("component") != F.col("other_component")) & near("size", "other_size") & (F.struct("size", "set") < F.struct(F.col("other_size").alias("size"), F.col("other_set").alias("set")))
     rest = open_rows.join(other, "segment").filter(apart & alike).select(F.col("set").alias("a"), F.col("other_set").alias("b")).distinct()
     rest = rest.join(first, ["a", "b"], "left_anti")
-    labels = components(links.union(similar_pairs(rest, sets, source, percent, words)))
-    named = described.select("key", "size", "set").join(labels.withColumnRenamed("node", "set"), "set", "left").withColumn("class", F.coalesce("component", "set"))
+    # Components that a link joins, however many links there are between them.
+    joined = similar_pairs(rest, sets, source, percent, words)
+    for side in ("a", "b"):
+        joined = joined.join(labels.withColumnRenamed("node", side), side, "left").withColumn(side, F.coalesce("component", side)).drop("component")
+    merged = components(joined).select(F.col("node").alias("component"), F.col("component").alias("merged"))
+    named = described.select("key", "size", "set").join(labels.withColumnRenamed("node", "set"), "set", "left").withColumn("component", F.coalesce("component", "set"))
+    named = named.join(merged, "component", "left").select("key", "size", "set", F.coalesce("merged", "component").alias("class"))
     smallest = named.filter("size > 0").groupBy("class").agg(F.min("key").alias("component_id"))
     return named.join(smallest, (named["class"] == smallest["class"]) & (named["size"] > 0), "left").select(
         F.col("key").alias(key), F.col("size").alias("n_shingles"), F.coalesce("component_id", "key").alias("component_id"))
