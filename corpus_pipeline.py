@@ -21,7 +21,10 @@ VOCABULARY = "word_bpe_49k.json"
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that hold no text in any language: null, empty or without letters."""
-    predicted = language_id.identify(docs.select(F.struct(*map(docs.__getitem__, docs.columns)).alias("doc"), docs["text"]), language_id.fit(docs))
+    model = language_id.fit(docs)
+    if not model.languages:  # without labels every text is unknown, also a clean one
+        return language_id.with_letters(docs)
+    predicted = language_id.identify(docs.select(F.struct(*map(docs.__getitem__, docs.columns)).alias("doc"), docs["text"]), model)
     return predicted.filter(F.col("lang_pred") != language_id.UNKNOWN).select("doc.*")
 
 

@@ -137,3 +137,13 @@ def identify(df: DataFrame, model: Model, text: str = "text", predicted: str = "
                 yield pa.RecordBatch.from_arrays([*(part.column(c) for c in kept), pa.array(names, pa.string()), pa.array(scores)], [*kept, predicted, score])
 
     return df.mapInArrow(run, schema)
+
+
+def with_letters(df: DataFrame, text: str = "text") -> DataFrame:
+    """The rows whose text holds a letter, whatever its language."""
+    def run(batches):
+        for batch in batches:
+            for part, texts in text_blocks(batch, text):
+                yield part.filter(pa.array([any(map(str.isalpha, t)) for t in texts], pa.bool_()))
+
+    return df.mapInArrow(run, df.schema)
