@@ -15,16 +15,28 @@ LOWERED = np.where((_BYTES >= 65) & (_BYTES <= 90), _BYTES + 32, _BYTES).astype(
 
 
 def word_hashes(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Hash and start of every word of a text given as bytes; A-Z count as a-z."""
+    """Hash and start of every word of a text given as bytes; A-Z count as a-z.
+
+    Words of more than LONGEST bytes are hashed in parts of that size.
+    """
     inside = np.concatenate([[False], ~SPACES[data], [False]])
     starts, ends = np.flatnonzero(inside[1:] & ~inside[:-1]), np.flatnonzero(~inside[1:] & inside[:-1])
-    if len(data) <= LONGEST:
-        return mix(run_hashes(running_sums(LOWERED[data]), starts, ends)), starts
-    cut = starts[np.searchsorted(ends, LONGEST, side="right") :][:1]
-    if not len(cut) or not cut[0]:
-        raise ValueError(f"a word has more than {LONGEST} bytes")
-    (a, b), (c, d) = word_hashes(data[: cut[0]]), word_hashes(data[cut[0] :])
-    return np.append(a, c), np.append(b, d + cut[0])
+    hashes = np.empty(len(starts), np.uint64)
+    done = 0
+    while done < len(starts):
+        low = starts[done]
+        upto = int(np.searchsorted(ends, low + LONGEST, side="right"))
+        if upto > done:
+            sums = running_sums(LOWERED[data[low : ends[upto - 1]]])
+            hashes[done:upto] = mix(run_hashes(sums, starts[done:upto] - low, ends[done:upto] - low))
+        else:
+            upto, total = done + 1, np.zeros(1, np.uint64)
+            for at in range(low, ends[done], LONGEST):
+                sums = running_sums(LOWERED[data[at : min(at + LONGEST, ends[done])]])
+                total = mix(total + run_hashes(sums, np.array([0]), np.array([len(sums) - 1])))
+            hashes[done] = total[0]
+        done = upto
+    return hashes, starts
 
 
 def shingle_sets(texts: list[bytes], words: int) -> tuple[np.ndarray, np.ndarray]:
