@@ -9,7 +9,10 @@ one.  Strings are judged on the input and never cross documents.
    one row in 35 bytes is shuffled, and equal strings always meet.
 2. Where whole neighbourhoods of an anchor are equal, all but the first go.
 3. The first of each different neighbourhood may still share some strings with
-   others.  Their text is fetched, and suffix arrays of it show which.
+   others.  Their text is fetched, and suffix arrays of it show which.  Where an
+   anchor has more text than one array takes (a phrase or the edge of a passage
+   that many documents quote), each string is filed under two hashes of its own
+   instead, so that no task holds the anchor's texts.
 4. Documents are joined with their spans and cut.
 
 Null texts count as empty.  Keys must be unique; other columns are kept.
@@ -19,6 +22,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -30,8 +34,10 @@ from pricebook.session import reliable_checkpoint
 ANCHOR_BYTES = 32
 #: Strings whose anchors are found at once.
 BLOCK_BYTES = 1 << 19
-#: Text, in bytes, that one suffix array is built over at most, unless one anchor has more.
+#: Text, in bytes, from which on a suffix array takes no further anchor; an anchor with more is split by window.
 SUFFIX_BYTES = 1 << 20
+#: Numbers that stand for the bytes in a window's second hash.
+SECOND_CODES = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(0x9FB21C651E98DF25))
 
 
 def anchors(data: np.ndarray, last: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
@@ -177,8 +183,53 @@ def _window_hashes(data: np.ndarray, at: np.ndarray, length: int) -> np.ndarray:
     return mix(np.concatenate(out)) if out else np.zeros(0, np.uint64)
 
 
+def split_crowded(batches, length: int):
+    """Rows (anchor, other, key, start, windows, text): of a crowded anchor one for each window, without text.
+
+    Such a window has its own two hashes as ``anchor`` and ``other``.  Windows that
+    stand earlier in the same block are settled here: they come in runs that give
+    their number as ``windows``, which is 0 for all other rows.
+    """
+    names = ["anchor", "other", "key", "start", "windows", "text"]
+
+    def windows(rows: pa.RecordBatch):
+        keys, starts, texts = (rows.column(c).to_pylist() for c in ("key", "start", "text"))
+        data = np.frombuffer(b"".join(texts), np.uint8)
+        sizes = np.fromiter(map(len, texts), np.int64, len(texts))
+        counts = sizes - length + 1
+        owner = np.repeat(np.arange(len(texts)), counts)
+        within = np.arange(len(owner)) - np.repeat(np.cumsum(counts) - counts, counts)
+        at = within + (np.cumsum(sizes) - sizes)[owner]
+        one, two = _window_hashes(data, at, length), _window_hashes(SECOND_CODES[data], at, length)
+        place = np.empty(len(texts), np.int64)
+        place[sorted(range(len(texts)), key=lambda k: (keys[k], starts[k]))] = np.arange(len(texts))
+        order = np.lexsort((within, place[owner], two, one))
+        again = np.zeros(len(owner), bool)
+        again[order[1:]] = (one[order[1:]] == one[order[:-1]]) & (two[order[1:]] == two[order[:-1]])
+        # A run of settled windows is one row, under a number of its own.
+        begins = again & ~np.append(False, again[:-1] & (owner[1:] == owner[:-1]))
+        number = np.bincount(np.cumsum(begins)[again] - 1, minlength=int(begins.sum()))
+        one[begins] = mix(one[begins] + np.flatnonzero(begins).astype(np.uint64))
+        settled = np.zeros(len(owner), np.int32)
+        settled[begins] = number
+        sent = np.flatnonzero(begins | ~again)
+        return pa.RecordBatch.from_arrays(
+            [pa.array(one[sent].view(np.int64)), pa.array(two[sent].view(np.int64)), rows.column("key").take(pa.array(owner[sent])),
+             pa.array(np.array(starts, np.int64)[owner[sent]] + within[sent]), pa.array(settled[sent]), pa.nulls(len(sent), pa.binary())], names)
+
+    for batch in batches:
+        crowded = batch.column("crowded")
+        whole = batch.filter(pc.invert(crowded))
+        yield pa.RecordBatch.from_arrays(
+            [whole.column("anchor"), pa.array(np.zeros(whole.num_rows, np.int64)), whole.column("key"), whole.column("start"), pa.array(np.zeros(whole.num_rows, np.int32)), whole.column("text")], names)
+        split = batch.filter(crowded)
+        step = max(1, BLOCK_BYTES // (2 * length))
+        for low in range(0, split.num_rows, step):
+            yield windows(split.slice(low, step))
+
+
 def compare_texts(batches, length: int):
-    """Removed windows (key, start, windows) of neighbourhoods that come with their text, all of an anchor together."""
+    """Removed windows (key, start, windows), from the rows of ``split_crowded`` in order of anchor, other and place."""
     def rows(held: list[tuple]):
         held.sort(key=lambda r: (r[1], r[2]))
         out = []
@@ -190,8 +241,19 @@ def compare_texts(batches, length: int):
             yield pa.RecordBatch.from_arrays([pa.array(column, kind) for column, kind in zip(zip(*out), (None, pa.int64(), pa.int32()))], ["key", "start", "windows"])
 
     held, size, anchor = [], 0, None
+    window = (None, None)
     for batch in batches:
-        for row in zip(*(batch.column(c).to_pylist() for c in ("anchor", "key", "start", "text"))):
+        single = pc.is_null(batch.column("text"))
+        hashed = batch.filter(single)
+        if hashed.num_rows:
+            # The first row of a window stays, and every later one goes.
+            one, two, number = (hashed.column(c).to_numpy() for c in ("anchor", "other", "windows"))
+            again = np.append((one[0], two[0]) == window, (one[1:] == one[:-1]) & (two[1:] == two[:-1]))
+            window = (one[-1], two[-1])
+            gone = pa.array(again | (number > 0))
+            yield pa.RecordBatch.from_arrays([hashed.column("key"), hashed.column("start"), pa.array(np.maximum(number, 1))], ["key", "start", "windows"]).filter(gone)
+        texts = batch.filter(pc.invert(single))
+        for row in zip(*(texts.column(c).to_pylist() for c in ("anchor", "key", "start", "text"))):
             if size >= SUFFIX_BYTES and row[0] != anchor:
                 yield from rows(held)
                 held, size = [], 0
@@ -201,17 +263,28 @@ def compare_texts(batches, length: int):
     yield from rows(held)
 
 
+def unclear_texts(documents: DataFrame, unclear: DataFrame, length: int, key_column: str, text_column: str) -> DataFrame:
+    """The rows to look into with their ``text``, and whether their anchor is ``crowded``: has more text than a suffix array takes."""
+    size = F.sum(F.col("windows") + F.lit(length - 1))
+    # Each has SUFFIX_BYTES of text at least, so there are few.
+    crowded = unclear.groupBy("anchor").agg(size.alias("size")).filter(F.col("size") > SUFFIX_BYTES).select("anchor", F.lit(True).alias("crowded"))
+    marked = unclear.join(F.broadcast(crowded), "anchor", "left").withColumn("crowded", F.coalesce("crowded", F.lit(False)))
+    places = marked.groupBy("key").agg(F.collect_list(F.struct("anchor", "start", "windows", "crowded")).alias("places"))
+    found = documents.select(key_column, text_column).join(places, F.col(key_column) == F.col("key"))
+    places = found.select("key", F.col(text_column).alias("text"), F.explode("places").alias("place"))
+    text = F.expr(f"substring(cast(text as binary), cast(place.start + 1 as int), place.windows + {length - 1})")
+    return places.select("place.anchor", "place.crowded", "key", "place.start", text.alias("text"))
+
+
 def repeated_spans(documents: DataFrame, length: int, key_column: str, text_column: str) -> DataFrame:
     """Windows to remove from the documents: ``key``, first ``start`` and number of ``windows``."""
     key = documents.schema[key_column].dataType.simpleString()
     rows = documents.select(F.col(key_column).alias("key"), F.col(text_column).alias("text")).mapInArrow(lambda batches: anchor_rows(batches, length), f"anchor long, near long, key {key}, start long, windows int")
     ordered = rows.repartition("anchor").sortWithinPartitions("anchor", "near", "key", "start")
     compared = reliable_checkpoint(ordered.mapInArrow(compare_neighbourhoods, f"anchor long, key {key}, start long, windows int"))
-    unclear = compared.filter("anchor is not null").groupBy("key").agg(F.collect_list(F.struct("anchor", "start", "windows")).alias("places"))
-    found = documents.select(key_column, text_column).join(unclear, F.col(key_column) == F.col("key"))
-    places = found.select("key", F.col(text_column).alias("text"), F.explode("places").alias("place"))
-    texts = places.select("place.anchor", "key", "place.start", F.expr(f"substring(cast(text as binary), cast(place.start + 1 as int), place.windows + {length - 1})").alias("text"))
-    shared = texts.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(lambda batches: compare_texts(batches, length), f"key {key}, start long, windows int")
+    texts = unclear_texts(documents, compared.filter("anchor is not null"), length, key_column, text_column)
+    split = texts.mapInArrow(lambda batches: split_crowded(batches, length), f"anchor long, other long, key {key}, start long, windows int, text binary")
+    shared = split.repartition("anchor").sortWithinPartitions("anchor", "other", "key", "start").mapInArrow(lambda batches: compare_texts(batches, length), f"key {key}, start long, windows int")
     return compared.filter("anchor is null").select("key", "start", "windows").unionByName(shared)
 
 
