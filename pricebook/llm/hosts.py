@@ -4,7 +4,8 @@ A rule names a host and the start of a path; it fits the host, its subdomains
 and every path that starts so, and the longest fitting rule decides.  Hosts
 without a rule are judged by the link graph.  Trust is a personalised PageRank
 that starts at hosts with an allowing rule and follows the links; distrust
-starts at blocked hosts and follows them backwards, to whoever links there.  A
+starts at blocked hosts, also those that are only linked to, and follows the links
+backwards, to whoever links there.  A
 host whose distrust exceeds its trust by the given factor is blocked.
 
 A URL that is null or holds no ``://`` has an empty host and path, fits no rule
@@ -83,10 +84,12 @@ def judge(pages: DataFrame, rules: list[Rule], url: str = "url", content: str =
     ruled = named.drop(content).withColumn("ruling", ruling(rules, F.col("host"), F.col("path")))
     # A rule for some paths says nothing against the rest of a host, so only rules for whole hosts start distrust.
     whole = ruling([r for r in rules if r.path in ("", "/")], F.col("host"), F.lit("/"))
-    allowed = F.avg(F.when(F.col("ruling.verdict") == "allow", 1.0).otherwise(0.0))
-    seeds = ruled.filter("host != ''").groupBy("host").agg(allowed.alias("allow"))
-    seeds = reliable_checkpoint(seeds.withColumn("block", F.when(whole["verdict"] == "block", 1.0).otherwise(0.0)))
     links = reliable_checkpoint(host_links(named, content))
+    allowed = F.when(F.col("ruling.verdict") == "allow", 1.0).otherwise(0.0)
+    # Most hosts that are linked to have no page here, but may be blocked all the same.
+    known = ruled.filter("host != ''").select("host", allowed.alias("allow")).unionByName(links.select(F.col("target").alias("host"), F.lit(None).cast("double").alias("allow")))
+    seeds = known.groupBy("host").agg(F.avg("allow").alias("allow"))
+    seeds = reliable_checkpoint(seeds.withColumn("block", F.when(whole["verdict"] == "block", 1.0).otherwise(0.0)))
     rounds = 0 if links.isEmpty() else ROUNDS  # without links, nothing spreads
     trust = spread(links, seeds.select("host", F.col("allow").alias("start")).filter("start > 0"), "source", "target", rounds).withColumnRenamed("score", "trust")
     distrust = spread(links, seeds.select("host", F.col("block").alias("start")).filter("start > 0"), "target", "source", rounds).withColumnRenamed("score", "distrust")

@@ -40,6 +40,17 @@ def test_rules_come_first_and_distrust_follows_links_backwards(spark):
                      4: ("friend.org", "", None, "allow"), 5: ("", "", None, "allow"), 6: ("", "", None, "allow"), 7: ("good.com", "/other", None, "allow")}
 
 
+def verdicts(spark, linked: dict[str, list[str]]) -> dict[str, str]:
+    """The verdict on one page of each host, which links to the given hosts; all of net is blocked."""
+    rows = [(f"https://{host}/", "".join(f'<a href="https://{t}/">' for t in targets)) for host, targets in linked.items()]
+    judged = hosts.judge(spark.createDataFrame(rows, "url string, html string"), [hosts.Rule("block", "net", "/")])
+    return {r["host"]: r["verdict"] for r in judged.collect()}
+
+
+def test_distrust_starts_at_blocked_hosts_without_pages(spark):
+    assert verdicts(spark, {"farm.org": ["bad.net", "worse.net"], "clean.org": ["other.org"]}) == {"farm.org": "block", "clean.org": "allow"}
+
+
 def test_nearest_vectors_equal_brute_force(spark):
     rng = np.random.default_rng(3)
     vectors = rng.standard_normal((700, 8)).round(1)
