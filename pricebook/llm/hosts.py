@@ -5,8 +5,10 @@ and every path that starts so, and the longest fitting rule decides.  Hosts
 without a rule are judged by the link graph.  Trust is a personalised PageRank
 that starts at hosts with an allowing rule and follows the links; distrust
 starts at blocked hosts, also those that are only linked to, and follows the links
-backwards, to whoever links there.  A
-host whose distrust exceeds its trust by the given factor is blocked.
+backwards: a host takes it from those it links to, in proportion to their share of
+its links to other hosts.  A host is blocked if its distrust exceeds its trust by the
+given factor and is at least LEAST_DISTRUST of a blocked host's, so a few bad links
+among many good ones block nothing.
 
 A URL that is null or holds no ``://`` has an empty host and path, fits no rule
 and is allowed, as is a host that no trust or distrust reaches.
@@ -22,11 +24,14 @@ from pyspark.sql import functions as F
 from pricebook.session import reliable_checkpoint
 
 DAMPING = 0.85
-ROUNDS = 10
+#: Scores have settled when a round changes none by more than this part of what a seed starts with.
+SETTLED = 1e-3
 #: Rounds between two written copies of the scores.
 ROUNDS_PER_CHECKPOINT = 5
 #: A host is blocked if its distrust is more than this many times its trust.
 DISTRUST_FACTOR = 1.0
+#: ... and at least this part of a blocked host's: three fifths of its links lead to such hosts, or all do within four steps.
+LEAST_DISTRUST = 0.5
 LINK = r"""(?i)\b(?:href|src)\s*=\s*["']?\s*(?:https?:)?//([^/?#"'\s<>]+)"""
 CAPITALS, SMALL = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
@@ -62,19 +67,25 @@ def host_links(pages: DataFrame, content: str = "html") -> DataFrame:
     return links.groupBy("source", "target").agg(F.count("*").alias("links"))
 
 
-def spread(links: DataFrame, seeds: DataFrame, source: str, target: str, rounds: int = ROUNDS, damping: float = DAMPING) -> DataFrame:
-    """Personalised PageRank (``host``, ``score``) from ``seeds`` (``host``, ``start``) along ``source`` to ``target``."""
-    totals = links.groupBy(source).agg(F.sum("links").alias("total"))
-    steps = links.join(totals, source).select(F.col(source).alias("host"), F.col(target).alias("next"), (F.col("links") / F.col("total")).alias("share"))
-    steps = reliable_checkpoint(steps)
+def spread(steps: DataFrame, seeds: DataFrame, damping: float = DAMPING) -> DataFrame:
+    """Settled scores (``host``, ``score``) that start at ``seeds`` (``host``, ``start``) and pass ``share`` of themselves from ``host`` to ``next``."""
     start = seeds.select("host", (F.col("start") * (1 - damping)).alias("score"))
-    scores = seeds.select("host", F.col("start").alias("score"))
-    for k in range(1, rounds + 1):
+    steps = reliable_checkpoint(steps)
+    if steps.isEmpty():
+        return start
+    scores, rounds = start, 0
+    while True:
         passed = scores.join(steps, "host").select(F.col("next").alias("host"), (F.col("score") * F.col("share") * damping).alias("score"))
-        scores = start.unionByName(passed).groupBy("host").agg(F.sum("score").alias("score"))
-        if k % ROUNDS_PER_CHECKPOINT == 0:
-            scores = reliable_checkpoint(scores)
-    return scores
+        now = start.unionByName(passed).withColumn("before", F.lit(0.0))
+        before = scores.select("host", F.lit(0.0).alias("score"), F.col("score").alias("before"))
+        rounds += 1
+        if rounds % ROUNDS_PER_CHECKPOINT:
+            scores = now.groupBy("host").agg(F.sum("score").alias("score"))
+            continue
+        both = reliable_checkpoint(now.unionByName(before).groupBy("host").agg(F.sum("score").alias("score"), F.sum("before").alias("before")))
+        scores = both.select("host", "score")
+        if both.filter(F.abs(F.col("score") - F.col("before")) > SETTLED * (1 - damping)).isEmpty():
+            return scores
 
 
 def judge(pages: DataFrame, rules: list[Rule], url: str = "url", content: str = "html", factor: float = DISTRUST_FACTOR) -> DataFrame:
@@ -90,9 +101,14 @@ def judge(pages: DataFrame, rules: list[Rule], url: str = "url", content: str =
     known = ruled.filter("host != ''").select("host", allowed.alias("allow")).unionByName(links.select(F.col("target").alias("host"), F.lit(None).cast("double").alias("allow")))
     seeds = known.groupBy("host").agg(F.avg("allow").alias("allow"))
     seeds = reliable_checkpoint(seeds.withColumn("block", F.when(whole["verdict"] == "block", 1.0).otherwise(0.0)))
-    rounds = 0 if links.isEmpty() else ROUNDS  # without links, nothing spreads
-    trust = spread(links, seeds.select("host", F.col("allow").alias("start")).filter("start > 0"), "source", "target", rounds).withColumnRenamed("score", "trust")
-    distrust = spread(links, seeds.select("host", F.col("block").alias("start")).filter("start > 0"), "target", "source", rounds).withColumnRenamed("score", "distrust")
-    blocked = distrust.join(trust, "host", "left").filter(F.col("distrust") > factor * F.coalesce("trust", F.lit(0.0))).select("host", F.lit("block").alias("spread"))
+    trusted, distrusted = (seeds.select("host", F.col(c).alias("start")).filter("start > 0") for c in ("allow", "block"))
+    totals = links.groupBy("source").agg(F.sum("links").alias("total"))
+    shares = links.join(totals, "source").select("source", "target", (F.col("links") / F.col("total")).alias("share"))
+    trust = spread(shares.select(F.col("source").alias("host"), F.col("target").alias("next"), "share"), trusted).withColumnRenamed("score", "trust")
+    # Blocked hosts take no distrust from each other, so all of them count the same.
+    others = shares.join(distrusted.select(F.col("host").alias("source")), "source", "left_anti")
+    distrust = spread(others.select(F.col("target").alias("host"), F.col("source").alias("next"), "share"), distrusted).withColumnRenamed("score", "distrust")
+    enough = (F.col("distrust") > factor * F.coalesce("trust", F.lit(0.0))) & (F.col("distrust") >= LEAST_DISTRUST * (1 - DAMPING))
+    blocked = distrust.join(trust, "host", "left").filter(enough).select("host", F.lit("block").alias("spread"))
     return ruled.join(blocked, "host", "left").select(
         *[c for c in ruled.columns if c not in ("ruling", "host", "path")], "host", "path", F.col("ruling.rule").alias("rule"), F.coalesce("ruling.verdict", "spread", F.lit("allow")).alias("verdict"))

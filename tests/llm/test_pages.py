@@ -51,6 +51,13 @@ def test_distrust_starts_at_blocked_hosts_without_pages(spark):
     assert verdicts(spark, {"farm.org": ["bad.net", "worse.net"], "clean.org": ["other.org"]}) == {"farm.org": "block", "clean.org": "allow"}
 
 
+def test_few_links_towards_blocked_hosts_block_nothing(spark):
+    chain = {f"c{k}.org": [f"c{k - 1}.org"] for k in range(2, 15)}
+    found = verdicts(spark, {"bad.net": [], "news.org": ["bad.net", *(f"good{k}.org" for k in range(19))], "c1.org": ["bad.net"], **chain})
+    assert found.pop("bad.net") == "block" and found.pop("news.org") == "allow"
+    assert found == {f"c{k}.org": "block" if k <= 4 else "allow" for k in range(1, 15)}
+
+
 def test_nearest_vectors_equal_brute_force(spark):
     rng = np.random.default_rng(3)
     vectors = rng.standard_normal((700, 8)).round(1)
