@@ -2,8 +2,8 @@
 
 Texts are lower-cased and reduced to letters and word boundaries; runs of two
 and three characters are hashed into a fixed number of buckets.  Training
-counts them per language over at most ``sample_per_language`` labelled rows or so
-(chosen by a hash of their text, so the same rows give the same model), with one
+counts them per language over about ``sample_per_language`` different labelled texts at
+most (chosen by their hash, so the same texts give the same model, however many copies there are), with one
 aggregation whose result is bounded by languages times buckets.  The matrix of log probabilities
 is broadcast, and whole texts are scored in batches by summing its rows.
 
@@ -28,7 +28,7 @@ BUCKET_BITS = 16
 GRAM_SIZES = (2, 3)
 #: Added to every count, so that unseen n-grams keep a probability.
 SMOOTHING = 0.5
-#: Labelled rows per language that a model is fitted on, about.
+#: Different labelled texts per language that a model is fitted on, about.
 SAMPLE_PER_LANGUAGE = 4000
 # Characters handled at once, so that a long text needs no more memory than a short one.
 SPAN = 1 << 19
@@ -94,18 +94,18 @@ class Model:
 
 
 def fit(labelled: DataFrame, text: str = "text", lang: str = "lang", sample_per_language: int = SAMPLE_PER_LANGUAGE) -> Model:
-    """Count n-grams per language over about ``sample_per_language`` rows of each.
+    """Count n-grams per language over about ``sample_per_language`` different texts of each.
 
-    Languages that have no more labelled rows than that are learnt from all of them.
+    Languages that have no more labelled texts than that are learnt from all of them.
     """
     rows = labelled.select(labelled[text].alias("text"), labelled[lang].alias("lang")).filter("text is not null and lang is not null")
-    sizes = {r["lang"]: r["n"] for r in rows.groupBy("lang").agg(F.count("*").alias("n")).collect()}
+    sizes = {r["lang"]: r["n"] for r in rows.groupBy("lang").agg(F.countDistinct(F.xxhash64("text")).alias("n")).collect()}
     languages = sorted(sizes)
     if not languages:
         return Model([], np.zeros((0, 1 << BUCKET_BITS)))
     number = {name: k for k, name in enumerate(languages)}
     limits = F.create_map(*[F.lit(x) for name, n in sizes.items() for x in (name, min(1 << 30, (sample_per_language << 30) // n))])
-    chosen = rows.filter(F.pmod(F.xxhash64("text"), F.lit(1 << 30)) < limits[F.col("lang")])
+    chosen = rows.filter(F.pmod(F.xxhash64("text"), F.lit(1 << 30)) < limits[F.col("lang")]).distinct()
 
     def count(batches):
         counts = np.zeros((len(languages), 1 << BUCKET_BITS), np.int64)

@@ -66,6 +66,13 @@ def test_language_is_learnt_and_unknown_without_letters(spark):
     assert {r["lang_pred"] for r in language_id.identify(df, language_id.fit(df.filter("lang is null"))).collect()} == {"und"}
 
 
+def test_copies_do_not_change_the_language_model(spark):
+    texts = [(" ".join(words(5, k)), "ab"[k % 2]) for k in range(80)]
+    fit = lambda rows: language_id.fit(spark.createDataFrame(rows, "text string, lang string"), sample_per_language=20)
+    once, often = fit(texts), fit(texts * 50)
+    assert np.ptp(once.log_probability, 1).min() > 0 and np.array_equal(once.log_probability, often.log_probability)
+
+
 def test_suffix_array_sorts_suffixes():
     rng = random.Random(2)
     for _ in range(300):
