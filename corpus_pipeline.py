@@ -35,11 +35,11 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut every string of 100 bytes that also starts earlier in the corpus; half characters at the edges go too."""
-    cut = repeats.remove_repeats(docs)
-    text = F.replace(F.make_valid_utf8(F.col("kept").cast("string")), F.lit("�"), F.lit(""))
-    left = cut.withColumn("text", text)
-    return (left.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else left).select(docs.columns)
+    """Cut every string of 100 bytes that also starts earlier in the corpus; characters cut through at the edges go too."""
+    cut = repeats.remove_repeats(docs, characters=True)
+    shorter, left = F.size("removed") > 0, F.col("kept").cast("string")
+    changed = {"text": left, "n_chars": F.length(left).cast("long")}
+    return cut.select([F.when(shorter, changed[c]).otherwise(F.col(c)).alias(c) if c in changed else c for c in docs.columns])
 
 
 def pack_into_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -300,9 +300,20 @@ def cut(text: bytes, spans: list[tuple[int, int]]) -> tuple[bytes, list[tuple[in
     return b"".join([text[a:b] for a, b in zip(edges[::2], edges[1::2])]), [tuple(s) for s in joined]
 
 
-def remove_repeats(df: DataFrame, length: int = 100, key: str = "doc_id", text: str = "text") -> DataFrame:
+def whole_characters(text: bytes, start: int, end: int) -> tuple[int, int]:
+    """The span of UTF-8 text, widened to the characters that it cuts through."""
+    inside = lambda at: at < len(text) and text[at] & 0xC0 == 0x80
+    while start and inside(start):
+        start -= 1
+    while inside(end):
+        end += 1
+    return start, end
+
+
+def remove_repeats(df: DataFrame, length: int = 100, key: str = "doc_id", text: str = "text", characters: bool = False) -> DataFrame:
     """Add ``kept`` (the remaining bytes) and ``removed`` (spans of start and end, in bytes) to every row.
 
+    With ``characters``, a character of which any byte is removed goes as a whole.
     Rows without a key are returned whole and are compared with nothing.
     """
     kept = [c for c in df.columns if c not in ("kept", "removed")]
@@ -320,7 +331,8 @@ def remove_repeats(df: DataFrame, length: int = 100, key: str = "doc_id", text:
         for batch in batches:
             texts, removed = [], []
             for data, found in zip(batch.column(read), batch.column("spans").to_pylist()):
-                left, joined = cut(as_bytes(data), [(s["start"], s["end"]) for s in found or ()])
+                whole, places = as_bytes(data), [(s["start"], s["end"]) for s in found or ()]
+                left, joined = cut(whole, [whole_characters(whole, *p) for p in places] if characters else places)
                 texts.append(left)
                 removed.append([{"start": a, "end": b} for a, b in joined])
             kinds = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
