@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 # A plain decimal or scientific number; no grouping separators, no NaN or infinity words.
 NUMBER_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+# At most 17 digits before the point and 20 after it, without an exponent.
+SHORT_NUMBER_PATTERN = r"^[+-]?[0-9]{1,17}(\.[0-9]{0,20})?$"
 _NUMBER_PARTS = r"^([+-]?)([0-9]*)\.?([0-9]*)(?:[eE]([+-]?[0-9]+))?$"
 # A double has at most 309 digits before the point and 1074 after it.
 _MOST_SHIFTED = 1100
@@ -36,18 +38,38 @@ def strip_space(text) -> Column:
     return F.regexp_replace(_col(text), r"^\s+|\s+$", "")
 
 
-def written_digits(number) -> tuple[Column, Column, Column]:
-    """Sign, digits before and digits after the point of a number's text, its exponent written out.
+def once(value, use) -> Column:
+    """``use(value)``, with ``value`` computed a single time however often ``use`` names it.
 
-    No digit is lost.  The text must match ``NUMBER_PATTERN``.
+    Naming a column expression twice writes it into the plan twice.  A lambda's argument is a value instead.
     """
-    sign, whole, fraction, exponent = (F.regexp_extract(_col(number), _NUMBER_PARTS, k) for k in range(1, 5))
-    shift = F.coalesce(exponent.try_cast("int"), F.when(exponent.startswith("-"), F.lit(-_MOST_SHIFTED)), F.lit(0))
-    point = F.length(whole) + F.greatest(F.lit(-_MOST_SHIFTED), F.least(F.lit(_MOST_SHIFTED), shift))
-    digits = F.concat(F.repeat(F.lit("0"), F.greatest(-point, F.lit(0))), whole, fraction)
-    point = F.greatest(point, F.lit(0))
-    digits = F.rpad(digits, F.greatest(F.length(digits), point), "0")
-    return sign, F.substring(digits, F.lit(1), point), F.substring(digits, point + 1, F.length(digits))
+    return F.get(F.transform(F.array(value), use), 0)
+
+
+def written_digits(number) -> Column:
+    """A number's text as a struct of its ``sign``, the digits before the point (``whole``) and after it (``fraction``).
+
+    The exponent is written out and no digit is lost.  The text must match ``NUMBER_PATTERN``.
+    """
+    names = ("sign", "whole", "fraction", "exponent")
+    parts = F.struct(*[F.regexp_extract(_col(number), _NUMBER_PARTS, k).alias(name) for k, name in enumerate(names, 1)])
+
+    def place_point(p):
+        shift = F.coalesce(p["exponent"].try_cast("int"), F.when(p["exponent"].startswith("-"), F.lit(-_MOST_SHIFTED)), F.lit(0))
+        point = F.length(p["whole"]) + F.greatest(F.lit(-_MOST_SHIFTED), F.least(F.lit(_MOST_SHIFTED), shift))
+        return F.struct(p["sign"].alias("sign"), F.concat(p["whole"], p["fraction"]).alias("digits"), point.alias("point"))
+
+    def fill_with_zeros(p):
+        zeros = F.repeat(F.lit("0"), F.greatest(-p["point"], F.lit(0)))
+        point = F.greatest(p["point"], F.lit(0))
+        digits = F.concat(zeros, F.rpad(p["digits"], F.greatest(F.length(p["digits"]), point), "0"))
+        return F.struct(p["sign"].alias("sign"), digits.alias("digits"), point.alias("point"))
+
+    def split(p):
+        return F.struct(p["sign"].alias("sign"), F.substring(p["digits"], F.lit(1), p["point"]).alias("whole"),
+                        F.substring(p["digits"], p["point"] + 1, F.length(p["digits"])).alias("fraction"))
+
+    return once(once(once(parts, place_point), fill_with_zeros), split)
 
 
 def decimal_text_to_money(text) -> Column:
@@ -57,9 +79,16 @@ def decimal_text_to_money(text) -> Column:
     only the third one after the point decides.  Anything that is not a number
     (empty text, ``NaN``, ``n/a``, thousands separators) gives null.
     """
-    number = strip_space(text)
-    sign, whole, fraction = written_digits(number)
-    cut = F.concat(sign, F.lit("0"), whole, F.lit("."), F.rpad(F.substring(fraction, 1, 3), 3, "0"))
-    # A number with more digits than a decimal holds has no cents as a double either.
-    exact = F.coalesce(F.round(cut.try_cast("decimal(38,3)"), 2).cast("double"), number.try_cast("double"))
-    return F.when(number.rlike(NUMBER_PATTERN), exact)
+    def exact(number):
+        cents = once(written_digits(number), lambda d: F.round(F.concat(
+            d["sign"], F.lit("0"), d["whole"], F.lit("."), F.rpad(F.substring(d["fraction"], 1, 3), 3, "0")
+        ).try_cast("decimal(38,3)"), 2).cast("double"))
+        # A number with more digits than a decimal holds has no cents as a double either.
+        return F.coalesce(cents, number.try_cast("double"))
+
+    def money(number):
+        # Nearly every price is short: a decimal then holds all its digits and needs no further look at them.
+        short = F.round(number.try_cast("decimal(38,20)"), 2).cast("double")
+        return F.when(number.rlike(SHORT_NUMBER_PATTERN), short).when(number.rlike(NUMBER_PATTERN), exact(number))
+
+    return once(strip_space(text), money)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from pricebook.functions.money import decimal_text_to_money
+from pricebook.functions.money import decimal_text_to_money, once
 
 # Only the first result's close is read; as text, so its written digits survive.
 RESPONSE_BODY_SCHEMA = "array<struct<results:array<struct<c:string>>>>"
@@ -25,7 +25,7 @@ def close_text_from_body(body) -> Column:
     """The first result's ``c`` as written, or null when the body is not valid JSON or has none."""
     # Read as the only element of an array: text after the body's end then makes the whole invalid.
     parsed = F.from_json(F.concat(F.lit("["), _col(body), F.lit("]")), RESPONSE_BODY_SCHEMA, _STRICT_JSON)
-    return F.when(F.size(parsed) == 1, F.get(F.get(parsed, 0)["results"], 0)["c"])
+    return once(parsed, lambda p: F.when(F.size(p) == 1, F.get(F.get(p, 0)["results"], 0)["c"]))
 
 
 def close_from_body(body) -> Column:

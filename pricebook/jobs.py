@@ -15,8 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricebook.functions.dates import lookback_dates
-from pricebook.operators import audit, compare, holdings, portfolio, quality, renames, responses, series
-from pricebook.plans import daily, store_jobs
+from pricebook.operators import audit, compare, holdings, portfolio, quality, renames, responses, savings, series
+from pricebook.plans import daily, repairs, store_jobs
 from pricebook.session import new_work_dir
 from pricebook.sources import exports, history_csv, store
 from pricebook.sources.tables import read_table, table_path
@@ -27,6 +27,8 @@ AS_OF = dt.date(2023, 3, 1)
 STAKE = 10000.0
 # Jobs that build store batches keep holdings without a close (as null prices) rather than stop.
 ON_MISSING = "null"
+# Below a job's own folder: names that the company list holds under several current tickers.
+NAMES = "/names_with_several_tickers"
 
 
 def _t(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -130,6 +132,11 @@ def max_drawdown(spark, tables_dir):
     return series.max_drawdown(_store(spark, tables_dir))
 
 
+def savings_plan(spark, tables_dir):
+    """What each stake is worth if equal monthly parts of it buy shares, and if all of it bought at once."""
+    return savings.savings_plan(renames.canonicalize(_store(spark, tables_dir), _t(spark, tables_dir, "ticker_renames")))
+
+
 def portfolio_value_history(spark, tables_dir):
     """Per stake and stored date, the value of the shares bought on the first date."""
     return series.portfolio_value_history(_store(spark, tables_dir))
@@ -295,15 +302,17 @@ def plan_refresh(spark, tables_dir, as_of=AS_OF):
 
 def bootstrap_store(spark, tables_dir, as_of=AS_OF, stake: float = STAKE, on_missing: str = ON_MISSING):
     """First load of a store on both lookback dates, from landed responses."""
-    path = new_work_dir(spark, "bootstrap") + "/store"
-    return store_jobs.bootstrap_store(spark, *_inputs(spark, tables_dir), path, as_of, stake, on_missing)
+    root = new_work_dir(spark, "bootstrap")
+    return store_jobs.bootstrap_store(spark, *_inputs(spark, tables_dir), root + "/store", as_of, stake, on_missing,
+                                      root + NAMES)
 
 
 def refresh_store(spark, tables_dir, as_of=AS_OF, stake: float = STAKE, on_missing: str = ON_MISSING,
                   store_path: str | None = None):
     """The stored history brought up to date: due lookback dates replaced, the rest untouched."""
     path = _staged_store(spark, tables_dir, "refresh", store_path)
-    return store_jobs.refresh_store(spark, *_inputs(spark, tables_dir), path, as_of, stake, on_missing)
+    return store_jobs.refresh_store(spark, *_inputs(spark, tables_dir), path, as_of, stake, on_missing,
+                                    new_work_dir(spark, "refresh") + NAMES)
 
 
 def backfill_daily_history(spark, tables_dir, from_date=None, to_date=None, stake: float = STAKE):
@@ -312,16 +321,18 @@ def backfill_daily_history(spark, tables_dir, from_date=None, to_date=None, stak
     if from_date is None or to_date is None:
         row = q.agg(F.min("request_date").alias("a"), F.max("request_date").alias("b")).first()
         from_date, to_date = from_date or row["a"], to_date or row["b"]
-    path = new_work_dir(spark, "backfill") + "/store"
-    return store_jobs.backfill_daily_history(spark, l, r, q, path, from_date, to_date, stake)
+    root = new_work_dir(spark, "backfill")
+    return store_jobs.backfill_daily_history(spark, l, r, q, root + "/store", from_date, to_date, stake, root + NAMES)
 
 
-def daily_run(spark, tables_dir, as_of=AS_OF, stake: float = STAKE, on_missing: str = ON_MISSING,
-              store_path: str | None = None, out_dir: str | None = None):
-    """The scheduled run over a copy of the stored history; stops when the store repeats a key."""
+def daily_run(spark, tables_dir, as_of=None, stake: float = STAKE, on_missing: str = ON_MISSING,
+              on_duplicates: str = "set_aside", store_path: str | None = None, out_dir: str | None = None):
+    """The scheduled run over a copy of the stored history; by default dated on the day after the vendor's latest close."""
     path = _staged_store(spark, tables_dir, "daily", store_path)
     out = out_dir or new_work_dir(spark, "daily") + "/outputs"
-    return daily.daily_run(spark, *_inputs(spark, tables_dir), path, out, as_of, stake, on_missing)
+    listings, rename_events, landed = _inputs(spark, tables_dir)
+    as_of = as_of or daily.day_after_latest_close(landed) or AS_OF
+    return daily.daily_run(spark, listings, rename_events, landed, path, out, as_of, stake, on_missing, on_duplicates)
 
 
 def first_run(spark, tables_dir, as_of=None, stake: float = STAKE, out_dir: str | None = None):
@@ -330,12 +341,29 @@ def first_run(spark, tables_dir, as_of=None, stake: float = STAKE, out_dir: str
     By default it is dated on the day after the latest close that the vendor's responses hold.
     """
     listings, rename_events, landed = _inputs(spark, tables_dir)
-    if as_of is None:
-        as_of = responses.closes_from_responses(landed).agg(F.date_add(F.max("date"), 1)).first()[0] or AS_OF
+    as_of = as_of or daily.day_after_latest_close(landed) or AS_OF
     out = out_dir or new_work_dir(spark, "first-run") + "/outputs"
     return daily.daily_run(spark, listings, rename_events, landed, f"{out}/store", out, as_of, stake, ON_MISSING)
 
 
+def fill_store_gaps(spark, tables_dir, stake: float = STAKE, store_path: str | None = None):
+    """The store after adding every listed company's missing days from the landed responses."""
+    path = _staged_store(spark, tables_dir, "fill-gaps", store_path)
+    return repairs.fill_store_gaps(spark, *_inputs(spark, tables_dir), path, stake)
+
+
+def correct_store_prices(spark, tables_dir, store_path: str | None = None):
+    """Every store row with the vendor's final close and the price that it replaced."""
+    path = _staged_store(spark, tables_dir, "correct", store_path)
+    return repairs.correct_store_prices(spark, _t(spark, tables_dir, "ticker_renames"), _t(spark, tables_dir, "quote_responses"), path)
+
+
+def rollback_store(spark, tables_dir, run_id: str | None = None):
+    """The store as it stood before a run (by default the latest) took effect, from the write log."""
+    path = new_work_dir(spark, "rollback") + "/store"
+    return repairs.rollback_store(spark, _t(spark, tables_dir, "store_runs"), _t(spark, tables_dir, "store_writes"), path, run_id)
+
+
 def refresh_audit(spark, tables_dir):
     """What each committed run wrote and replaced, and how many holdings it left without a price."""
     return audit.refresh_audit(_t(spark, tables_dir, "store_runs"), _t(spark, tables_dir, "store_writes"))

@@ -2,46 +2,65 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricebook.functions.money import nan_to_null
 from pricebook.operators.renames import rename_chains
-from pricebook.schemas import HOLDING_KEY, PRICE_STORE, STORE_COLUMNS, STORE_KEY, conform
+from pricebook.schemas import BATCH_KEY, HOLDING_KEY, PRICE_STORE, STORE_COLUMNS, STORE_KEY, conform
 from pricebook.session import new_work_dir
 
 
 class DuplicateKeyError(RuntimeError):
-    """The store (or a batch bound for it) repeats a (date, company_name, initial_investment)."""
+    """The store, or a batch bound for it, repeats a key."""
 
 
-def duplicate_keys(store: DataFrame) -> DataFrame:
-    """Keys (date, company_name, initial_investment) held by more than one row, with their row count."""
-    return store.groupBy(*STORE_KEY).count().where(F.col("count") > 1)
+def duplicate_keys(store: DataFrame, key: Sequence[str] = STORE_KEY) -> DataFrame:
+    """Keys (by default date, company_name and initial_investment) held by more than one row, with their row count."""
+    return store.groupBy(*key).count().where(F.col("count") > 1)
 
 
-def duplicate_gate(store: DataFrame) -> DataFrame:
+def duplicate_gate(store: DataFrame, key: Sequence[str] = STORE_KEY) -> DataFrame:
     """One row: how many keys repeat, and whether the store passes (none does)."""
-    n = duplicate_keys(store).agg(F.count(F.lit(1)).alias("n_duplicate_keys"))
+    n = duplicate_keys(store, key).agg(F.count(F.lit(1)).alias("n_duplicate_keys"))
     return n.select("n_duplicate_keys", (F.col("n_duplicate_keys") == 0).alias("passed"))
 
 
-def enforce_duplicate_gate(store: DataFrame, what: str = "store", show: int = 20) -> None:
+def enforce_duplicate_gate(store: DataFrame, what: str = "store", show: int = 20, key: Sequence[str] = STORE_KEY) -> None:
     """Raise ``DuplicateKeyError`` when the gate fails.
 
     All repeated keys are written as JSON to a folder that the error names; its
     text lists the first ``show``.
     """
-    row = duplicate_gate(store).first()
+    row = duplicate_gate(store, key).first()
     if row["passed"]:
         return
     path = new_work_dir(store.sparkSession, "repeated-keys")
-    duplicate_keys(store).write.json(path)
-    sample = duplicate_keys(store).orderBy(*STORE_KEY).limit(show).collect()
-    keys = ", ".join(f"({r['date']}, {r['company_name']!r}, {r['initial_investment']}) x{r['count']}" for r in sample)
+    duplicate_keys(store, key).write.json(path)
+    sample = duplicate_keys(store, key).orderBy(*key).limit(show).collect()
+    keys = ", ".join(f"({', '.join(map(str, r[:-1]))}) x{r['count']}" for r in sample)
     raise DuplicateKeyError(f"{what} repeats {row['n_duplicate_keys']} keys, listed in {path}: {keys}")
 
 
+def split_conflicts(store: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The store without exact repeats, in two parts: rows whose price is undisputed, and rows that contradict each other.
+
+    Rows contradict each other when they share date, company, ticker and stake but not the price; a missing
+    price differs from any other, NaN equals NaN.  One aggregation finds out, so a key repeated any number of
+    times shrinks before the shuffle.
+    """
+    low, high = F.min("price"), F.max("price")
+    priced, rows = F.count("price"), F.count(F.lit(1))
+    agree = ((priced == rows) & (low == high)) | (priced == 0)
+    keys = store.groupBy(*BATCH_KEY).agg(low.alias("price"), agree.alias("_agree"))
+    disputed = keys.where(~F.col("_agree")).select(*[F.col(c).alias(f"_{c}") for c in BATCH_KEY])
+    same_key = [store[c].eqNullSafe(disputed[f"_{c}"]) for c in BATCH_KEY]
+    conflicts = store.join(disputed, same_key, "left_semi").select(*STORE_COLUMNS).distinct()
+    return keys.where("_agree").select(*STORE_COLUMNS), conflicts
+
+
 def conform_price_schema(df: DataFrame) -> DataFrame:
     """The five store columns, in order and with the declared types; a NaN price becomes null."""
     return conform(df, PRICE_STORE).withColumn("price", nan_to_null("price"))

@@ -9,26 +9,26 @@ aggregation on (ticker, day, response_id).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricebook.functions.quotes import close_from_body
 
-CLOSE_COLUMNS = ["symbol", "date", "price", "response_id", "received_at"]
-
+# Hour (UTC) from which a day's close is final.
+CLOSING_HOUR = 21
 
-def with_close(responses: DataFrame) -> DataFrame:
-    """Add ``price``: the parsed close of each response body (status not looked at)."""
-    return responses.withColumn("price", close_from_body("body"))
+CLOSE_COLUMNS = ["symbol", "date", "price", "response_id", "received_at"]
 
 
 def usable(responses: DataFrame) -> DataFrame:
     """Responses with status 200 and a close: the only ones that may set a day's price.
 
     The status test comes first (and reaches the Parquet scan), so only bodies
-    of successful answers are parsed.
+    of successful answers are parsed.  A filter on the close would parse each
+    body a second time; exploding a list without nulls drops the same rows.
     """
-    return with_close(responses.where(F.col("status") == 200)).where(F.col("price").isNotNull())
+    answered = responses.where(F.col("status") == 200)
+    return answered.select("*", F.explode(F.array_compact(F.array(close_from_body("body")))).alias("price"))
 
 
 def parse_close_json(responses: DataFrame) -> DataFrame:
@@ -57,6 +57,16 @@ def closes_from_responses(responses: DataFrame) -> DataFrame:
     )
 
 
+def received_after_close() -> Column:
+    """Whether a close was received after trading had ended on its day (21:00 UTC); an earlier one covers part of the day."""
+    return F.unix_seconds("received_at") >= F.unix_date("date").cast("long") * 86400 + CLOSING_HOUR * 3600
+
+
+def final_closes(closes: DataFrame) -> DataFrame:
+    """Closes that the vendor won't revise any more as the day goes on."""
+    return closes.where(received_after_close())
+
+
 def fetch_outcomes(responses: DataFrame) -> DataFrame:
     """Per (ticker, day): distinct responses, how many were throttled, the last status and whether a close exists."""
     has_close = (F.col("status") == 200) & F.when(F.col("status") == 200, close_from_body("body")).isNotNull()

@@ -2,7 +2,7 @@
 
 Every batch is materialised once (a reliable checkpoint), checked for missing
 closes and repeated keys, and only then written, replacing whole dates.  A
-failed check raises before any write, so a rerun after a stop starts from the
+failed check raises before any write of the store, so a rerun after a stop starts from the
 same store and ends at the same store.
 """
 
@@ -73,11 +73,24 @@ def build_batch(listings: DataFrame, renames: DataFrame, responses: DataFrame, d
     return attach_closes(planned, closes).select(*schemas.STORE_COLUMNS)
 
 
-def check_batch(batch: DataFrame, on_missing: str = "raise", what: str = "batch") -> DataFrame:
-    """Materialise the batch once and run its gates: missing closes (unless allowed), then repeated keys."""
+def names_with_several_tickers(batch: DataFrame) -> DataFrame:
+    """Company names that a batch lists under more than one current ticker, with those tickers in order."""
+    tickers = batch.select("company_name", "symbol").distinct().groupBy("company_name").agg(
+        F.sort_array(F.collect_list("symbol")).alias("symbols"))
+    return tickers.where(F.size("symbols") > 1)
+
+
+def check_batch(batch: DataFrame, on_missing: str = "raise", what: str = "batch", names_path: str | None = None) -> DataFrame:
+    """Materialise the batch once and run its gates: missing closes (unless allowed), then repeated keys.
+
+    A name with several current tickers repeats no key: each ticker has its own rows.  ``names_path`` is where
+    such names are listed (JSON), before the gates, since they are the first thing to look at when one fails.
+    """
     if on_missing not in ON_MISSING:
         raise ValueError(f"on_missing must be one of {ON_MISSING}")
     batch = reliable_checkpoint(batch)
+    if names_path is not None:
+        names_with_several_tickers(batch).write.mode("overwrite").json(names_path)
     if on_missing == "raise":
         missing = batch.where(F.col("price").isNull())
         n = missing.count()
@@ -85,22 +98,25 @@ def check_batch(batch: DataFrame, on_missing: str = "raise", what: str = "batch"
             sample = missing.orderBy("date", "company_name").limit(10).collect()
             names = ", ".join(f"{r['symbol']} on {r['date']}" for r in sample)
             raise MissingQuotesError(f"{what}: {n} holdings have no close ({names})")
-    enforce_duplicate_gate(batch, what)
+    enforce_duplicate_gate(batch, what, key=schemas.BATCH_KEY)
     return batch
 
 
 def bootstrap_store(spark: SparkSession, listings: DataFrame, renames: DataFrame, responses: DataFrame,
-                    store_path: str, as_of, stake: float = DEFAULT_STAKE, on_missing: str = "raise") -> DataFrame:
+                    store_path: str, as_of, stake: float = DEFAULT_STAKE, on_missing: str = "raise",
+                    names_path: str | None = None) -> DataFrame:
     """First load: every holding on both lookback dates, checked, written by date, read back."""
     validate_inputs(listings, renames, responses)
     start, end = lookback_dates(as_of)
-    batch = check_batch(build_batch(listings, renames, responses, [start, end], stake), on_missing, "bootstrap batch")
+    batch = check_batch(build_batch(listings, renames, responses, [start, end], stake), on_missing, "bootstrap batch",
+                        names_path)
     write_partition_overwrite(batch, store_path)
     return scan_price_store(spark, store_path)
 
 
 def refresh_store(spark: SparkSession, listings: DataFrame, renames: DataFrame, responses: DataFrame,
-                  store_path: str, as_of, stake: float = DEFAULT_STAKE, on_missing: str = "raise") -> DataFrame:
+                  store_path: str, as_of, stake: float = DEFAULT_STAKE, on_missing: str = "raise",
+                  names_path: str | None = None) -> DataFrame:
     """Append a newer end date and/or backfill an older start date; nothing is written when current.
 
     Each due date is its own batch, checked and then written over that date
@@ -113,20 +129,22 @@ def refresh_store(spark: SparkSession, listings: DataFrame, renames: DataFrame,
         ranges = asof_intervals(renames)
         for reason, day in due:
             batch = build_batch(listings, renames, responses, [day], stake, None, holdings, ranges)
-            write_partition_overwrite(check_batch(batch, on_missing, f"{reason} batch for {day}"), store_path)
+            write_partition_overwrite(check_batch(batch, on_missing, f"{reason} batch for {day}", names_path), store_path)
     return scan_price_store(spark, store_path)
 
 
 def update_store(spark: SparkSession, listings: DataFrame, renames: DataFrame, responses: DataFrame,
-                 store_path: str, as_of, stake: float = DEFAULT_STAKE, on_missing: str = "raise") -> DataFrame:
+                 store_path: str, as_of, stake: float = DEFAULT_STAKE, on_missing: str = "raise",
+                 names_path: str | None = None) -> DataFrame:
     """Bootstrap a missing or empty store, otherwise refresh it."""
     if store_exists(spark, store_path):
-        return refresh_store(spark, listings, renames, responses, store_path, as_of, stake, on_missing)
-    return bootstrap_store(spark, listings, renames, responses, store_path, as_of, stake, on_missing)
+        return refresh_store(spark, listings, renames, responses, store_path, as_of, stake, on_missing, names_path)
+    return bootstrap_store(spark, listings, renames, responses, store_path, as_of, stake, on_missing, names_path)
 
 
 def backfill_daily_history(spark: SparkSession, listings: DataFrame, renames: DataFrame, responses: DataFrame,
-                           store_path: str, from_date, to_date, stake: float = DEFAULT_STAKE) -> DataFrame:
+                           store_path: str, from_date, to_date, stake: float = DEFAULT_STAKE,
+                           names_path: str | None = None) -> DataFrame:
     """Every holding on every day of the range with at least one close, written by date, read back.
 
     Days are generated from the range (a parameter) and kept when the vendor
@@ -142,7 +160,7 @@ def backfill_daily_history(spark: SparkSession, listings: DataFrame, renames: Da
     planned = holdings.select("*", F.explode(F.sequence(lo, hi)).alias("date")).join(trading_days, "date", "left_semi")
     planned = resolve_ticker_asof(planned.select("company_name", "symbol", "initial_investment", "date"),
                                   renames, "symbol", "date", "request_symbol")
-    batch = check_batch(attach_closes(planned, closes).select(*schemas.STORE_COLUMNS), "null", "backfill batch")
+    batch = check_batch(attach_closes(planned, closes).select(*schemas.STORE_COLUMNS), "null", "backfill batch", names_path)
     write_partition_overwrite(batch, store_path)
     # The store may hold other days of the range; only the written ones are returned.
     return scan_price_store(spark, store_path, from_date, to_date).join(batch.select("date").distinct(), "date", "left_semi").select(*schemas.STORE_COLUMNS)

@@ -44,6 +44,14 @@ HISTORY_DUMP = T.StructType([
     T.StructField("price", T.StringType()),
 ])
 
+STORE_RUNS = T.StructType([
+    T.StructField("run_id", T.StringType()),
+    T.StructField("started_at", T.TimestampType()),
+    T.StructField("committed_at", T.TimestampType()),
+])
+
+STORE_WRITES = T.StructType([T.StructField("run_id", T.StringType()), *PRICE_STORE.fields])
+
 COMPARISON = T.StructType([
     T.StructField("company_name", T.StringType()),
     T.StructField("symbol", T.StringType()),
@@ -71,7 +79,10 @@ SUMMARY = T.StructType([
 STORE_COLUMNS = [f.name for f in PRICE_STORE.fields]
 COMPARISON_COLUMNS = [f.name for f in COMPARISON.fields]
 HOLDING_KEY = ["company_name", "symbol", "initial_investment"]
+# What a store is expected to hold once: one price a day for each company and stake.
 STORE_KEY = ["date", "company_name", "initial_investment"]
+# What a batch must not repeat: a company may be listed under several tickers, each with rows of its own.
+BATCH_KEY = ["date", *HOLDING_KEY]
 
 
 class SchemaMismatch(ValueError):

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricebook.functions.money import NUMBER_PATTERN, written_digits
+from pricebook.functions.money import once, written_digits
 from pricebook.schemas import COMPARISON_COLUMNS, PRICE_STORE, STORE_COLUMNS
 from pricebook.session import reliable_checkpoint
 
@@ -25,11 +25,13 @@ REPORT_TITLE = "Stock price comparison"
 
 def plain_decimal(c) -> Column:
     """A double as plain decimal text (never an exponent) with all its digits; NaN and infinities by name."""
-    text = (F.col(c) if isinstance(c, str) else c).cast("string")
-    sign, whole, fraction = written_digits(text)
-    whole = F.regexp_replace(whole, r"^0+(?=[0-9])", "")
-    plain = F.concat(sign, F.when(whole == "", F.lit("0")).otherwise(whole), F.lit("."), F.regexp_replace(fraction, "0+$", ""))
-    return F.when(text.rlike(NUMBER_PATTERN), F.regexp_replace(plain, r"\.$", "")).otherwise(text)
+    def write_out(text):
+        plain = once(written_digits(text), lambda d: F.concat(d["sign"], F.when(d["whole"] == "", "0").otherwise(
+            F.regexp_replace(d["whole"], r"^0+(?=[0-9])", "")), F.lit("."), F.regexp_replace(d["fraction"], "0+$", "")))
+        # Only numbers that Spark writes with an exponent need their digits moved.
+        return F.regexp_replace(F.when(text.contains("E"), plain).otherwise(text), r"\.0*$", "")
+
+    return once((F.col(c) if isinstance(c, str) else c).cast("string"), write_out)
 
 
 def comparison_price_headers(d0, d1) -> tuple[str, str]:

@@ -84,6 +84,18 @@ def write_partition_overwrite(batch: DataFrame, path: str, rejected_path: str |
     return rejected
 
 
+def append_rows(rows: DataFrame, path: str) -> None:
+    """Add rows to the store's dates; stored rows and files stay as they are."""
+    (
+        conform(rows, PRICE_STORE)
+        .hint("rebalance", "date")
+        .write.mode("append")
+        .option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)
+        .partitionBy("date")
+        .parquet(path)
+    )
+
+
 def write_snapshot_overwrite(df: DataFrame, path: str, live_store: str | None = None) -> None:
     """Write the table, unpartitioned, replacing everything previously at ``path``.
 

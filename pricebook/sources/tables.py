@@ -13,6 +13,8 @@ DECLARED = {
     "quote_responses": schemas.QUOTE_RESPONSES,
     "price_history": schemas.PRICE_STORE,
     "history_dump": schemas.HISTORY_DUMP,
+    "store_runs": schemas.STORE_RUNS,
+    "store_writes": schemas.STORE_WRITES,
 }
 
 

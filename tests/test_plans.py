@@ -1,5 +1,7 @@
 """Physical plans: filters reach the scan, columns are pruned, no Python runs in the analytics path."""
 
+import pytest
+
 from pricebook import jobs
 from pricebook.operators.ranking import rank_descending
 from tests.comparison import tables_dir
@@ -31,6 +33,12 @@ def test_closes_push_status_and_prune_columns(spark):
     assert "attempt" not in plan.split("ReadSchema:")[1].split("\n")[0]
 
 
+@pytest.mark.parametrize("job", [jobs.parse_close_json, jobs.closes_from_responses, jobs.fetch_outcomes, jobs.attach_closes])
+def test_bodies_are_parsed_once(spark, job):
+    plan = job(spark, tables_dir("sf0.001"))._jdf.queryExecution().optimizedPlan().toString()
+    assert 1 <= plan.count("from_json") <= 2
+
+
 def test_ranged_rank_sorts_no_group_in_one_task(spark):
     df = spark.range(5000).selectExpr("cast(id % 2 as double) as g", "cast(id % 997 as double) as v")
     plan = executed(rank_descending(df, ["g"], "v"))

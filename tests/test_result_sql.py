@@ -8,23 +8,10 @@ from tests.comparison import assert_same_rows, duckdb_result, tables_dir
 
 FOLDERS = ["sf0.001", "sf0.01", "odd"]
 
-# The odd tables give one company two symbols, which the bootstrap batch gate rejects by design.
-FAILS_BY_DESIGN = {("odd", "bootstrap_store"), ("odd", "refresh_store"), ("odd", "backfill_daily_history")}
-
 
 @pytest.mark.parametrize("folder", FOLDERS)
 @pytest.mark.parametrize("name", sorted(all_sql()))
 def test_job_matches_expected_sql(spark, name, folder):
-    if (folder, name) in FAILS_BY_DESIGN:
-        pytest.skip("covered by the gate tests")
     path = tables_dir(folder)
     job = getattr(jobs, name)
     assert_same_rows(job(spark, path), duckdb_result(path, all_sql()[name]))
-
-
-@pytest.mark.parametrize("folder, name", sorted(FAILS_BY_DESIGN))
-def test_gate_stops_batches_that_repeat_a_key(spark, folder, name):
-    from pricebook.operators.quality import DuplicateKeyError
-
-    with pytest.raises(DuplicateKeyError):
-        getattr(jobs, name)(spark, tables_dir(folder)).collect()

@@ -65,11 +65,19 @@ def test_bootstrap_raises_on_missing_close_and_writes_nothing(spark, scratch_dir
     assert out.where("price is null").count() == 1
 
 
-def test_bootstrap_gate_rejects_name_with_two_symbols(spark, scratch_dir):
+def test_name_with_two_tickers_keeps_both_and_is_listed(spark, scratch_dir):
     lst, ren, resp = inputs(spark)
     lst = lst.unionByName(listings(spark, [("A Co", "A2")]))
+    out = store_jobs.bootstrap_store(spark, lst, ren, resp, scratch_dir + "/store", AS_OF, on_missing="null",
+                                     names_path=scratch_dir + "/names")
+    assert sorted(r["symbol"] for r in out.where("company_name = 'A Co'").collect()) == ["A", "A", "A2", "A2"]
+    assert [tuple(r) for r in spark.read.json(scratch_dir + "/names").collect()] == [("A Co", ["A", "A2"])]
+
+
+def test_batch_that_repeats_a_key_is_not_written(spark, scratch_dir):
+    row = ("A Co", "A", 10000.0, D(2022, 1, 3), 1.0)
     with pytest.raises(DuplicateKeyError):
-        store_jobs.bootstrap_store(spark, lst, ren, resp, scratch_dir + "/store", AS_OF, on_missing="null")
+        store_jobs.check_batch(store(spark, [row, row]))
 
 
 def test_refresh_replaces_due_dates_only_and_is_idempotent(spark, scratch_dir):
@@ -131,13 +139,39 @@ def test_daily_run_bootstraps_then_reruns_without_store_writes(spark, scratch_di
     assert second == first and _files(path) == before
 
 
-def test_daily_run_stops_before_exports_when_store_repeats_a_key(spark, scratch_dir):
+def contradicting_store(spark):
+    """A store with an exact repeat and, on its first and last dates, rows that contradict each other."""
+    nan = float("nan")
+    return store(spark, [
+        ("A Co", "A", 10000.0, D(2022, 2, 8), 10.0), ("A Co", "A", 10000.0, D(2022, 2, 8), 10.0),
+        ("B Co", "B", 10000.0, D(2022, 2, 8), 20.0), ("B Co", "B", 10000.0, D(2022, 2, 8), None),
+        ("C Co", "C", 10000.0, D(2022, 2, 8), nan), ("C Co", "C", 10000.0, D(2022, 2, 8), nan),
+        ("A Co", "A", 10000.0, D(2024, 2, 7), 12.0), ("A Co", "A2", 10000.0, D(2024, 2, 7), 5.0),
+        ("B Co", "B", 10000.0, D(2024, 2, 7), 1.0), ("B Co", "B", 10000.0, D(2024, 2, 7), 2.0)])
+
+
+def test_daily_run_sets_contradicting_rows_aside(spark, scratch_dir):
+    from pricebook.plans.daily import daily_run, output_paths
+
+    lst, ren, resp = inputs(spark)
+    path, out = scratch_dir + "/store", scratch_dir + "/out"
+    write_partition_overwrite(contradicting_store(spark), path)
+    before = _files(path)
+    for _ in range(2):
+        got = {(r["symbol"], r["start_price"], r["end_price"]) for r in daily_run(spark, lst, ren, resp, path, out, AS_OF).collect()}
+        assert got == {("A", 10.0, 12.0), ("A2", None, 5.0), ("C", None, None)}
+        aside = spark.read.parquet(output_paths(out).set_aside).collect()
+        assert sorted((r["symbol"], r["date"].year, str(r["price"])) for r in aside) == [
+            ("B", 2022, "20.0"), ("B", 2022, "None"), ("B", 2024, "1.0"), ("B", 2024, "2.0")]
+    assert _files(path) == before
+
+
+def test_daily_run_can_stop_before_exports_when_the_store_repeats_a_key(spark, scratch_dir):
     from pricebook.plans.daily import daily_run
 
     lst, ren, resp = inputs(spark)
     path, out = scratch_dir + "/store", scratch_dir + "/out"
-    write_partition_overwrite(store(spark, [("A Co", "A", 10000.0, D(2023, 1, 3), 1.0),
-                                            ("A Co", "A", 10000.0, D(2023, 1, 3), 2.0)]), path)
+    write_partition_overwrite(contradicting_store(spark), path)
     with pytest.raises(DuplicateKeyError):
-        daily_run(spark, lst, ren, resp, path, out, AS_OF)
+        daily_run(spark, lst, ren, resp, path, out, AS_OF, on_duplicates="raise")
     assert not os.path.exists(out)
