@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricebook.llm import bpe, hosts, jaccard, language_id, main_text, packing, repeats, vector_search, warc
+from pricebook.llm import bpe, hosts, jaccard, language_id, main_text, minhash, packing, repeats, vector_search, warc
 from pricebook.session import new_work_dir
 
 VOCABULARY = "word_bpe_49k.json"
@@ -85,6 +85,11 @@ def link_similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return jaccard.link_similar(_table(spark, tables_dir, "documents"), percent=85, words=4)
 
 
+def drop_near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which document of each group with a similarity of 0.8 or more in word pairs stays."""
+    return minhash.near_duplicates(_table(spark, tables_dir, "documents"), percent=80, words=2)
+
+
 def extract_main_text(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The main text of every page."""
     pages = _table(spark, tables_dir, "pages")
