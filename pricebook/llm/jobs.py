@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricebook.llm import bpe, hosts, jaccard, language_id, main_text, minhash, packing, repeats, vector_search, warc
+from pricebook.llm import bpe, hosts, jaccard, language_id, main_text, minhash, packing, periodic, repeats, vector_search, warc
 from pricebook.session import new_work_dir
 
 VOCABULARY = "word_bpe_49k.json"
@@ -90,6 +90,19 @@ def drop_near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
     return minhash.near_duplicates(_table(spark, tables_dir, "documents"), percent=80, words=2)
 
 
+def describe_runs(documents: DataFrame) -> DataFrame:
+    """How many periodic runs each document has, the longest of them, and digests of all runs and of the collapsed text."""
+    found = periodic.periodic_runs(documents)
+    order = F.transform("runs", lambda r: F.struct(r["length"], -r["start"], -r["period"]))  # the earliest of the longest
+    longest = F.array_max(order)
+    length, start, period = longest["length"], -longest["col2"], -longest["col3"]
+    lines = F.transform("runs", lambda r: F.format_string("%d,%d,%d\n", r["start"], r["length"], r["period"]))
+    return found.select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), start.alias("start"), length.alias("length"), period.alias("period"),
+        F.floor(1000 * length / period).cast("long").alias("exponent_milli"),
+        F.sha2(F.array_join(lines, "").cast("binary"), 256).alias("runs_sha256"), F.sha2(F.col("collapsed").cast("binary"), 256).alias("collapsed_sha256"))
+
+
 def extract_main_text(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The main text of every page."""
     pages = _table(spark, tables_dir, "pages")

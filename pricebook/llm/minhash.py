@@ -37,10 +37,11 @@ CHUNKS, CHUNK_PLACES = 10, 5
 PLACES = CHUNKS * CHUNK_PLACES
 #: Odd factors that make the hash functions.
 FACTORS = mix(np.arange(1, PLACES + 1, dtype=np.uint64)) | np.uint64(1)
-#: A sketch has at least so many bits, and at least twice as many as the set has n-grams.
+#: A sketch has at least so many bits for each n-gram, which leaves few pairs between the threshold and what it can tell.
+SKETCH_BITS = 8
 SHORTEST_SKETCH = 256
 #: Sets of one group that a task holds at once; larger groups are compared in blocks of half as many.
-HELD_SETS = 4096
+HELD_SETS = 2048
 
 
 def signatures(hashes: np.ndarray, starts: np.ndarray) -> np.ndarray:
@@ -65,7 +66,7 @@ def chunk_keys(signature: np.ndarray) -> np.ndarray:
 
 
 def sketch(hashes: np.ndarray) -> bytes:
-    bits = max(SHORTEST_SKETCH, 1 << int(2 * len(hashes) - 1).bit_length())
+    bits = max(SHORTEST_SKETCH, 1 << (SKETCH_BITS * len(hashes) - 1).bit_length())
     odd = np.bincount((hashes & np.uint64(bits - 1)).astype(np.int64), minlength=bits) & 1
     return np.packbits(odd.astype(np.uint8)).tobytes()
 
