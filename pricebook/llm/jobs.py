@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricebook.llm import bpe, hosts, jaccard, language_id, main_text, minhash, packing, periodic, repeats, vector_search, warc
+from pricebook.llm import alignment, bpe, hosts, jaccard, language_id, main_text, minhash, packing, periodic, repeats, vector_search, warc
 from pricebook.session import new_work_dir
 
 VOCABULARY = "word_bpe_49k.json"
@@ -103,6 +103,15 @@ def describe_runs(documents: DataFrame) -> DataFrame:
         F.sha2(F.array_join(lines, "").cast("binary"), 256).alias("runs_sha256"), F.sha2(F.col("collapsed").cast("binary"), 256).alias("collapsed_sha256"))
 
 
+def link_vocabularies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the tokens of two vocabularies line up in every document, and how usual these links are in the corpus."""
+    aligned = alignment.align_tokens(_table(spark, tables_dir, "documents"), *alignment.default_paths())
+    digest = F.when(F.col("n_a") > 0, F.sha2(F.col("groups").cast("binary"), 256)).otherwise("")
+    n = F.size("links").cast("long")
+    counted = alignment.count_links(aligned.select("doc_id", "n_a", "n_b", n.alias("n_groups"), n.alias("n_links"), digest.alias("groups_sha256"), "links"))
+    return counted.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+
+
 def extract_main_text(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The main text of every page."""
     pages = _table(spark, tables_dir, "pages")
