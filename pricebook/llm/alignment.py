@@ -16,7 +16,7 @@ from __future__ import annotations
 
 import json
 import os
-from functools import lru_cache
+from functools import cached_property, lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -35,7 +35,7 @@ from pricebook.session import new_work_dir
 WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Texts with this much white space in a row overflow the faster encoder's stack.
 MUCH_SPACE = regex.compile(r"\s{1000}")
-BLOCK_CHARS = 500_000
+BLOCK_CHARS = 250_000
 #: A pair of linked tokens as one number: A's id times this, plus B's id.
 LINK_BASE = 1 << 20
 
@@ -49,13 +49,19 @@ class ByteLevel:
         special = {t["id"] for t in config["added_tokens"]}
         ranks = {bytes(map(byte_of.__getitem__, token)): i for token, i in config["model"]["vocab"].items() if i not in special}
         self.fast = tiktoken.Encoding("byte-level", pat_str=WORDS, mergeable_ranks=ranks, special_tokens={})
-        self.library = Tokenizer.from_str(content)
-        self.library.encode_special_tokens = True
+        self.content = content
         names = [b""] * (1 + max(ranks.values()))
         for name, i in ranks.items():
             names[i] = name
         self.bytes = pa.array(names, pa.binary())
 
+    @cached_property
+    def library(self) -> Tokenizer:
+        """The vocabulary's own library: slower and larger, so loaded only when a text needs it."""
+        library = Tokenizer.from_str(self.content)
+        library.encode_special_tokens = True
+        return library
+
     def encode(self, texts: list[str]) -> list[list[int]]:
         return [self.library.encode(t, add_special_tokens=False).ids if MUCH_SPACE.search(t) else self.fast.encode_ordinary(t) for t in texts]
 
@@ -190,7 +196,7 @@ def count_links(aligned: DataFrame) -> DataFrame:
 
     def run(batches):
         for batch in batches:
-            for part in (batch.slice(k, 1000) for k in range(0, batch.num_rows, 1000)):
+            for part in (batch.slice(k, 500) for k in range(0, batch.num_rows, 500)):
                 links = pa.table({"row": pc.list_parent_indices(part.column("links")), "link": pc.list_flatten(part.column("links"))})
                 sums = links.join(sent.value, "link", join_type="inner").group_by("row").aggregate([("n", "sum"), ("best", "sum")])
                 found = np.zeros((2, part.num_rows), np.int64)

@@ -14,6 +14,7 @@ nothing but that text.
 
 from __future__ import annotations
 
+import hashlib
 import heapq
 import json
 import unicodedata
@@ -337,5 +338,27 @@ def decode(df: DataFrame, vocabulary_path: str, ids: str = "ids", decoded: str =
     return df.withColumn(decoded, run(F.col(_quoted(ids))))
 
 
+def check_round_trip(df: DataFrame, vocabulary_path: str, key: str = "doc_id", text: str = "text") -> DataFrame:
+    """Per row ``n_tokens`` and the SHA-256 digests of its packed ids and of the text that they decode to.
+
+    Texts are encoded and decoded in one pass, so a task holds one vocabulary and only the block at hand.
+    """
+    vocabulary = df.sparkSession.sparkContext.broadcast(read_vocabulary(vocabulary_path))
+    source = df.select(df[key].alias("key"), df[text].alias("text"))
+
+    def run(batches):
+        bpe = codec(vocabulary.value)
+        digest = lambda data: hashlib.sha256(data).hexdigest()
+        for batch in batches:
+            for part, texts in text_blocks(batch, "text"):
+                ids = bpe.encode(texts)
+                yield pa.RecordBatch.from_arrays(
+                    [part.column("key"), pa.array([len(x) // 4 for x in ids], pa.int64()), pa.array(map(digest, ids), pa.string()),
+                     pa.array((digest(bpe.decode(x).encode()) for x in ids), pa.string())], ["key", "n_tokens", "ids_sha256", "decoded_sha256"])
+
+    kind = source.schema["key"].dataType.simpleString()
+    return source.mapInArrow(run, f"key {kind}, n_tokens long, ids_sha256 string, decoded_sha256 string").withColumnRenamed("key", key)
+
+
 def _quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"

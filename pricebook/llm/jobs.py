@@ -32,10 +32,7 @@ def _vocabulary() -> str:
 
 def encode_and_decode(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Token ids of every document and the text they decode to, as counts and digests."""
-    encoded = bpe.encode(_table(spark, tables_dir, "documents").select("doc_id", "text"), _vocabulary()).drop("text")
-    return bpe.decode(encoded, _vocabulary()).select(
-        "doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"),
-        F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"))
+    return bpe.check_round_trip(_table(spark, tables_dir, "documents"), _vocabulary())
 
 
 def pack_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:

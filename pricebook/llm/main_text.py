@@ -34,14 +34,18 @@ from pricebook.llm.shingles import word_hashes
 PATH_SIZE, WORD_SIZE, NUMBERS = 96, 16, 3
 HIDDEN = 16
 EPOCHS = 14
-#: Pages that the labeller is trained on.
+#: Pages that the labeller is trained on, and how much of them: characters of a block's text, blocks of a page.
+#: Labelling always reads whole pages.
 SAMPLE_PAGES = 240
+SAMPLE_CHARS = 2000
+SAMPLE_BLOCKS = 400
 #: Blocks labelled at once.
 BATCH_BLOCKS = 8192
 
+# In a tag, only a quote behind an equals sign opens a value.  What is never closed goes on to the page's end, so a page is read once.
 MARKUP = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|title|svg|select|textarea|iframe|object)\b.*?(?:</\1\s*>|\Z)|<[!?][^>]*>"
-    r"""|<(/?)([a-z][a-z0-9:-]*)((?:[^"'>]|"[^"]*"|'[^']*')*)>|([^<]+|<)""", re.I | re.S)
+    r"<!--.*?(?:-->|\Z)|<svg\b[^>]*/>|<(script|style|noscript|template|title|svg|select|textarea|iframe|object)\b.*?(?:</\1\s*>|\Z)|<[!?][^>]*(?:>|\Z)"
+    r"""|<(/?)([a-z][a-z0-9:-]*)((?:=\s*"[^"]*"|=\s*'[^']*'|[^>])*+)(?:>|\Z)|([^<]+|<)""", re.I | re.S)
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 # Elements that stand within a line; all others begin a new block.
 INLINE = frozenset("a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
@@ -181,13 +185,15 @@ def another_layout(texts: list[str], rng: np.random.Generator) -> tuple[list[tup
 
 
 def fit(pages: DataFrame, content: str = "html", sample: int = SAMPLE_PAGES, seed: int = 0) -> Labeller:
-    """Train the labeller on ``sample`` pages, those with the lowest hashes."""
+    """Train the labeller on ``sample`` different pages, those with the lowest hashes; only these reach the driver."""
     rows = pages.select(F.col(content).alias("page")).filter("page is not null and page != ''")
-    chosen = rows.orderBy(F.xxhash64("page"), "page").limit(sample).collect()
+    rows = rows.withColumn("hash", F.xxhash64("page"))
+    lowest = [r["hash"] for r in rows.select("hash").distinct().orderBy("hash").limit(sample).collect()]
+    chosen = rows.filter(F.col("hash").isin(lowest)).groupBy("hash").agg(F.min("page").alias("page")).orderBy("hash").collect()
     read = [b for r in chosen if (b := blocks(r["page"]))]
-    texts = [text[:2000] for page in read for _, text, _ in page] or ["text"]
+    texts = [text[:SAMPLE_CHARS] for page in read for _, text, _ in page] or ["text"]
     rng = np.random.default_rng(seed)
-    examples = [(page[:400], labels[:400]) for page in read if (labels := named_labels(page)) is not None]
+    examples = [(page[:SAMPLE_BLOCKS], labels[:SAMPLE_BLOCKS]) for page in read if (labels := named_labels(page)) is not None]
     examples += [another_layout(texts, rng) for _ in range(3 * sample)]
     model = Labeller(PATH_SIZE + WORD_SIZE + NUMBERS, HIDDEN, seed)
     model.fit([features(page) for page, _ in examples], [labels for _, labels in examples], EPOCHS)

@@ -9,7 +9,7 @@ out, and all such pairs meet.  (Pairs with more errors mostly meet too: of pairs
 with a similarity of exactly 0.8, about two in a million do not.)
 
 Sets that meet are not compared with all others of their group.  First each one
-is compared with two, in an order that differs from group to group, which joins
+is compared with two, the same ones in as many groups as possible, which joins
 nearly all that belongs together.  Then only sets of different components are
 held against each other, by sketches: bit i tells whether a set has an odd number of
 n-grams with hash i modulo the sketch's length, so every bit in which two
@@ -38,10 +38,10 @@ PLACES = CHUNKS * CHUNK_PLACES
 #: Odd factors that make the hash functions.
 FACTORS = mix(np.arange(1, PLACES + 1, dtype=np.uint64)) | np.uint64(1)
 #: A sketch has at least so many bits for each n-gram, which leaves few pairs between the threshold and what it can tell.
-SKETCH_BITS = 8
+SKETCH_BITS = 4
 SHORTEST_SKETCH = 256
 #: Sets of one group that a task holds at once; larger groups are compared in blocks of half as many.
-HELD_SETS = 2048
+HELD_SETS = 4096
 
 
 def signatures(hashes: np.ndarray, starts: np.ndarray) -> np.ndarray:
@@ -214,7 +214,7 @@ def near_duplicates(df: DataFrame, percent: int = 80, words: int = 5, key: str =
         F.min("key").alias("key"), *[F.first(c).alias(c) for c in ("size", "chunks", "sketch")]))
 
     filed = sets.select(F.explode("chunks").alias("chunk"), "set")
-    shared = reliable_checkpoint(filed.repartition("chunk").sortWithinPartitions("chunk", F.xxhash64("chunk", "set"))
+    shared = reliable_checkpoint(filed.repartition("chunk").sortWithinPartitions("chunk", "set")
                                  .mapInArrow(meetings, "chunk long, set long, first long, before long"))
     met = shared.select("set", F.explode(F.array("first", "before")).alias("other")).filter("set != other")
     met = met.select(F.least("set", "other").alias("a"), F.greatest("set", "other").alias("b")).distinct()

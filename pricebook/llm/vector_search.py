@@ -24,6 +24,8 @@ SHARD_ROWS = 50_000
 BLOCK_ROWS = 5_000
 LEAF_ROWS = 128
 PRUNING_FACTOR = 1.0
+#: Share of two distances by which rounding may move their difference; without it, exact ties could be left out.
+ROUNDING = 1e-12
 
 
 class Tree:
@@ -61,10 +63,11 @@ class Tree:
                     offer(some, node[start : start + 4096])
                 return
             centre, radius, inner, outer = node
-            gap = offer(some, np.array([centre]))[:, 0] - radius
+            away = offer(some, np.array([centre]))[:, 0]
+            gap, slack = away - radius, ROUNDING * (away + radius)
             for near, far, side in ((inner, outer, gap < 0), (outer, inner, gap >= 0)):
                 visit(near, some[side])
-                visit(far, some[side & (np.abs(gap) <= factor * best[some, -1])])
+                visit(far, some[side & (np.abs(gap) - slack <= factor * best[some, -1])])
 
         def offer(some: np.ndarray, rows: np.ndarray) -> np.ndarray:
             away = distances(queries[some], self.vectors[rows])

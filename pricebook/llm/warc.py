@@ -194,4 +194,5 @@ def read_archives(spark: SparkSession, folder: str, with_payload: bool = True) -
                     yield pa.RecordBatch.from_pylist(rows, schema)
 
     kinds = {pa.int64(): "long", pa.string(): "string", pa.binary(): "binary"}
-    return files.repartition(F.col("file")).mapInArrow(run, ", ".join(f"{f.name} {kinds[f.type]}" for f in schema))
+    # A task for each file: names are so small that a split by them would be merged into one.
+    return files.repartition(max(files.count(), 1)).mapInArrow(run, ", ".join(f"{f.name} {kinds[f.type]}" for f in schema))
