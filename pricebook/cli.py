@@ -9,15 +9,19 @@ from __future__ import annotations
 
 import argparse
 import datetime as dt
+import functools
+import os
 
 from pyspark.sql import SparkSession
 
 from pricebook import schemas
 from pricebook.operators.compare import collect_date_bounds, compare_between_dates
 from pricebook.operators.holdings import DEFAULT_STAKE
-from pricebook.plans.daily import daily_run
+from pricebook.plans.daily import ON_DUPLICATES, daily_run
+from pricebook.plans.fetching import fetch_and_report
 from pricebook.sources.exports import export_comparison_csv
 from pricebook.sources.store import scan_price_store
+from pricebook.sources.vendor import HttpTransport
 from pricebook.streaming.latest_closes import start_latest_closes
 
 
@@ -40,6 +44,20 @@ def parser() -> argparse.ArgumentParser:
     daily.add_argument("--as-of", default=None, help="run date, YYYY-MM-DD (default: today)")
     daily.add_argument("--stake", type=float, default=DEFAULT_STAKE)
     daily.add_argument("--on-missing", choices=["raise", "null"], default="raise")
+    daily.add_argument("--on-duplicates", choices=ON_DUPLICATES, default="set_aside")
+
+    fetch = sub.add_parser("fetch", help="from a CSV company list to the report: fetch what the store lacks, update it, compare and export")
+    fetch.add_argument("--companies", required=True, help="company list (CSV with a header: name, ticker)")
+    fetch.add_argument("--renames", default=None, help="ticker rename events (Parquet; default: none)")
+    fetch.add_argument("--store", required=True, help="date-partitioned price store, made if it doesn't exist")
+    fetch.add_argument("--answers", required=True, help="folder that keeps the vendor's raw answers")
+    fetch.add_argument("--out", required=True, help="folder for the CSV and the report")
+    fetch.add_argument("--host", required=True, help="address of the vendor's service, with https://")
+    fetch.add_argument("--key-variable", default="VENDOR_API_KEY", help="environment variable that holds the API key")
+    fetch.add_argument("--requests-per-minute", type=float, default=5.0)
+    fetch.add_argument("--as-of", default=None, help="run date, YYYY-MM-DD (default: today)")
+    fetch.add_argument("--stake", type=float, default=DEFAULT_STAKE)
+    fetch.add_argument("--on-missing", choices=["raise", "null"], default="null")
 
     cmp = sub.add_parser("compare", help="write the ranked comparison of a store as CSV")
     cmp.add_argument("--store", required=True)
@@ -64,7 +82,13 @@ def main(argv=None, spark: SparkSession | None = None) -> int:
         as_of = dt.date.fromisoformat(args.as_of) if args.as_of else dt.date.today()
         daily_run(spark, _read(spark, args.listings, schemas.LISTINGS), _read(spark, args.renames, schemas.TICKER_RENAMES),
                   _read(spark, args.responses, schemas.QUOTE_RESPONSES), args.store, args.out, as_of,
-                  args.stake, args.on_missing)
+                  args.stake, args.on_missing, args.on_duplicates)
+    elif args.command == "fetch":
+        as_of = dt.date.fromisoformat(args.as_of) if args.as_of else dt.date.today()
+        renames = _read(spark, args.renames, schemas.TICKER_RENAMES) if args.renames else spark.createDataFrame([], schemas.TICKER_RENAMES)
+        transport = functools.partial(HttpTransport, args.host, os.environ[args.key_variable])
+        fetch_and_report(spark, args.companies, renames, args.store, args.answers, args.out, transport, as_of,
+                         args.stake, args.on_missing, requests_per_minute=args.requests_per_minute)
     elif args.command == "compare":
         store = scan_price_store(spark, args.store)
         d0, d1 = collect_date_bounds(store)

@@ -11,14 +11,14 @@ from pricebook.schemas import LISTINGS
 def read_universe_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read the company list CSV with its declared schema; the byte-order mark is dropped from the first name.
 
-    CRLF line endings and quoted names with commas need no extra options.
-    Nothing is trimmed or re-cased.
+    Quoted names may hold commas, line breaks and doubled quotes.  Nothing is trimmed or re-cased.
     """
     df = (
         spark.read.schema(LISTINGS)
         .option("header", True)
         .option("encoding", "UTF-8")
-        .option("multiLine", False)
+        .option("multiLine", True)
+        .option("escape", '"')
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .csv(path)

@@ -15,6 +15,7 @@ where ``request`` is the planned request row as a dict (with
 
 from __future__ import annotations
 
+import functools
 import sys
 import time
 import uuid
@@ -27,6 +28,7 @@ import pandas as pd
 from pyspark import TaskContext, cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
 
 from pricebook.functions.quotes import close_from_body, request_path
 from pricebook.schemas import QUOTE_RESPONSES
@@ -115,6 +117,8 @@ def _fetch_partition(transport_factory: Callable[[], object], sleep: Callable[[f
 
 def _ship_by_value(transport_factory) -> None:
     """Pickle the fetch task and the transport's module by value, so executors need neither installed."""
+    while isinstance(transport_factory, functools.partial):
+        transport_factory = transport_factory.func
     for name in {__name__, getattr(transport_factory, "__module__", None)}:
         module = sys.modules.get(name) if name else None
         if module is not None and name != "__main__":
@@ -152,7 +156,18 @@ def fetch_daily_closes(planned: DataFrame, transport_factory: Callable[[], objec
 
 
 def read_landed(spark: SparkSession, landing_path: str) -> DataFrame:
-    return spark.read.schema(QUOTE_RESPONSES).parquet(landing_path)
+    """The responses of one run, or of all runs below ``landing_path``; runs that didn't finish have none."""
+    return spark.read.schema(QUOTE_RESPONSES).parquet(landing_path).select(*QUOTE_RESPONSES.names)
+
+
+def has_landed(spark: SparkSession, landing_path: str) -> bool:
+    """Whether any run has landed responses below ``landing_path``."""
+    try:
+        return not read_landed(spark, landing_path).isEmpty()
+    except AnalysisException as err:
+        if "PATH_NOT_FOUND" in str(err):
+            return False
+        raise
 
 
 def landed_outcomes(landed: DataFrame) -> DataFrame:

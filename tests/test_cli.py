@@ -22,7 +22,7 @@ def test_daily_and_compare_commands(spark, scratch_dir):
                  "--responses", paths["responses"], "--store", paths["store"], "--out", paths["out"],
                  "--as-of", "2024-02-08"], spark) == 0
     assert store_io.scan_price_store(spark, paths["store"]).count() == 4
-    assert sorted(os.listdir(paths["out"])) == ["comparison_csv", "results_txt"]
+    assert sorted(os.listdir(paths["out"])) == ["comparison_csv", "names_with_several_tickers", "results_txt"]
     assert main(["compare", "--store", paths["store"], "--out", paths["cmp"]], spark) == 0
     text = "".join(open(os.path.join(paths["cmp"], f), encoding="utf-8").read()
                    for f in sorted(os.listdir(paths["cmp"])) if f.endswith(".csv"))
