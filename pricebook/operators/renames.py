@@ -1,9 +1,10 @@
 """Ticker renames: current tickers, rename chains and the ticker in use on a day.
 
-Rename events are few next to prices, but chains may be of any length, so the
-walks below are iterative joins that only carry the walkers still moving.  A
-walker keeps the tickers it has visited and stops before repeating one, which
-makes every walk finite even on cyclic data.
+Rename events are few next to prices, but chains may be of any length.  So chains
+are followed by doubling: each round replaces a link by the link of where it
+leads, which settles a chain of n renames in log n rounds.  What isn't settled
+by then runs in a ring.  Only such tickers are walked step by step; a walker keeps
+the tickers it has visited and stops before repeating one.
 """
 
 from __future__ import annotations
@@ -88,23 +89,43 @@ def _walk(walkers: DataFrame, step, held: list | None = None) -> DataFrame:
     return _settle(result, held)
 
 
+def _double(links: DataFrame, follow) -> tuple[DataFrame, DataFrame]:
+    """Follow links to their ends by doubling; returns those that have ended and those that never do.
+
+    ``follow(open_links, links)`` returns the open links, each led on by the links that start where it ends.  A
+    link is open if its column ``open`` is true.
+    """
+    rounds = links.count().bit_length() + 1  # after k rounds, a link spans 2 ** k renames
+    for _ in range(rounds):
+        open_ = links.where("open")
+        if open_.isEmpty():
+            break
+        # A round reads the last one three times, so its lineage is cut each time.
+        links = reliable_checkpoint(links.where("not open").unionByName(follow(open_, links)))
+    return links.where("not open").drop("open"), links.where("open").drop("open")
+
+
 def rename_chains(renames: DataFrame) -> DataFrame:
     """Every ticker named in a rename event, its current ticker and the renames in between."""
     events = distinct_events(renames)
     tickers = events.select(F.col("symbol").alias("ticker")).union(events.select("old_symbol")).distinct()
     held: list = []
     links = _lookup(forward_links(renames), held)
-    walkers = tickers.select(
-        "ticker", F.col("ticker").alias("t"), F.lit(0).alias("hops"), F.array("ticker").alias("visited")
-    )
+    onward = links.select(F.col("from_symbol").alias("t"), F.lit(True).alias("open"))
+    first = links.select(F.col("from_symbol").alias("ticker"), F.col("to_symbol").alias("t"), F.lit(1).alias("hops")).join(onward, "t", "left")
 
-    def step(active: DataFrame) -> DataFrame:
-        return active.join(links, active["t"] == links["from_symbol"], "left").select(
-            *active.columns, F.col("to_symbol").alias("_next")
-        )
+    def follow(open_: DataFrame, all_: DataFrame) -> DataFrame:
+        ahead = all_.select(F.col("ticker").alias("t"), F.col("t").alias("_t"), F.col("hops").alias("_hops"), F.col("open").alias("_open"))
+        return open_.drop("open").join(ahead, "t").select("ticker", F.col("_t").alias("t"), (F.col("hops") + F.col("_hops")).alias("hops"), F.col("_open").alias("open"))
 
-    walked = _walk(walkers, step, held)
-    return walked.select("ticker", F.col("t").alias("current_symbol"), F.col("hops").cast("int").alias("hops"))
+    start = reliable_checkpoint(first.select("ticker", "t", "hops", F.coalesce("open", F.lit(False)).alias("open")))
+    ended, endless = _double(start, follow)
+    if not endless.isEmpty():
+        walkers = endless.select("ticker", F.col("ticker").alias("t"), F.lit(0).alias("hops"), F.array("ticker").alias("visited"))
+        ended = ended.unionByName(_walk(walkers, lambda active: active.join(links, active["t"] == links["from_symbol"], "left").select(
+            *active.columns, F.col("to_symbol").alias("_next"))).drop("visited"))
+    return _settle(tickers.join(ended, "ticker", "left").select(
+        "ticker", F.coalesce("t", "ticker").alias("current_symbol"), F.coalesce("hops", F.lit(0)).cast("int").alias("hops")), held)
 
 
 def canonical_symbol_map(renames: DataFrame) -> DataFrame:
@@ -128,62 +149,44 @@ def canonicalize(df: DataFrame, renames: DataFrame, symbol_col: str = "symbol")
     )
 
 
-def _backward_reach(events: DataFrame) -> DataFrame:
-    """``(root, t)``: every ticker reachable from a rename target by following renames backwards."""
-    iteration, held = 0, []
-    edges = _lookup(events.select(F.col("symbol").alias("t"), "old_symbol").distinct(), held)
-    roots = events.select(F.col("symbol").alias("root"), F.col("symbol").alias("t")).distinct()
-    reach = _materialize(roots, iteration, held)
-    frontier = reach
-    while True:
-        iteration += 1
-        step = frontier.join(edges, "t").select("root", F.col("old_symbol").alias("t")).distinct()
-        fresh = _materialize(step.join(reach, ["root", "t"], "left_anti"), iteration, held)
-        if fresh.isEmpty():
-            return _settle(reach, held)
-        reach = _materialize(reach.unionByName(fresh), iteration, held)
-        frontier = fresh
+def _previous_tickers(events: DataFrame) -> DataFrame:
+    """For each renamed-to ticker and range of days, the ticker one step back; ``open`` where there is such a step.
+
+    On a day, the earliest change after it is undone.  From the last change on, the ticker is its own.
+    """
+    days = events.groupBy(F.col("symbol").alias("root"), F.col("changed_on").alias("to_date")).agg(F.min("old_symbol").alias("t"))
+    in_order = Window.partitionBy("root").orderBy("to_date")
+    undone = days.select("root", F.lag("to_date").over(in_order).alias("from_date"), "to_date", "t", F.lit(True).alias("open"))
+    last = days.groupBy("root").agg(F.max("to_date").alias("from_date"))
+    return undone.unionByName(last.select("root", "from_date", F.lit(None).cast("date").alias("to_date"), F.col("root").alias("t"), F.lit(False).alias("open")))
 
 
 def asof_intervals(renames: DataFrame) -> DataFrame:
     """``(root, from_date, to_date, request_symbol)``: the ticker in use for ``root`` on each date range.
 
     ``from_date`` is inclusive and null for "since always"; ``to_date`` is
-    exclusive and null for "until now".  The walk back from a ticker only
-    compares dates with the change dates of renames reachable backwards from it,
-    so its answer is constant between consecutive such dates.  Walking once per
-    range therefore resolves every day, and the walk touches rename events only,
-    never the (possibly huge) table of days to resolve.
+    exclusive and null for "until now".  Steps back are followed by doubling, where
+    two ranges lead on to the days that they share.  All of it touches rename events
+    only, never the (possibly huge) table of days to resolve.
     """
-    events = distinct_events(renames)
-    reach = _backward_reach(events)
-    changes = reach.join(events.select(F.col("symbol").alias("t"), "changed_on"), "t").select(
-        "root", "changed_on"
-    ).distinct()
-    starts = changes.select("root", F.col("changed_on").alias("_d")).unionByName(
-        changes.groupBy("root").agg(F.date_sub(F.min("changed_on"), 1).alias("_d"))
-    ).distinct()
-    held: list = []
-    back = _lookup(events.groupBy(F.col("symbol").alias("_to")).agg(
-        F.array_sort(F.collect_list(F.struct("changed_on", "old_symbol"))).alias("_changes")
-    ), held)
-    walkers = starts.select("root", "_d", F.col("root").alias("t"), F.lit(0).alias("hops"),
-                            F.array("root").alias("visited"))
-
-    def step(active: DataFrame) -> DataFrame:
-        joined = active.join(back, active["t"] == back["_to"], "left")
-        later = F.filter(F.col("_changes"), lambda e: e["changed_on"] > F.col("_d"))
-        return joined.select(*active.columns, F.get(later, 0)["old_symbol"].alias("_next"))
-
-    resolved = _walk(walkers, step, held)
-    # A root has as many ranges as renames reachable from it: a small window per root.
-    by_root = Window.partitionBy("root").orderBy("_d")
-    return resolved.select(
-        "root",
-        F.when(F.row_number().over(by_root) > 1, F.col("_d")).alias("from_date"),
-        F.lead("_d").over(by_root).alias("to_date"),
-        F.col("t").alias("request_symbol"),
-    )
+    steps = reliable_checkpoint(_previous_tickers(distinct_events(renames)))
+
+    def follow(open_: DataFrame, all_: DataFrame) -> DataFrame:
+        back = all_.select(F.col("root").alias("_root"), *[F.col(c).alias(f"_{c}") for c in ("from_date", "to_date", "t", "open")])
+        starts, ends = F.greatest("from_date", "_from_date"), F.least("to_date", "_to_date")  # both ignore nulls
+        met = open_.drop("open").join(back, (F.col("t") == F.col("_root")) & (starts.isNull() | ends.isNull() | (starts < ends)), "left")
+        return met.select("root", starts.alias("from_date"), ends.alias("to_date"), F.coalesce("_t", "t").alias("t"), F.coalesce("_open", F.lit(False)).alias("open"))
+
+    ended, endless = _double(steps, follow)
+    if not endless.isEmpty():
+        # Any day of such a range takes the same steps.
+        day = F.coalesce("from_date", F.date_sub("to_date", 1))
+        walkers = endless.select("root", "from_date", "to_date", day.alias("_d"), F.col("root").alias("t"), F.lit(0).alias("hops"), F.array("root").alias("visited"))
+        one_back = steps.where("open").select(F.col("root").alias("_root"), F.col("from_date").alias("_from"), F.col("to_date").alias("_to"), F.col("t").alias("_next"))
+        covers = (F.col("t") == F.col("_root")) & (F.col("_from").isNull() | (F.col("_d") >= F.col("_from"))) & (F.col("_d") < F.col("_to"))
+        walked = _walk(walkers, lambda active: active.join(one_back, covers, "left").select(*active.columns, "_next"))
+        ended = ended.unionByName(walked.select(*ended.columns))
+    return ended.select("root", "from_date", "to_date", F.col("t").alias("request_symbol"))
 
 
 def resolve_ticker_asof(pairs: DataFrame, renames: DataFrame, symbol_col: str = "symbol",

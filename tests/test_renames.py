@@ -1,5 +1,8 @@
 """Rename chains, canonical tickers and the ticker in use on a day."""
 
+import datetime as dt
+import random
+
 from pricebook.operators import holdings, renames
 from tests.rows import D, listings, renames as rename_rows, store
 
@@ -65,3 +68,47 @@ def test_plan_requests_names_old_ticker_before_change(spark):
     assert got == {D(2022, 6, 8): "FB", D(2022, 6, 9): "META"}
     path = holdings.build_request_path(holdings.plan_quote_requests(h, events(spark), dates=["2022-06-08"]))
     assert path.collect()[0]["request_path"] == "/v2/aggs/ticker/FB/range/1/day/2022-06-08/2022-06-08"
+
+
+def test_a_long_chain_settles_in_few_rounds(spark, monkeypatch):
+    rounds, kept = [], renames.reliable_checkpoint
+    monkeypatch.setattr(renames, "reliable_checkpoint", lambda df: rounds.append(df) or kept(df))
+    n = 60
+    first = D(2021, 1, 1)
+    chain = rename_rows(spark, [(f"T{i + 1}", f"T{i}", first + dt.timedelta(days=i)) for i in range(n)])
+    found = {r["ticker"]: (r["current_symbol"], r["hops"]) for r in renames.rename_chains(chain).collect()}
+    assert found == {f"T{i}": (f"T{n}", n - i) for i in range(n + 1)}
+    wanted = {-5: "T0", 0: "T1", 1: "T2", n - 2: f"T{n - 1}", n - 1: f"T{n}", n + 9: f"T{n}"}
+    days = spark.createDataFrame([(f"T{n}", first + dt.timedelta(days=d)) for d in wanted], "symbol string, date date")
+    got = {(r["date"] - first).days: r["request_symbol"] for r in renames.resolve_ticker_asof(days, chain).collect()}
+    assert got == wanted and len(rounds) <= 2 * 8 + 1
+
+
+def test_random_renames_equal_a_walk_step_by_step(spark):
+    rng = random.Random(6)
+    days = [D(2021, 1, d) for d in range(1, 20)]
+    # Each family of tickers has its own mixture of chains, rings and several changes at once.
+    rows = [(f"{family}{rng.randrange(6)}", f"{family}{rng.randrange(6)}", rng.choice(days)) for family in "ABCD" for _ in range(rng.randrange(1, 9))]
+    tickers = sorted({t for row in rows for t in row[:2]})
+
+    def current(t):
+        seen = [t]
+        while changes := [(day, new) for new, old, day in rows if old == seen[-1]]:
+            if max(changes)[1] in seen:
+                break
+            seen.append(max(changes)[1])
+        return seen[-1], len(seen) - 1
+
+    def on(t, date):
+        seen = [t]
+        while changes := [(day, old) for new, old, day in rows if new == seen[-1] and day > date]:
+            if min(changes)[1] in seen:
+                break
+            seen.append(min(changes)[1])
+        return seen[-1]
+
+    events_ = rename_rows(spark, rows + rows[:3])
+    assert {r["ticker"]: (r["current_symbol"], r["hops"]) for r in renames.rename_chains(events_).collect()} == {t: current(t) for t in tickers}
+    pairs = [(t, d) for t in tickers for d in [D(2020, 12, 31), *days]]
+    got = renames.resolve_ticker_asof(spark.createDataFrame(pairs, "symbol string, date date"), events_).collect()
+    assert {(r["symbol"], r["date"]): r["request_symbol"] for r in got} == {(t, d): on(t, d) for t, d in pairs} and len(got) == len(pairs)
