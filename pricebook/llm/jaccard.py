@@ -11,14 +11,6 @@ of them as long as they have enough text of their own.  (Filing the neighbourhoo
 would halve the segments, but costs a row per n-gram; by this cost whole
 segments are always cheaper at similarities above one half.)
 
-Sets that meet in a segment are compared with one of them first, and linked ones
-are joined into components.  Only sets of different components are compared
-further, so a large group of near copies does not become all its pairs.  Of these,
-only pairs whose sketches (for each of 256 parts of the universe, whether a set has
-an odd number of n-grams there) differ in few enough bits are made at all.  A count
-of the n-grams in 128 parts of the universe rules out most candidates; the others
-are compared n-gram by n-gram.
-
 A set could only be missed if its n-grams crowd into fewer than H(s) + 1 segments,
 which happens to fewer than one small set in ten million.
 
@@ -32,23 +24,17 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pricebook.llm.components import components
+from pricebook.llm.linking import link_filed, text_blocks
 from pricebook.llm.rolling import mix
 from pricebook.llm.shingles import HASH_BITS, MOST_TEXTS, shingle_sets
-from pricebook.session import new_work_dir, reliable_checkpoint
 
-BLOCK_BYTES = 1 << 19
 #: The lowest size band ends at this many n-grams; each next one at twice as many.
 FIRST_BAND = 256
 #: Segments for each one that similar sets of a band's largest size may differ in: enough that the filled ones suffice.
 SPARE_SEGMENTS = 1.42
 LOWEST_PERCENT = 70
-PARTS_BITS = 7
 #: Segment contents are counted in this many buckets (as a power of two), at every size of the corpus.
 COUNT_BITS = 18
-SKETCH_LONGS = 4
-#: Sets whose texts are found by sending their keys to all tasks; more are found by a shuffle.
-MOST_SENT_KEYS = 1_000_000
 
 
 def most_different(size: np.ndarray, percent: int) -> np.ndarray:
@@ -121,124 +107,6 @@ def bucket_ranks(source: DataFrame, percent: int, words: int) -> np.ndarray:
     return ranks
 
 
-def text_blocks(batches):
-    """Keys and texts (as bytes), a bounded number of texts and bytes at a time."""
-    keys, texts, held = [], [], 0
-    for batch in batches:
-        for key, text in zip(batch.column("key"), batch.column("text")):
-            keys.append(key.as_py())
-            texts.append(text.as_py() or b"")
-            held += len(texts[-1])
-            if held >= BLOCK_BYTES or len(texts) == MOST_TEXTS:
-                yield keys, texts
-                keys, texts, held = [], [], 0
-    if texts:
-        yield keys, texts
-
-
-def describe_sets(batches, words: int, percent: int, ranks: np.ndarray):
-    """A row for each text: its set's size, id, segment keys, counts by part and sketch."""
-    for keys, texts in text_blocks(batches):
-        hashes, sizes = shingle_sets(texts, words)
-        filled = np.flatnonzero(sizes)
-        n = sizes[filled]
-        ids = np.zeros(len(texts), np.uint64)
-        filed = np.zeros(len(texts), np.int64)
-        parts = np.zeros((len(texts), 1 << PARTS_BITS), np.int64)
-        odd = np.zeros((len(texts), 64 * SKETCH_LONGS), np.int64)
-        segments = np.zeros(0, np.int64)
-        if len(filled):
-            ids[filled] = np.add.reduceat(mix(hashes + np.uint64(1)), np.cumsum(n) - n)
-            segment, owner = segment_keys(hashes, n, percent, ranks)
-            segments = segment[np.argsort(owner, kind="stable")].view(np.int64)
-            filed[filled] = np.bincount(owner, minlength=len(n))
-            part = (hashes >> np.uint64(8)).astype(np.int64) & ((1 << PARTS_BITS) - 1)
-            parts = np.bincount((np.repeat(filled, n) << PARTS_BITS) | part, minlength=parts.size).reshape(parts.shape)
-            bit = (hashes >> np.uint64(16)).astype(np.int64) % odd.shape[1]
-            odd = np.bincount(np.repeat(filled, n) * odd.shape[1] + bit, minlength=odd.size).reshape(odd.shape) & 1
-        sketches = pa.array(np.packbits(odd.astype(np.uint8), axis=1).view(np.int64).ravel())
-        sketch_ends = pa.array(np.arange(len(texts) + 1) * SKETCH_LONGS, pa.int32())
-        ends = pa.array(np.append(0, np.cumsum(filed)), pa.int32())
-        counts = pa.array([row.tobytes() for row in np.minimum(parts, 255).astype(np.uint8)], pa.binary())
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(keys), pa.array(sizes), pa.array(ids.view(np.int64)), pa.ListArray.from_arrays(ends, pa.array(segments)), counts,
-             pa.ListArray.from_arrays(sketch_ends, sketches)],
-            ["key", "size", "set", "segments", "parts", "sketch"])
-
-
-def whole_sets(batches, words: int):
-    """The n-gram hashes of each text, for its key."""
-    for keys, texts in text_blocks(batches):
-        hashes, sizes = shingle_sets(texts, words)
-        packed = np.split(hashes, np.cumsum(sizes)[:-1])
-        yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array([h.tobytes() for h in packed], pa.binary())], ["key", "hashes"])
-
-
-def members(batches):
-    """From rows in order of segment, size and set: those whose segment other sets share, with its first set as ``leader``.
-
-    The leader itself comes with the second set, so a segment may have any number of rows.
-    """
-    segment = last = None
-    leader = None
-    shown = False
-    for batch in batches:
-        rows = []
-        for s, size, name in zip(*(batch.column(c).to_pylist() for c in ("segment", "size", "set"))):
-            if s != segment:
-                segment, leader, shown = s, (size, name), False
-            elif name != last:
-                if not shown:
-                    rows.append((s, *leader, leader[1], leader[0]))
-                    shown = True
-                rows.append((s, size, name, leader[1], leader[0]))
-            last = name
-        if rows:
-            yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*rows)], ["segment", "size", "set", "leader", "leader_size"])
-
-
-def could_be_similar(percent: int):
-    """Filter for pairs by their counts: the sum of their differences is at most the number of different n-grams."""
-    def run(batches):
-        for batch in batches:
-            if batch.num_rows:
-                a, b = (np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint8).reshape(batch.num_rows, -1).astype(np.int16) for c in ("a_parts", "b_parts"))
-                total = batch.column("a_size").to_numpy() + batch.column("b_size").to_numpy()
-                # common >= p * union, and different = total - 2 * common
-                fits = np.abs(a - b).sum(1) * (100 + percent) <= (100 - percent) * total
-                yield batch.select(["a", "b"]).filter(pa.array(fits))
-    return run
-
-
-def are_similar(percent: int):
-    def run(batches):
-        for batch in batches:
-            fits = []
-            for a, b in zip(batch.column("a_hashes"), batch.column("b_hashes")):
-                x, y = (np.frombuffer(side.as_py(), np.uint64) for side in (a, b))
-                both = np.sort(np.concatenate([x, y]))
-                common = int((both[1:] == both[:-1]).sum())
-                fits.append(100 * common >= percent * (len(x) + len(y) - common))
-            yield batch.select(["a", "b"]).filter(pa.array(fits, pa.bool_()))
-    return run
-
-
-def similar_pairs(pairs: DataFrame, sets: DataFrame, source: DataFrame, percent: int, words: int) -> DataFrame:
-    """The pairs of sets (``a``, ``b``) that are similar indeed."""
-    def side(table: DataFrame, name: str, *columns: str) -> DataFrame:
-        return table.select(F.col("set").alias(name), *[F.col(c).alias(f"{name}_{c}") for c in columns])
-
-    counted = pairs.join(side(sets, "a", "size", "parts"), "a").join(side(sets, "b", "size", "parts"), "b")
-    likely = reliable_checkpoint(counted.mapInArrow(could_be_similar(percent), "a long, b long"))
-    wanted = reliable_checkpoint(likely.select("a").union(likely.select("b")).distinct().join(sets, F.col("a") == F.col("set")).select("key", "set"))
-    sent = F.broadcast(wanted) if wanted.count() <= MOST_SENT_KEYS else wanted
-    kind = source.schema["key"].dataType.simpleString()
-    texts = source.join(sent.select("key"), "key").mapInArrow(lambda batches: whole_sets(batches, words), f"key {kind}, hashes binary")
-    whole = reliable_checkpoint(texts.join(sent, "key").select("set", "hashes"))
-    compared = likely.join(side(whole, "a", "hashes"), "a").join(side(whole, "b", "hashes"), "b")
-    return reliable_checkpoint(compared.mapInArrow(are_similar(percent), "a long, b long"))
-
-
 def link_similar(df: DataFrame, percent: int = 80, words: int = 5, key: str = "doc_id", text: str = "text") -> DataFrame:
     """One row per document: ``key``, ``n_shingles`` and ``component_id``, the smallest key reachable over similar texts.
 
@@ -248,43 +116,10 @@ def link_similar(df: DataFrame, percent: int = 80, words: int = 5, key: str = "d
     if percent < LOWEST_PERCENT:
         raise ValueError(f"percent must be {LOWEST_PERCENT} or more")
     source = df.select(df[key].alias("key"), df[text].cast("binary").alias("text"))
-    kind = source.schema["key"].dataType.simpleString()
     ranks = df.sparkSession.sparkContext.broadcast(bucket_ranks(source, percent, words))
-    described = source.mapInArrow(
-        lambda batches: describe_sets(batches, words, percent, ranks.value), f"key {kind}, size long, set long, segments array<long>, parts binary, sketch array<long>")
-    # Read several times, a few columns each, so it is written as a table.
-    path = new_work_dir(df.sparkSession, "shingle-sets")
-    described.write.parquet(path)
-    described = df.sparkSession.read.parquet(path)
-    filed = described.select("size", "set", F.explode("segments").alias("segment"))
-    shared = reliable_checkpoint(filed.repartition("segment").sortWithinPartitions("segment", "size", "set")
-                                 .mapInArrow(members, "segment long, size long, set long, leader long, leader_size long"))
-    candidates = shared.select("set").distinct()
-    # Copies have one set; the first of them stands for all.
-    sets = described.join(candidates, "set", "left_semi").groupBy("set").agg(F.min("key").alias("key"), F.first("size").alias("size"), F.first("parts").alias("parts"), F.first("sketch").alias("sketch"))
-    sets = reliable_checkpoint(sets)
-    near = lambda small, large: F.col(small) * 100 >= F.col(large) * percent
-    first = shared.filter((F.col("set") != F.col("leader")) & near("leader_size", "size")).select(F.col("leader").alias("a"), F.col("set").alias("b")).distinct()
-    links = similar_pairs(first, sets, source, percent, words)
-    labels = components(links)
-    # What remains: sets that share a segment, but no component yet.
-    labelled = shared.join(labels.withColumnRenamed("node", "set"), "set", "left").select("segment", "size", "set", F.coalesce("component", "set").alias("component"))
-    mixed = labelled.groupBy("segment").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low != high")
-    open_rows = labelled.join(mixed.select("segment"), "segment", "left_semi").join(sets.select("set", "sketch"), "set")
-    other = open_rows.select("segment", *[F.col(c).alias(f"other_{c}") for c in ("size", "set", "component", "sketch")])
-    # Each bit in which sketches differ stands for at least one n-gram that only one of the sets has.
-    different = sum(F.bit_count(F.col("sketch")[k].bitwiseXOR(F.col("other_sketch")[k])) for k in range(SKETCH_LONGS))
-    alike = different * (100 + percent) <= (F.col("size") + F.col("other_size")) * (100 - percent)
-    apart = (F.col("component") != F.col("other_component")) & near("size", "other_size") & (F.struct("size", "set") < F.struct(F.col("other_size").alias("size"), F.col("other_set").alias("set")))
-    rest = open_rows.join(other, "segment").filter(apart & alike).select(F.col("set").alias("a"), F.col("other_set").alias("b")).distinct()
-    rest = rest.join(first, ["a", "b"], "left_anti")
-    # Components that a link joins, however many links there are between them.
-    joined = similar_pairs(rest, sets, source, percent, words)
-    for side in ("a", "b"):
-        joined = joined.join(labels.withColumnRenamed("node", side), side, "left").withColumn(side, F.coalesce("component", side)).drop("component")
-    merged = components(joined).select(F.col("node").alias("component"), F.col("component").alias("merged"))
-    named = described.select("key", "size", "set").join(labels.withColumnRenamed("node", "set"), "set", "left").withColumn("component", F.coalesce("component", "set"))
-    named = named.join(merged, "component", "left").select("key", "size", "set", F.coalesce("merged", "component").alias("class"))
-    smallest = named.filter("size > 0").groupBy("class").agg(F.min("key").alias("component_id"))
-    return named.join(smallest, (named["class"] == smallest["class"]) & (named["size"] > 0), "left").select(
-        F.col("key").alias(key), F.col("size").alias("n_shingles"), F.coalesce("component_id", "key").alias("component_id"))
+
+    def segment_files(hashes: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        keys, owners = segment_keys(hashes, sizes, percent, ranks.value)
+        return keys[np.argsort(owners, kind="stable")], np.bincount(owners, minlength=len(sizes))
+
+    return link_filed(df, segment_files, percent, words, key, text)

@@ -4,7 +4,7 @@ import random
 
 import numpy as np
 
-from pricebook.llm import minhash
+from pricebook.llm import linking, minhash
 
 
 def expected(rows, percent, words):
@@ -40,8 +40,8 @@ def made_up_texts():
 def test_groups_equal_those_of_all_pairs(spark, monkeypatch):
     rows = made_up_texts()
     df = spark.createDataFrame([(k, t, "x") for k, t in rows], "doc_id long, text string, component_id string").repartition(5)
-    for held in (minhash.HELD_SETS, 8):
-        monkeypatch.setattr(minhash, "HELD_SETS", held)
+    for held in (linking.HELD_SETS, 8):
+        monkeypatch.setattr(linking, "HELD_SETS", held)
         found = {r["doc_id"]: (r["n_shingles"], r["component_id"], r["kept"]) for r in minhash.near_duplicates(df, 80, 2).collect()}
         assert found == expected(rows, 80, 2)
 
@@ -62,5 +62,5 @@ def test_signatures_within_the_radius_share_a_chunk():
 def test_sketches_never_exceed_the_difference():
     rng = np.random.default_rng(2)
     a, extra = rng.integers(0, 1 << 52, 300, dtype=np.uint64), rng.integers(0, 1 << 52, 60, dtype=np.uint64)
-    x, y = (np.frombuffer(minhash.sketch(s), np.uint8)[None] for s in (a[:250], np.append(a, extra)))
-    assert x.shape[1] * 2 == y.shape[1] and 90 <= np.bitwise_count(x ^ minhash.fold(y)).sum() <= 110
+    x, y = (np.frombuffer(linking.sketch(s), np.uint8)[None] for s in (a[:250], np.append(a, extra)))
+    assert x.shape[1] * 2 == y.shape[1] and 90 <= np.bitwise_count(x ^ linking.fold(y)).sum() <= 110
