@@ -29,6 +29,8 @@ from pricebook.session import new_work_dir, reliable_checkpoint
 
 #: Bytes of text handled at once.
 BLOCK_BYTES = 1 << 19
+#: Sets that a task remembers, so as not to file their copies.
+MOST_SEEN = 500_000
 #: Sets whose texts are found by sending their keys to all tasks; more are found by a shuffle.
 MOST_SENT_KEYS = 1_000_000
 #: A sketch has at least so many bits for each n-gram, which leaves few pairs between the threshold and what it can tell.
@@ -75,7 +77,11 @@ def sketches_allow(a: np.ndarray, b: np.ndarray, total: np.ndarray, percent: int
 
 
 def describe_sets(batches, words: int, file_under: Callable):
-    """For each text: its set's size, id, the keys it is filed under and its sketch."""
+    """For each text: its set's size, id, the keys it is filed under and its sketch.
+
+    Of equal sets that a task sees, the first one is filed; so a group of copies has one row a task under each key.
+    """
+    seen: set[int] = set()
     for keys, texts in text_blocks(batches):
         hashes, sizes = shingle_sets(texts, words)
         filled = np.flatnonzero(sizes)
@@ -84,7 +90,15 @@ def describe_sets(batches, words: int, file_under: Callable):
         if len(filled):
             starts = np.cumsum(sizes[filled]) - sizes[filled]
             ids[filled] = np.add.reduceat(mix(hashes + np.uint64(1)), starts)
-            files, counts[filled] = file_under(hashes, sizes[filled])
+            files, of_each = file_under(hashes, sizes[filled])
+            fresh = np.zeros(len(filled), bool)
+            for i, name in enumerate(ids[filled].tolist()):
+                if name not in seen:
+                    fresh[i] = True
+                    seen.add(name)
+            if len(seen) > MOST_SEEN:
+                seen.clear()
+            files, counts[filled] = files[np.repeat(fresh, of_each)], np.where(fresh, of_each, 0)
             for i, own in zip(filled.tolist(), np.split(hashes, starts[1:])):
                 sketches[i] = sketch(own)
         ends = pa.array(np.append(0, np.cumsum(counts)), pa.int32())
@@ -123,6 +137,8 @@ def meetings(batches):
             if name != file:
                 file, first, last = name, own, None
                 continue
+            if own == (first if last is None else last):
+                continue
             if last is None:
                 rows.append((name, first, None, None))
             rows.append((name, own, first, last))
@@ -218,9 +234,9 @@ def link_filed(df: DataFrame, file_under: Callable, percent: int, words: int, ke
     source.mapInArrow(lambda batches: describe_sets(batches, words, file_under), f"key {kind}, size long, set long, files array<long>, sketch binary").write.parquet(path)
     described = spark.read.parquet(path)
     sets = reliable_checkpoint(described.filter("size > 0").groupBy("set").agg(
-        F.min("key").alias("key"), *[F.first(c).alias(c) for c in ("size", "files", "sketch")]))
+        F.min("key").alias("key"), *[F.first(c).alias(c) for c in ("size", "sketch")]))
 
-    filed = sets.select(F.explode("files").alias("file"), "set")
+    filed = described.select(F.explode("files").alias("file"), "set")
     shared = reliable_checkpoint(filed.repartition("file").sortWithinPartitions("file", "set")
                                  .mapInArrow(meetings, "file long, set long, first long, before long"))
     met = shared.select("set", F.explode(F.array("first", "before")).alias("other")).filter("set != other")
