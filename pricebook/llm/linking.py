@@ -34,7 +34,7 @@ MOST_SEEN = 500_000
 #: Sets whose texts are found by sending their keys to all tasks; more are found by a shuffle.
 MOST_SENT_KEYS = 1_000_000
 #: A sketch has at least so many bits for each n-gram, which leaves few pairs between the threshold and what it can tell.
-SKETCH_BITS = 4
+SKETCH_BITS = 2
 SHORTEST_SKETCH = 256
 #: Sets of one group that a task holds at once; larger groups are compared in blocks of half as many.
 HELD_SETS = 4096
