@@ -38,6 +38,8 @@ SKETCH_BITS = 2
 SHORTEST_SKETCH = 256
 #: Sets of one group that a task holds at once; larger groups are compared in blocks of half as many.
 HELD_SETS = 4096
+#: Sets that meet under several keys are paired under one, if it is among this many of the most crowded keys of both.
+KNOWN_KEYS = 8
 
 
 def text_blocks(batches):
@@ -184,23 +186,29 @@ def compare_block(sets, components_, sizes, sketches, percent: int):
 
 
 def open_pairs(percent: int):
-    """Pairs that are still to be confirmed, from rows in order of their block of a key's sets."""
-    def pairs(rows):
-        sets, labels, sizes, sketches = zip(*rows)
-        return compare_block(sets, np.array(labels), np.array(sizes), sketches, percent)
+    """Pairs that are still to be confirmed, from rows in order of their block of a key's sets.
+
+    ``crowded`` holds some of the keys that each set is filed under.  A pair that shares any of them is left to the smallest one.
+    """
+    def pairs(file, rows):
+        sets, labels, sizes, sketches, crowded = zip(*rows)
+        keys = dict(zip(sets, map(frozenset, crowded)))
+        for a, b in compare_block(sets, np.array(labels), np.array(sizes), sketches, percent):
+            if min(keys[a] & keys[b], default=file) == file:
+                yield a, b
 
     def run(batches):
         block, rows = None, []
         for batch in batches:
             found = []
-            columns = [batch.column(c).to_pylist() for c in ("file", "low", "high", "set", "component", "size", "sketch")]
+            columns = [batch.column(c).to_pylist() for c in ("file", "low", "high", "set", "component", "size", "sketch", "crowded")]
             for file, low, high, *row in zip(*columns):
                 if (file, low, high) != block:
-                    found += pairs(rows) if rows else []
+                    found += pairs(block[0], rows) if rows else []
                     block, rows = (file, low, high), []
                 rows.append(row)
             yield _pair_batch(found)
-        yield _pair_batch(pairs(rows) if rows else [])
+        yield _pair_batch(pairs(block[0], rows) if rows else [])
     return run
 
 
@@ -252,9 +260,11 @@ def link_filed(df: DataFrame, file_under: Callable, percent: int, words: int, ke
     blocks = F.when(F.col("n") <= HELD_SETS, 1).otherwise(F.ceil(F.col("n") / (HELD_SETS // 2))).cast("int")
     block = F.pmod(F.xxhash64("set"), blocks).cast("int")
     rows = labelled.join(mixed.select("file", blocks.alias("blocks"), "n"), "file").withColumn("block", block)
+    keys = F.sort_array(F.collect_list(F.struct("n", "file")), asc=False)["file"]
+    crowded = rows.groupBy("set").agg(F.slice(keys, 1, KNOWN_KEYS).alias("crowded"))
     rows = rows.withColumn("facing", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).select(
         "file", F.least("block", "facing").alias("low"), F.greatest("block", "facing").alias("high"), "set", "component")
-    rows = rows.join(sets.select("set", "size", "sketch"), "set").repartition("file", "low", "high").sortWithinPartitions("file", "low", "high")
+    rows = rows.join(sets.select("set", "size", "sketch").join(crowded, "set"), "set").repartition("file", "low", "high").sortWithinPartitions("file", "low", "high")
     rest = rows.mapInArrow(open_pairs(percent), "a long, b long").distinct().join(first, ["a", "b"], "left_anti")
     joined = confirmed(reliable_checkpoint(rest), sets, source, percent, words)
     for side in ("a", "b"):
