@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from pricebook.functions.money import decimal_text_to_money, once
+from pricebook.functions.money import NUMBER_PATTERN, decimal_text_to_money, once, strip_space
 
 # Only the first result's close is read; as text, so its written digits survive.
 RESPONSE_BODY_SCHEMA = "array<struct<results:array<struct<c:string>>>>"
+BAR_BODY_SCHEMA = "array<struct<results:array<struct<o:string,h:string,l:string,c:string,v:string>>>>"
 
 # Strict JSON: no single quotes and no NaN/Infinity tokens.
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "mode": "PERMISSIVE"}
@@ -21,11 +22,11 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def close_text_from_body(body) -> Column:
-    """The first result's ``c`` as written, or null when the body is not valid JSON or has none."""
+def first_result(body, schema: str) -> Column:
+    """The body's first result, or null when the body is not valid JSON or has none."""
     # Read as the only element of an array: text after the body's end then makes the whole invalid.
-    parsed = F.from_json(F.concat(F.lit("["), _col(body), F.lit("]")), RESPONSE_BODY_SCHEMA, _STRICT_JSON)
-    return once(parsed, lambda p: F.when(F.size(p) == 1, F.get(F.get(p, 0)["results"], 0)["c"]))
+    parsed = F.from_json(F.concat(F.lit("["), _col(body), F.lit("]")), schema, _STRICT_JSON)
+    return once(parsed, lambda p: F.when(F.size(p) == 1, F.get(F.get(p, 0)["results"], 0)))
 
 
 def close_from_body(body) -> Column:
@@ -35,7 +36,15 @@ def close_from_body(body) -> Column:
     spaces are ignored.  Null bodies, HTML pages, cut-off JSON, a missing or
     empty ``results`` array and a non-numeric ``c`` all give null.
     """
-    return decimal_text_to_money(close_text_from_body(body))
+    return decimal_text_to_money(first_result(body, RESPONSE_BODY_SCHEMA)["c"])
+
+
+def bar_from_body(body) -> Column:
+    """The first result's ``open``, ``high``, ``low`` and ``close``, read like ``close_from_body``, and its ``volume``, unrounded."""
+    volume = lambda text: F.when(text.rlike(NUMBER_PATTERN), text.try_cast("double"))
+    return once(first_result(body, BAR_BODY_SCHEMA), lambda r: F.struct(
+        *[decimal_text_to_money(r[name[0]]).alias(name) for name in ("open", "high", "low", "close")],
+        once(strip_space(r["v"]), volume).alias("volume")))
 
 
 def request_path(symbol, date) -> Column:

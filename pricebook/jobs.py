@@ -15,8 +15,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricebook.functions.dates import lookback_dates
-from pricebook.operators import audit, compare, holdings, portfolio, quality, renames, responses, savings, series
-from pricebook.plans import daily, repairs, store_jobs
+from pricebook.operators import (
+    audit, bars, compare, holdings, past_reports, portfolio, quality, rebalancing, renames, responses, risk, savings, series,
+)
+from pricebook.plans import daily, imports, repairs, store_jobs
 from pricebook.session import new_work_dir
 from pricebook.sources import exports, history_csv, store
 from pricebook.sources.tables import read_table, table_path
@@ -137,6 +139,21 @@ def savings_plan(spark, tables_dir):
     return savings.savings_plan(renames.canonicalize(_store(spark, tables_dir), _t(spark, tables_dir, "ticker_renames")))
 
 
+def risk_contributions(spark, tables_dir):
+    """Each holding's ups and downs and its share of its portfolio's."""
+    return risk.risk_contributions(canonicalize_store_symbols(spark, tables_dir))
+
+
+def rebalanced_portfolio(spark, tables_dir):
+    """Each portfolio's value had it been put back to equal parts every month."""
+    return rebalancing.rebalanced_portfolio(canonicalize_store_symbols(spark, tables_dir))
+
+
+def monthly_bars(spark, tables_dir):
+    """Monthly open, high, low, close and volume of each listing."""
+    return bars.monthly_bars(_t(spark, tables_dir, "quote_responses"), _t(spark, tables_dir, "ticker_renames"))
+
+
 def portfolio_value_history(spark, tables_dir):
     """Per stake and stored date, the value of the shares bought on the first date."""
     return series.portfolio_value_history(_store(spark, tables_dir))
@@ -364,6 +381,18 @@ def rollback_store(spark, tables_dir, run_id: str | None = None):
     return repairs.rollback_store(spark, _t(spark, tables_dir, "store_runs"), _t(spark, tables_dir, "store_writes"), path, run_id)
 
 
+def import_history_dump(spark, tables_dir, store_path: str | None = None):
+    """The store after adding the days that only the old CSV export holds."""
+    path = _staged_store(spark, tables_dir, "import", store_path)
+    set_aside = new_work_dir(spark, "import") + "/set_aside"
+    return imports.import_history_dump(spark, _t(spark, tables_dir, "history_dump"), _t(spark, tables_dir, "ticker_renames"), path, set_aside)
+
+
+def report_history(spark, tables_dir):
+    """What the report said after every past run."""
+    return past_reports.report_history(_t(spark, tables_dir, "store_runs"), _t(spark, tables_dir, "store_writes"))
+
+
 def refresh_audit(spark, tables_dir):
     """What each committed run wrote and replaced, and how many holdings it left without a price."""
     return audit.refresh_audit(_t(spark, tables_dir, "store_runs"), _t(spark, tables_dir, "store_writes"))

@@ -81,14 +81,16 @@ def unpriced_holdings(comparison: DataFrame) -> DataFrame:
     )
 
 
-def portfolio_summary(raw: DataFrame, d0, d1) -> DataFrame:
-    """Both answers in one row: the period, the winner with growth and profit, and the totals.
+SUMMARY_COLUMNS = ["start_date", "end_date", "w.company_name", "w.symbol", "w.change_percentage", "w.gross_profit",
+                   "initial_total", "current_total", "n_unpriced"]
+
+
+def summary_measures(contender) -> list:
+    """Aggregates of the summary: the winner ``w`` among the rows that are ``contender``, and the totals of all.
 
-    One aggregation pass: the winner is the row with the smallest
-    (-exact return, symbol, stake, name) among rank-1 rows with a return.
+    The winner is the row with the smallest (-exact return, symbol, stake, name).
     """
     cv = round_money("current_value")
-    contender = (F.col("rank") == 1) & F.col("change_percentage").isNotNull()
     key = F.when(contender, F.struct(
         (-F.col("change_percentage")).alias("k0"), "symbol", "initial_investment", "company_name"
     ))
@@ -100,17 +102,20 @@ def portfolio_summary(raw: DataFrame, d0, d1) -> DataFrame:
         ),
         key,
     )
-    n_holdings = F.count(F.lit(1))
-    agg = raw.agg(
+    return [
         winner.alias("w"),
         F.sum(round_money("initial_investment")).alias("initial_total"),
         round_money(F.coalesce(F.sum(cv), F.lit(0.0))).alias("current_total"),
         F.count(F.when(F.col("current_value").isNull(), True)).alias("n_unpriced"),
-        n_holdings.alias("n_holdings"),
-    )
-    return agg.where(F.col("n_holdings") > 0).select(
-        F.lit(d0).cast("date").alias("start_date"),
-        F.lit(d1).cast("date").alias("end_date"),
-        "w.company_name", "w.symbol", "w.change_percentage", "w.gross_profit",
-        "initial_total", "current_total", "n_unpriced",
-    )
+        F.count(F.lit(1)).alias("n_holdings"),
+    ]
+
+
+def portfolio_summary(raw: DataFrame, d0, d1) -> DataFrame:
+    """Both answers in one row: the period, the winner with growth and profit, and the totals.
+
+    One aggregation pass; the winner is among the rank-1 rows with a return.
+    """
+    agg = raw.agg(*summary_measures((F.col("rank") == 1) & F.col("change_percentage").isNotNull()))
+    period = {"start_date": F.lit(d0).cast("date"), "end_date": F.lit(d1).cast("date")}
+    return agg.where(F.col("n_holdings") > 0).withColumns(period).select(*SUMMARY_COLUMNS)

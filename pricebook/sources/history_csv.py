@@ -9,6 +9,10 @@ from pricebook.functions.money import NUMBER_PATTERN, strip_space
 
 # An ISO calendar date, YYYY-MM-DD.
 ISO_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+# The same with slashes.
+SLASHED_DATE_PATTERN = r"^[0-9]{4}/[0-9]{2}/[0-9]{2}$"
+# A number whose digits before the point are in groups of three.
+GROUPED_NUMBER_PATTERN = r"^[+-]?[0-9]{1,3}(,[0-9]{3})+(\.[0-9]*)?([eE][+-]?[0-9]+)?$"
 
 # Header row, doubled quotes inside quoted fields, spaces around values kept.
 _READ = {"header": "true", "escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
@@ -26,6 +30,19 @@ def parse_iso_date(text) -> Column:
     return F.when(t.rlike(ISO_DATE_PATTERN), t.try_cast("date"))
 
 
+def parse_grouped_number(text) -> Column:
+    """Like ``parse_number``, also with commas between groups of three digits; numbers too large for a double are null."""
+    t = strip_space(text)
+    number = parse_number(F.when(t.rlike(GROUPED_NUMBER_PATTERN), F.replace(t, F.lit(","), F.lit(""))).otherwise(t))
+    return F.when(F.abs(number) < float("inf"), number)
+
+
+def parse_written_date(text) -> Column:
+    """Like ``parse_iso_date``, also with slashes."""
+    t = strip_space(text)
+    return parse_iso_date(F.when(t.rlike(SLASHED_DATE_PATTERN), F.translate(t, "/", "-")).otherwise(t))
+
+
 def cast_history_text(df: DataFrame) -> DataFrame:
     """The export's text columns cast to the store schema, index column dropped; bad values become null."""
     return df.select(
