@@ -19,7 +19,7 @@ from pricebook.operators.holdings import DEFAULT_STAKE, build_holdings, plan_quo
 from pricebook.operators.responses import received_after_close
 from pricebook.plans.daily import daily_run
 from pricebook.plans.store_jobs import due_dates, update_store
-from pricebook.session import reliable_checkpoint
+from pricebook.session import new_work_dir, reliable_checkpoint
 from pricebook.sources.store import scan_price_store, store_exists
 from pricebook.sources.universe import read_universe_csv
 from pricebook.sources.vendor import NO_ANSWER, QUOTA_EXCEEDED, fetch_daily_closes, has_landed, read_landed
@@ -51,9 +51,14 @@ def fetch_open_requests(planned: DataFrame, transport_factory: Callable[[], obje
         wanted = wanted.join(settled_requests(read_landed(spark, landing_path)), ["request_symbol", "date"], "left_anti")
     wanted = reliable_checkpoint(wanted)
     waves = -(-wanted.count() // wave_requests)
-    dealt = wanted.withColumn("wave", F.pmod(F.xxhash64("request_symbol", "date"), F.lit(max(waves, 1))))
-    for wave in range(waves):
-        fetch_daily_closes(dealt.where(F.col("wave") == wave), transport_factory, landing_path, **fetch_options)
+    # Each wave has a folder of its own, so that sending it reads no other wave's requests.
+    dealt = new_work_dir(spark, "requests")
+    if waves:
+        numbered = wanted.withColumn("wave", F.pmod(F.xxhash64("request_symbol", "date"), F.lit(waves)))
+        numbered.repartition("wave").write.partitionBy("wave").parquet(dealt)
+        for row in numbered.select("wave").distinct().orderBy("wave").collect():
+            wave = spark.read.schema(wanted.schema).parquet(f"{dealt}/wave={row['wave']}")
+            fetch_daily_closes(wave, transport_factory, landing_path, **fetch_options)
     return read_landed(spark, landing_path) if waves or has_landed(spark, landing_path) else spark.createDataFrame([], schemas.QUOTE_RESPONSES)
 
 

@@ -81,3 +81,19 @@ def test_a_stopped_run_goes_on_where_it_was(spark, scratch_dir, run):
     assert run(Vendor).count() == 4
     again = [r for r in requests_sent() if requests_sent().count(r) > EXPECTED.count(r)]
     assert not settled & set(again)
+
+
+def test_a_wave_reads_only_its_own_requests(spark, scratch_dir, monkeypatch):
+    read, send = [], fetching.fetch_daily_closes
+
+    def noted(wave, *args, **options):
+        read.append(wave.inputFiles())
+        return send(wave, *args, **options)
+
+    LOG["path"] = scratch_dir + "/requests.txt"
+    monkeypatch.setattr(fetching, "fetch_daily_closes", noted)
+    planned = spark.range(12).selectExpr("concat('T', id) request_symbol", "date'2024-02-07' date")
+    fetching.fetch_open_requests(planned, Vendor, scratch_dir + "/answers", wave_requests=4, sleep=no_wait)
+    assert requests_sent() == sorted(f"T{n}/2024-02-07" for n in range(12))
+    files = sum(read, [])
+    assert len(read) > 1 and all(read) and len(files) == len(set(files))
