@@ -24,8 +24,9 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     model = language_id.fit(docs)
     if not model.languages:  # without labels every text is unknown, also a clean one
         return language_id.with_letters(docs)
-    predicted = language_id.identify(docs.select(F.struct(*map(docs.__getitem__, docs.columns)).alias("doc"), docs["text"]), model)
-    return predicted.filter(F.col("lang_pred") != language_id.UNKNOWN).select("doc.*")
+    # The texts go to the workers and back as they are, without a second copy of them to predict from.
+    predicted = language_id.identify(docs, model, predicted="_language", score="_likelihood")
+    return predicted.filter(F.col("_language") != language_id.UNKNOWN).drop("_language", "_likelihood")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
