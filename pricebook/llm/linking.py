@@ -38,6 +38,8 @@ SKETCH_BITS = 2
 SHORTEST_SKETCH = 256
 #: Sets of one group that a task holds at once; larger groups are compared in blocks of half as many.
 HELD_SETS = 4096
+#: A key with so few sets yields their pairs as they are, which takes less room than a sketch for each of its sets.
+FEW_SETS = 4
 #: Sets that meet under several keys are paired under one, if it is among this many of the most crowded keys of both.
 KNOWN_KEYS = 8
 
@@ -78,35 +80,44 @@ def sketches_allow(a: np.ndarray, b: np.ndarray, total: np.ndarray, percent: int
     return different * (100 + percent) <= (100 - percent) * total
 
 
-def describe_sets(batches, words: int, file_under: Callable):
-    """For each text: its set's size, id, the keys it is filed under and its sketch.
+def set_ids(hashes: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """Ids of non-empty sets; equal sets have equal ones."""
+    return np.add.reduceat(mix(hashes + np.uint64(1)), np.cumsum(sizes) - sizes) if len(sizes) else np.zeros(0, np.uint64)
+
+
+def describe_sets(batches, words: int):
+    """For each text: its set's size, id and sketch."""
+    for keys, texts in text_blocks(batches):
+        hashes, sizes = shingle_sets(texts, words)
+        filled = np.flatnonzero(sizes)
+        ids, sketches = np.zeros(len(texts), np.uint64), [None] * len(texts)
+        ids[filled] = set_ids(hashes, sizes[filled])
+        for i, own in zip(filled.tolist(), np.split(hashes, np.cumsum(sizes[filled])[:-1])):
+            sketches[i] = sketch(own)
+        yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(sizes), pa.array(ids.view(np.int64)), pa.array(sketches, pa.binary())], ["key", "size", "set", "sketch"])
+
+
+def file_sets(batches, words: int, file_under: Callable):
+    """A row for each key that a text's set is filed under.
 
     Of equal sets that a task sees, the first one is filed; so a group of copies has one row a task under each key.
     """
     seen: set[int] = set()
-    for keys, texts in text_blocks(batches):
+    for _, texts in text_blocks(batches):
         hashes, sizes = shingle_sets(texts, words)
-        filled = np.flatnonzero(sizes)
-        ids, counts = np.zeros(len(texts), np.uint64), np.zeros(len(texts), np.int64)
-        files, sketches = np.zeros(0, np.uint64), [None] * len(texts)
-        if len(filled):
-            starts = np.cumsum(sizes[filled]) - sizes[filled]
-            ids[filled] = np.add.reduceat(mix(hashes + np.uint64(1)), starts)
-            files, of_each = file_under(hashes, sizes[filled])
-            fresh = np.zeros(len(filled), bool)
-            for i, name in enumerate(ids[filled].tolist()):
-                if name not in seen:
-                    fresh[i] = True
-                    seen.add(name)
-            if len(seen) > MOST_SEEN:
-                seen.clear()
-            files, counts[filled] = files[np.repeat(fresh, of_each)], np.where(fresh, of_each, 0)
-            for i, own in zip(filled.tolist(), np.split(hashes, starts[1:])):
-                sketches[i] = sketch(own)
-        ends = pa.array(np.append(0, np.cumsum(counts)), pa.int32())
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(keys), pa.array(sizes), pa.array(ids.view(np.int64)), pa.ListArray.from_arrays(ends, pa.array(files.view(np.int64))), pa.array(sketches, pa.binary())],
-            ["key", "size", "set", "files", "sketch"])
+        sizes = sizes[sizes > 0]
+        if not len(sizes):
+            continue
+        ids, fresh = set_ids(hashes, sizes), np.zeros(len(sizes), bool)
+        for i, name in enumerate(ids.tolist()):
+            if name not in seen:
+                fresh[i] = True
+                seen.add(name)
+        if len(seen) > MOST_SEEN:
+            seen.clear()
+        files, of_each = file_under(hashes, sizes)
+        kept = np.repeat(fresh, of_each)
+        yield pa.RecordBatch.from_arrays([pa.array(column[kept].view(np.int64)) for column in (files, np.repeat(ids, of_each))], ["file", "set"])
 
 
 def whole_sets(batches, words: int):
@@ -217,6 +228,21 @@ def _pair_batch(found) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array([p[k] for p in unique], pa.int64()) for k in (0, 1)], ["a", "b"])
 
 
+def pairs_of_few(rows: DataFrame) -> DataFrame:
+    """Pairs (``a`` < ``b``) of sets of different components that share a key, from all ``file``, ``set``, ``component`` of keys with few sets."""
+    members = rows.groupBy("file").agg(F.collect_list(F.struct("set", "component")).alias("members"))
+    each = members.select(F.explode("members").alias("one"), "members")
+    others = F.filter("members", lambda other: (other["set"] > F.col("one.set")) & (other["component"] != F.col("one.component")))
+    return each.select(F.col("one.set").alias("a"), F.explode(others["set"]).alias("b")).distinct()
+
+
+def allowed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The pairs (``a``, ``b``) that can be similar by their sketches."""
+    for side in ("a", "b"):
+        pairs = pairs.join(sets.select(F.col("set").alias(side), F.col("size").alias(f"{side}_size"), F.col("sketch").alias(f"{side}_sketch")), side)
+    return pairs.mapInArrow(allowed_pairs(percent), "a long, b long")
+
+
 def confirmed(pairs: DataFrame, sets: DataFrame, source: DataFrame, percent: int, words: int) -> DataFrame:
     """The pairs (``a``, ``b``) whose full sets are similar; only their texts are read again."""
     named = pairs.select(F.col("a").alias("set")).union(pairs.select("b")).distinct()
@@ -239,34 +265,36 @@ def link_filed(df: DataFrame, file_under: Callable, percent: int, words: int, ke
     source = df.select(df[key].alias("key"), df[text].cast("binary").alias("text"))
     kind = source.schema["key"].dataType.simpleString()
     path = new_work_dir(spark, "shingle-sets")
-    source.mapInArrow(lambda batches: describe_sets(batches, words, file_under), f"key {kind}, size long, set long, files array<long>, sketch binary").write.parquet(path)
+    source.mapInArrow(lambda batches: describe_sets(batches, words), f"key {kind}, size long, set long, sketch binary").write.parquet(path)
     described = spark.read.parquet(path)
     sets = reliable_checkpoint(described.filter("size > 0").groupBy("set").agg(
         F.min("key").alias("key"), *[F.first(c).alias(c) for c in ("size", "sketch")]))
 
-    filed = described.select(F.explode("files").alias("file"), "set")
+    # The keys take more room than all else and are read once, so they are made from the texts on the way, not stored.
+    filed = source.mapInArrow(lambda batches: file_sets(batches, words, file_under), "file long, set long")
     shared = reliable_checkpoint(filed.repartition("file").sortWithinPartitions("file", "set")
                                  .mapInArrow(meetings, "file long, set long, first long, before long"))
     met = shared.select("set", F.explode(F.array("first", "before")).alias("other")).filter("set != other")
     met = met.select(F.least("set", "other").alias("a"), F.greatest("set", "other").alias("b")).distinct()
-    for side in ("a", "b"):
-        met = met.join(sets.select(F.col("set").alias(side), F.col("size").alias(f"{side}_size"), F.col("sketch").alias(f"{side}_sketch")), side)
-    first = reliable_checkpoint(met.mapInArrow(allowed_pairs(percent), "a long, b long"))
+    first = reliable_checkpoint(allowed(met, sets, percent))
     labels = components(confirmed(first, sets, source, percent, words))
 
     labelled = shared.select("file", "set").join(labels.withColumnRenamed("node", "set"), "set", "left").withColumn("component", F.coalesce("component", "set"))
     mixed = labelled.groupBy("file").agg(F.min("component").alias("least"), F.max("component").alias("most"), F.count("set").alias("n")).filter("least != most")
-    # A key's sets are dealt into blocks, so that each pair of blocks fits in a task; nearly always there is one.
+    path = new_work_dir(spark, "open-keys")
+    labelled.join(mixed.select("file", "n"), "file").write.parquet(path)
+    meeting = spark.read.parquet(path)
+    few = allowed(pairs_of_few(meeting.filter(F.col("n") <= FEW_SETS)).join(first, ["a", "b"], "left_anti"), sets, percent)
+    # A larger key's sets are dealt into blocks, so that each pair of blocks fits in a task; nearly always there is one.
     blocks = F.when(F.col("n") <= HELD_SETS, 1).otherwise(F.ceil(F.col("n") / (HELD_SETS // 2))).cast("int")
-    block = F.pmod(F.xxhash64("set"), blocks).cast("int")
-    rows = labelled.join(mixed.select("file", blocks.alias("blocks"), "n"), "file").withColumn("block", block)
+    rows = meeting.filter(F.col("n") > FEW_SETS).withColumn("blocks", blocks).withColumn("block", F.pmod(F.xxhash64("set"), "blocks").cast("int"))
     keys = F.sort_array(F.collect_list(F.struct("n", "file")), asc=False)["file"]
     crowded = rows.groupBy("set").agg(F.slice(keys, 1, KNOWN_KEYS).alias("crowded"))
     rows = rows.withColumn("facing", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).select(
         "file", F.least("block", "facing").alias("low"), F.greatest("block", "facing").alias("high"), "set", "component")
     rows = rows.join(sets.select("set", "size", "sketch").join(crowded, "set"), "set").repartition("file", "low", "high").sortWithinPartitions("file", "low", "high")
-    rest = rows.mapInArrow(open_pairs(percent), "a long, b long").distinct().join(first, ["a", "b"], "left_anti")
-    joined = confirmed(reliable_checkpoint(rest), sets, source, percent, words)
+    rest = rows.mapInArrow(open_pairs(percent), "a long, b long").join(first, ["a", "b"], "left_anti")
+    joined = confirmed(reliable_checkpoint(rest.union(few).distinct()), sets, source, percent, words)
     for side in ("a", "b"):
         joined = joined.join(labels.withColumnRenamed("node", side), side, "left").withColumn(side, F.coalesce("component", side)).drop("component")
     merged = components(joined).select(F.col("node").alias("component"), F.col("component").alias("merged"))
