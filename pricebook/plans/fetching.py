@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricebook import schemas
@@ -39,6 +39,14 @@ def settled_requests(landed: DataFrame) -> DataFrame:
     return answers.where(final).select(F.col("symbol").alias("request_symbol"), "date").distinct()
 
 
+def _wave(wanted: DataFrame, waves: int) -> Column:
+    """The wave of each request: waves are of about one size, and a ticker's requests go out in as few as that allows."""
+    most, total = wanted.groupBy("request_symbol").count().agg(F.max("count"), F.sum("count")).first()
+    place = F.crc32(F.coalesce("request_symbol", F.lit(""))) / 2.0**32
+    within = F.pmod(F.xxhash64("request_symbol", "date"), F.lit(1 << 20)) / 2.0**20
+    return F.pmod(F.floor((place + within * (most / total)) * waves), F.lit(waves))
+
+
 def fetch_open_requests(planned: DataFrame, transport_factory: Callable[[], object], landing_path: str,
                         wave_requests: int = WAVE_REQUESTS, **fetch_options) -> DataFrame:
     """Send the planned requests that kept answers don't settle, wave by wave; returns all kept answers.
@@ -54,7 +62,7 @@ def fetch_open_requests(planned: DataFrame, transport_factory: Callable[[], obje
     # Each wave has a folder of its own, so that sending it reads no other wave's requests.
     dealt = new_work_dir(spark, "requests")
     if waves:
-        numbered = wanted.withColumn("wave", F.pmod(F.xxhash64("request_symbol", "date"), F.lit(waves)))
+        numbered = wanted.withColumn("wave", _wave(wanted, waves))
         numbered.repartition("wave").write.partitionBy("wave").parquet(dealt)
         for row in numbered.select("wave").distinct().orderBy("wave").collect():
             wave = spark.read.schema(wanted.schema).parquet(f"{dealt}/wave={row['wave']}")

@@ -97,3 +97,14 @@ def test_a_wave_reads_only_its_own_requests(spark, scratch_dir, monkeypatch):
     assert requests_sent() == sorted(f"T{n}/2024-02-07" for n in range(12))
     files = sum(read, [])
     assert len(read) > 1 and all(read) and len(files) == len(set(files))
+
+
+def test_waves_keep_tickers_together_and_are_of_about_one_size(spark):
+    days = [D(2024, 1, 1 + n) for n in range(30)]
+    many = spark.createDataFrame([(f"T{n}", day) for n in range(600) for day in days[:2]], "request_symbol string, date date")
+    dealt = many.withColumn("wave", fetching._wave(many, 6)).collect()
+    assert len({(r["request_symbol"], r["wave"]) for r in dealt}) < 620
+    one = spark.createDataFrame([("T", day) for day in days], "request_symbol string, date date")
+    for rows, size in ((dealt, 200), (one.withColumn("wave", fetching._wave(one, 3)).collect(), 10)):
+        waves = [r["wave"] for r in rows]
+        assert max(waves.count(w) for w in set(waves)) < 2 * size
