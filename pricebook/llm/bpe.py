@@ -35,9 +35,11 @@ from pricebook.llm.rolling import LONGEST, run_hashes, running_sums
 #: Longest word, in bytes, that is merged in matrix rows; longer ones use a heap.
 SHORT_WORD = 48
 #: A worker remembers the ids of at most 2 ** SLOT_BITS words.
-SLOT_BITS = 21
+SLOT_BITS = 19
 #: Texts are handled in blocks of about this many characters.
 BLOCK_CHARS = 1_000_000
+#: Characters encoded at once, about; each takes some 100 bytes on the way.
+ENCODED_CHARS = 1 << 18
 
 NO_MERGE = np.iinfo(np.int32).max
 # Below this code point every Unicode version agrees on letters and numbers.
@@ -246,7 +248,7 @@ class WordBpe:
                 plain.append(i)
                 lowered.append(low)
         sizes = np.fromiter(map(len, lowered), np.int64, len(lowered)) + 1
-        block = np.cumsum(sizes) // BLOCK_CHARS
+        block = np.cumsum(sizes) // ENCODED_CHARS
         for some in np.split(np.arange(len(plain)), np.flatnonzero(np.diff(block)) + 1) if plain else ():
             encoded = self._encode_block("\n".join(lowered[some[0] : some[-1] + 1]), sizes[some])
             for i, ids in zip(some.tolist(), encoded):

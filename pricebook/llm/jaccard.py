@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricebook.llm.linking import link_filed, text_blocks
+from pricebook.llm.memory import gives_back
 from pricebook.llm.rolling import mix
 from pricebook.llm.shingles import HASH_BITS, MOST_TEXTS, shingle_sets
 
@@ -90,6 +91,7 @@ def segment_keys(hashes: np.ndarray, sizes: np.ndarray, percent: int, ranks: np.
 
 def bucket_ranks(source: DataFrame, percent: int, words: int) -> np.ndarray:
     """The place of each bucket when those with the fewest segments of all texts come first."""
+    @gives_back
     def count(batches):
         total = np.zeros(1 << COUNT_BITS, np.int64)
         for _, texts in text_blocks(batches):

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pricebook.llm.bpe import text_blocks
+from pricebook.llm.memory import gives_back
 
 UNKNOWN = "und"
 BUCKET_BITS = 16
@@ -107,6 +108,7 @@ def fit(labelled: DataFrame, text: str = "text", lang: str = "lang", sample_per_
     limits = F.create_map(*[F.lit(x) for name, n in sizes.items() for x in (name, min(1 << 30, (sample_per_language << 30) // n))])
     chosen = rows.filter(F.pmod(F.xxhash64("text"), F.lit(1 << 30)) < limits[F.col("lang")]).distinct()
 
+    @gives_back
     def count(batches):
         counts = np.zeros((len(languages), 1 << BUCKET_BITS), np.int64)
         for batch in batches:
@@ -130,6 +132,7 @@ def identify(df: DataFrame, model: Model, text: str = "text", predicted: str = "
     fields = [f for f in df.schema if f.name in kept]
     schema = T.StructType([*fields, T.StructField(predicted, T.StringType()), T.StructField(score, T.DoubleType())])
 
+    @gives_back
     def run(batches):
         for batch in batches:
             for part, texts in text_blocks(batch, text):
@@ -141,6 +144,7 @@ def identify(df: DataFrame, model: Model, text: str = "text", predicted: str = "
 
 def with_letters(df: DataFrame, text: str = "text") -> DataFrame:
     """The rows whose text holds a letter, whatever its language."""
+    @gives_back
     def run(batches):
         for batch in batches:
             for part, texts in text_blocks(batch, text):

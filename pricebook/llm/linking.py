@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricebook.llm.components import components
+from pricebook.llm.memory import gives_back
 from pricebook.llm.rolling import mix
 from pricebook.llm.shingles import MOST_TEXTS, shingle_sets
 from pricebook.session import new_work_dir, reliable_checkpoint
@@ -85,6 +86,7 @@ def set_ids(hashes: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return np.add.reduceat(mix(hashes + np.uint64(1)), np.cumsum(sizes) - sizes) if len(sizes) else np.zeros(0, np.uint64)
 
 
+@gives_back
 def describe_sets(batches, words: int):
     """For each text: its set's size, id and sketch."""
     for keys, texts in text_blocks(batches):
@@ -97,6 +99,7 @@ def describe_sets(batches, words: int):
         yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(sizes), pa.array(ids.view(np.int64)), pa.array(sketches, pa.binary())], ["key", "size", "set", "sketch"])
 
 
+@gives_back
 def file_sets(batches, words: int, file_under: Callable):
     """A row for each key that a text's set is filed under.
 
@@ -120,6 +123,7 @@ def file_sets(batches, words: int, file_under: Callable):
         yield pa.RecordBatch.from_arrays([pa.array(column[kept].view(np.int64)) for column in (files, np.repeat(ids, of_each))], ["file", "set"])
 
 
+@gives_back
 def whole_sets(batches, words: int):
     """The n-gram hashes of each text, for its key."""
     for keys, texts in text_blocks(batches):

@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
 from pricebook.llm.bpe import codec, read_vocabulary, text_blocks
+from pricebook.llm.memory import gives_back
 
 #: Windows that one round of differencing fills at least, while documents last; at most twice as many.
 GROUP_WINDOWS = 64
@@ -138,6 +139,7 @@ def pack_documents(df: DataFrame, vocabulary_path: str, capacity: int = 4096, en
     ])
     end = np.array([end_token], "<u4").tobytes()
 
+    @gives_back
     def run(batches):
         bpe = codec(vocabulary.value)
         packer = Packer(capacity, TaskContext.get().partitionId() * IDS_PER_TASK)

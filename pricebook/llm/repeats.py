@@ -27,6 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from pricebook.llm.memory import gives_back
 from pricebook.llm.rolling import LONGEST, mix, run_hashes, running_sums
 from pricebook.llm.suffixes import repeated_windows
 from pricebook.session import reliable_checkpoint
@@ -36,6 +37,8 @@ ANCHOR_BYTES = 32
 BLOCK_BYTES = 1 << 19
 #: Text, in bytes, from which on a suffix array takes no further anchor; an anchor with more is split by window.
 SUFFIX_BYTES = 1 << 20
+#: Documents cut at once, so that a task holds few of them a second time.
+CUT_ROWS = 1000
 #: Numbers that stand for the bytes in a window's second hash.
 SECOND_CODES = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(0x9FB21C651E98DF25))
 
@@ -65,6 +68,7 @@ def anchors(data: np.ndarray, last: np.ndarray, length: int) -> tuple[np.ndarray
     return lowest[first] >> place, mix(run_hashes(sums, first, final + length)), first, final - first + 1
 
 
+@gives_back
 def anchor_rows(batches, length: int):
     """Rows (anchor, near, key, start, windows) of all texts, a block of bytes at a time."""
     def rows(keys: list, starts: list[int], texts: list[bytes]):
@@ -183,6 +187,7 @@ def _window_hashes(data: np.ndarray, at: np.ndarray, length: int) -> np.ndarray:
     return mix(np.concatenate(out)) if out else np.zeros(0, np.uint64)
 
 
+@gives_back
 def split_crowded(batches, length: int):
     """Rows (anchor, other, key, start, windows, text): of a crowded anchor one for each window, without text.
 
@@ -228,6 +233,7 @@ def split_crowded(batches, length: int):
             yield windows(split.slice(low, step))
 
 
+@gives_back
 def compare_texts(batches, length: int):
     """Removed windows (key, start, windows), from the rows of ``split_crowded`` in order of anchor, other and place."""
     def rows(held: list[tuple]):
@@ -327,8 +333,9 @@ def remove_repeats(df: DataFrame, length: int = 100, key: str = "doc_id", text:
     span = T.StructType([T.StructField("start", T.LongType()), T.StructField("end", T.LongType())])
     schema = T.StructType([*[df.schema[c] for c in kept], T.StructField("kept", T.BinaryType()), T.StructField("removed", T.ArrayType(span))])
 
+    @gives_back
     def run(batches):
-        for batch in batches:
+        for batch in (b.slice(low, CUT_ROWS) for b in batches for low in range(0, b.num_rows, CUT_ROWS)):
             texts, removed = [], []
             for data, found in zip(batch.column(read), batch.column("spans").to_pylist()):
                 whole, places = as_bytes(data), [(s["start"], s["end"]) for s in found or ()]
